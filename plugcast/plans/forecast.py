@@ -17,9 +17,10 @@ same rows for both models; there is no refit on all rows.
 from __future__ import annotations
 
 import hashlib
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -44,20 +45,20 @@ def _trees(rounds: int, step: float) -> dict:
                 minInstancesPerNode=20, maxBins=255, checkpointInterval=10)
 
 
-def plug_pipeline(rounds: int = DEFAULT_ROUNDS, step: float = DEFAULT_STEP) -> Pipeline:
-    assembler = VectorAssembler(inputCols=FEATURE_COLUMNS, outputCol="features")
-    gbt = GBTClassifier(featuresCol="features", labelCol="plug_label",
-                        predictionCol="plug_prediction", probabilityCol="plug_prob_vec",
-                        rawPredictionCol="plug_raw", **_trees(rounds, step))
-    return Pipeline(stages=[assembler, gbt])
+def _assembler() -> VectorAssembler:
+    return VectorAssembler(inputCols=FEATURE_COLUMNS, outputCol="features")
 
 
-def energy_pipeline(rounds: int = DEFAULT_ROUNDS, step: float = DEFAULT_STEP) -> Pipeline:
-    assembler = VectorAssembler(inputCols=FEATURE_COLUMNS, outputCol="features")
-    gbt = GBTRegressor(featuresCol="features", labelCol="energy_to_full_future",
-                       predictionCol="predicted_energy_to_full", lossType="squared",
-                       **_trees(rounds, step))
-    return Pipeline(stages=[assembler, gbt])
+def plug_classifier(rounds: int = DEFAULT_ROUNDS, step: float = DEFAULT_STEP) -> GBTClassifier:
+    return (GBTClassifier(featuresCol="features", labelCol="plug_label",
+                          predictionCol="plug_prediction", **_trees(rounds, step))
+            .setProbabilityCol("plug_prob_vec").setRawPredictionCol("plug_raw"))
+
+
+def energy_regressor(rounds: int = DEFAULT_ROUNDS, step: float = DEFAULT_STEP) -> GBTRegressor:
+    return GBTRegressor(featuresCol="features", labelCol="energy_to_full_future",
+                        predictionCol="predicted_energy_to_full", lossType="squared",
+                        **_trees(rounds, step))
 
 
 def score(plug: PipelineModel, energy: PipelineModel, df: DataFrame) -> DataFrame:
@@ -76,9 +77,24 @@ def score(plug: PipelineModel, energy: PipelineModel, df: DataFrame) -> DataFram
 
 def fit_models(train: DataFrame, rounds: int = DEFAULT_ROUNDS, step: float = DEFAULT_STEP
                ) -> tuple[PipelineModel, PipelineModel]:
-    labelled = train.withColumn("plug_label", F.col("plug_future").cast("double"))
-    return (plug_pipeline(rounds, step).fit(labelled),
-            energy_pipeline(rounds, step).fit(labelled))
+    """Fit both pipelines (assembler + boosted trees) on the same training rows.
+
+    The feature vectors and both labels are assembled once into a compact
+    cached frame that every boosting round rereads; the two ensembles are
+    fitted concurrently, as two independent streams of Spark jobs.
+    """
+    assembler = _assembler()
+    compact = assembler.transform(train).select(
+        "features", F.col("plug_future").cast("double").alias("plug_label"),
+        "energy_to_full_future").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            plug = pool.submit(plug_classifier(rounds, step).fit, compact)
+            energy = pool.submit(energy_regressor(rounds, step).fit, compact)
+            return (PipelineModel([assembler, plug.result()]),
+                    PipelineModel([assembler, energy.result()]))
+    finally:
+        compact.unpersist()
 
 
 def holdout_metrics(plug: PipelineModel, energy: PipelineModel, test: DataFrame) -> DataFrame:
@@ -147,9 +163,15 @@ def ensure_models(spark: SparkSession, folder: str, horizon: int = 4,
 
 
 def train_models(spark: SparkSession, folder: str, rounds: int = DEFAULT_ROUNDS) -> DataFrame:
-    """Fit both models, score the holdout, save models and metrics."""
-    out = run_folder(spark, "train_models")
-    return train_and_save(prepared(spark, folder, 4), out, rounds)
+    """Fit both models, score the holdout, save models and metrics.
+
+    Models and metrics go to the model store of these tables and settings,
+    where the batch scoring jobs load them; a fit with identical inputs and
+    seed is not repeated.
+    """
+    store = ensure_models(spark, folder, 4, rounds)
+    return spark.read.schema("plug_model_auc double, energy_model_mae double") \
+        .json(f"{store}/metrics")
 
 
 def predict_to(spark: SparkSession, folder: str, model_dir: str, out_path: str,
@@ -189,4 +211,10 @@ def evaluate_models(spark: SparkSession, folder: str, rounds: int = DEFAULT_ROUN
     """Fit on the horizon-1 dataset; holdout AUC, confusion counts, MAE, RMSE."""
     split = with_holdout(prepared(spark, folder, 1)).persist(StorageLevel.MEMORY_AND_DISK)
     plug, energy = fit_models(split.where(~F.col("is_test")), rounds)
-    return holdout_metrics(plug, energy, split.where(F.col("is_test")))
+    # The one-row summary is written out so the split can be released.
+    out = f"{run_folder(spark, 'evaluate_models')}/metrics"
+    try:
+        holdout_metrics(plug, energy, split.where(F.col("is_test"))).write.parquet(out)
+    finally:
+        split.unpersist()
+    return spark.read.parquet(out)
