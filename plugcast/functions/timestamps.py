@@ -26,58 +26,29 @@ COMPACT_PATTERN = r"^(\d{4})(\d{2})(\d{2})T(\d{2})(\d{2})(\d{2})(Z)?$"
 MONTH_FIRST_PATTERN = r"^(\d{2})/(\d{2})/(\d{4})(?: (\d{2}):(\d{2}):(\d{2}))?$"
 
 
-def _int(text: Column, pattern: str, group: int) -> Column:
-    return F.regexp_extract(text, pattern, group).cast("int")
-
-
-def _instant(year: Column, month: Column, day: Column, hour: Column,
-             minute: Column, second: Column, fraction: Column) -> Column:
-    """UTC instant of a wall-clock time, or null when it is not a real time."""
-    secs = F.concat(second, F.lit("."), F.rpad(F.coalesce(fraction, F.lit("")), 6, "0"))
-    in_range = ((hour.cast("int") <= 23) & (minute.cast("int") <= 59)
-                & (second.cast("int") <= 59))
-    ts = F.try_make_timestamp(year.cast("int"), month.cast("int"), day.cast("int"),
-                              hour.cast("int"), minute.cast("int"),
-                              secs.cast("decimal(8,6)"), F.lit("UTC"))
-    return F.when(in_range, ts)
-
-
-def _offset_micros(zone: Column) -> Column:
-    """Signed microseconds east of UTC for 'Z', '', or '+hh:mm' / '-hh:mm'."""
-    sign = F.when(F.substring(zone, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
-    hours = F.substring(zone, 2, 2).cast("long")
-    minutes = F.substring(zone, 5, 2).cast("long")
-    with_offset = sign * (hours * 3600 + minutes * 60) * 1_000_000
-    return F.when(F.length(zone) == 6, with_offset).otherwise(F.lit(0).cast("long"))
-
-
-def _offset_valid(zone: Column) -> Column:
-    return (F.length(zone) != 6) | (
-        (F.substring(zone, 2, 2).cast("int") <= 23)
-        & (F.substring(zone, 5, 2).cast("int") <= 59))
+# Formatter patterns for the accepted shapes. A fraction of 1-6 digits and an
+# optional 'Z' or +hh:mm offset are optional sections; parsing is strict, so
+# impossible dates, hour 24 or second 60 give null.
+ISO_T_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][XXX]"
+ISO_SPACE_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS][XXX]"
+COMPACT_FORMAT = "yyyyMMdd'T'HHmmss[X]"
+MONTH_FIRST_FORMATS = ("MM/dd/yyyy HH:mm:ss", "MM/dd/yyyy")
 
 
 def parse_iso_timestamp(text: Column) -> Column:
-    """UTC instant of text in the accepted ISO grammar; null for anything else."""
-    iso = text.rlike(ISO_PATTERN)
-    compact = text.rlike(COMPACT_PATTERN)
+    """UTC instant of text in the accepted ISO grammar; null for anything else.
 
-    def g(i: int) -> Column:
-        return F.regexp_extract(text, ISO_PATTERN, i)
-
-    def c(i: int) -> Column:
-        return F.regexp_extract(text, COMPACT_PATTERN, i)
-
-    zone = g(8)
-    iso_local = _instant(g(1), g(2), g(3), g(4), g(5), g(6),
-                         F.when(g(7) != "", g(7)))
-    iso_utc = F.when(
-        _offset_valid(zone),
-        F.timestamp_micros(F.unix_micros(iso_local) - _offset_micros(zone)))
-    compact_utc = _instant(c(1), c(2), c(3), c(4), c(5), c(6), F.lit(None))
-    return (F.when(text.isNull(), F.lit(None).cast("timestamp"))
-            .when(iso, iso_utc)
-            .when(compact, compact_utc))
+    The shape is checked by one regular expression, then the JVM date-time
+    formatter resolves the calendar and the offset. Text without a zone is
+    read in the session zone, which the jobs pin to UTC.
+    """
+    iso = text.rlike(ISO_PATTERN)
+    return (
+        F.when(iso & (F.substring(text, 11, 1) == "T"),
+               F.try_to_timestamp(text, F.lit(ISO_T_FORMAT)))
+        .when(iso, F.try_to_timestamp(text, F.lit(ISO_SPACE_FORMAT)))
+        .when(text.rlike(COMPACT_PATTERN), F.try_to_timestamp(text, F.lit(COMPACT_FORMAT)))
+    )
 
 
 def parse_mixed_timestamp(text: Column) -> Column:
@@ -86,17 +57,8 @@ def parse_mixed_timestamp(text: Column) -> Column:
     ``MM/DD/YYYY hh:mm:ss`` or ``MM/DD/YYYY`` (midnight); always month first,
     no zone meaning UTC. The date must exist.
     """
-    p = MONTH_FIRST_PATTERN
-
-    def m(i: int) -> Column:
-        return F.regexp_extract(text, p, i)
-
-    has_time = m(4) != ""
-    month_first = _instant(
-        m(3), m(1), m(2),
-        F.when(has_time, m(4)).otherwise(F.lit("00")),
-        F.when(has_time, m(5)).otherwise(F.lit("00")),
-        F.when(has_time, m(6)).otherwise(F.lit("00")),
-        F.lit(None))
+    with_time, date_only = MONTH_FIRST_FORMATS
+    month_first = (F.when(F.length(text) > 10, F.try_to_timestamp(text, F.lit(with_time)))
+                   .otherwise(F.try_to_timestamp(text, F.lit(date_only))))
     return F.coalesce(parse_iso_timestamp(text),
-                      F.when(text.rlike(p), month_first))
+                      F.when(text.rlike(MONTH_FIRST_PATTERN), month_first))

@@ -103,12 +103,16 @@ def read_events(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def distinct_messages(raw: DataFrame) -> DataFrame:
-    """One row per ``msg_seq``; redelivered copies are identical, so any copy will do.
-
-    A hash aggregate with map-side combine: a message delivered many times is
-    collapsed before the shuffle, so a hot group of copies costs nothing extra.
+    """One row per ``msg_seq``.
+
+    Redelivered copies of a message are identical rows, so removing identical
+    rows leaves one per message. ``distinct`` plans as a hash aggregate keyed
+    on the row, with a map-side combine: a message delivered many times is
+    collapsed before the shuffle, so a hot group of copies costs nothing
+    extra (keeping an arbitrary copy per key would need a slower sort-based
+    aggregate over the string columns).
     """
-    return raw.dropDuplicates(["msg_seq"])
+    return raw.distinct()
 
 
 def classify_messages(messages: DataFrame) -> DataFrame:
