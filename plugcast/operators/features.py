@@ -193,7 +193,3 @@ def clock_time_targets(rows: DataFrame, horizon_minutes: float = 15.0,
                 soc_future.alias("soc_future"),
                 energy_to_full(soc_future).alias("energy_to_full_future"))
     )
-
-
-def drop_part(df: DataFrame) -> DataFrame:
-    return df.drop(PART)

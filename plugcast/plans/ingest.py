@@ -23,7 +23,8 @@ def ingest_to(spark: SparkSession, raw: DataFrame, out_dir: str) -> tuple[str, s
     outputs are derived from one classification of the distinct messages,
     persisted to disk once so the landing data is parsed a single time.
     """
-    classified = src.classify_messages(src.distinct_messages(raw)).persist()
+    classified = src.classify_messages(
+        src.distinct_messages(raw.select(*src.INGEST_COLUMNS))).persist()
     try:
         readings_path = f"{out_dir}/readings"
         rejects_path = f"{out_dir}/rejects"
@@ -125,7 +126,7 @@ def charger_feed_ingest(spark: SparkSession, folder: str) -> DataFrame:
 def combined_telemetry(spark: SparkSession, folder: str) -> DataFrame:
     """Device and charger readings in one table, keyed by telemetry id."""
     ensure_utc(spark)
-    return src.combine_telemetry(src.readings(spark, folder),
+    return src.combine_telemetry(src.readings(spark, folder, keep_received=False),
                                  src.read_charger_readings(spark, folder),
                                  src.read_vehicles(spark, folder))
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from plugcast.functions.values import clip, floor_to_minute, round_half_even, shift_minutes
 from plugcast.operators import gaps as gap_ops
 from plugcast.operators import quality
-from plugcast.operators.sequence import PART, SeriesSpec
+from plugcast.operators.sequence import SeriesSpec
 from plugcast.session import ensure_utc
 from plugcast.sources import telemetry as src
 
@@ -21,7 +21,7 @@ READING_COLUMNS = src.READING_COLUMNS
 
 def _readings(spark: SparkSession, folder: str) -> DataFrame:
     ensure_utc(spark)
-    return src.readings(spark, folder).select(*READING_COLUMNS)
+    return src.readings(spark, folder, keep_received=False).select(*READING_COLUMNS)
 
 
 def _clean(spark: SparkSession, folder: str) -> DataFrame:
@@ -147,7 +147,3 @@ def events_gap_report(spark: SparkSession, folder: str, threshold: float = 240.0
             .withColumnRenamed("_seq", "event_id")
             .select("asset_id", "event_id", "timestamp_before", "timestamp_after",
                     "gap_hours", "soc_before_gap", "soc_after_gap", "soc_drop"))
-
-
-def drop_part(df: DataFrame) -> DataFrame:
-    return df.drop(PART)

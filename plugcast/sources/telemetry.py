@@ -124,15 +124,17 @@ def classify_messages(messages: DataFrame) -> DataFrame:
 
 
 def canonical_readings(classified: DataFrame) -> DataFrame:
-    """Valid messages in the canonical vocabulary."""
-    return classified.where(F.col("_reason").isNull()).select(
+    """Valid messages in the canonical vocabulary (``received_at`` if present)."""
+    cols = [
         F.col("vehicle_id").alias("asset_id"),
         F.col("_instant").alias("timestamp"),
         plug_state(F.col("plugged_in")).alias("is_plugged_in"),
         nan_to_null(F.col("soc_percent")).alias("soc"),
         F.col("msg_seq").alias("_seq"),
-        F.col("received_at"),
-    )
+    ]
+    if "received_at" in classified.columns:
+        cols.append(F.col("received_at"))
+    return classified.where(F.col("_reason").isNull()).select(*cols)
 
 
 def rejected_messages(classified: DataFrame) -> DataFrame:
@@ -144,15 +146,28 @@ def rejected_messages(classified: DataFrame) -> DataFrame:
     )
 
 
-def ingest_telemetry(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split landing telemetry into canonical readings and quarantined rejects."""
-    classified = classify_messages(distinct_messages(raw))
+# Landing columns the canonical readings are built from. The device's own
+# gap_flag and soc_delta are not carried, so they are never read.
+INGEST_COLUMNS = ["vehicle_id", "timestamp", "plugged_in", "soc_percent", "msg_seq",
+                  "received_at"]
+
+
+def ingest_telemetry(raw: DataFrame, keep_received: bool = True
+                     ) -> tuple[DataFrame, DataFrame]:
+    """Split landing telemetry into canonical readings and quarantined rejects.
+
+    Copies of a message are identical in every column, so deduplicating the
+    projected columns is the same as deduplicating whole rows, and the scan
+    reads only what the readings need.
+    """
+    cols = INGEST_COLUMNS if keep_received else INGEST_COLUMNS[:-1]
+    classified = classify_messages(distinct_messages(raw.select(*cols)))
     return canonical_readings(classified), rejected_messages(classified)
 
 
-def readings(spark: SparkSession, folder: str) -> DataFrame:
+def readings(spark: SparkSession, folder: str, keep_received: bool = True) -> DataFrame:
     """Canonical readings of the landing table in ``folder``."""
-    return ingest_telemetry(read_raw_telemetry(spark, folder))[0]
+    return ingest_telemetry(read_raw_telemetry(spark, folder), keep_received)[0]
 
 
 def parse_timestamps_mixed(raw: DataFrame) -> DataFrame:
