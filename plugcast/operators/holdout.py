@@ -36,8 +36,9 @@ def holdout_flags(df: DataFrame, identity: list[Column], seq: str = "_seq",
     cut = cumulative.where(F.col("_cum") >= k).agg(
         F.min_by(F.struct("_b", (F.col("_cum") - F.col("_n")).alias("_before")),
                  F.col("_b")).alias("_cut"))
-    cut_bucket = cut.select("_cut._b").scalar()
-    need = k - cut.select("_cut._before").scalar()
+    cut_row = cut.select("_cut").scalar()
+    cut_bucket = cut_row.getField("_b")
+    need = k - cut_row.getField("_before")
     below = hashed.where(F.col("_b") < cut_bucket).withColumn(name, F.lit(True))
     above = hashed.where((F.col("_b") > cut_bucket) | cut_bucket.isNull()).withColumn(
         name, F.lit(False))

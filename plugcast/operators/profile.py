@@ -118,25 +118,26 @@ def histogram(df: DataFrame, value: str, bins: int) -> DataFrame:
     """Equal-width histogram over the observed range, empty bins included.
 
     Bins include their lower edge; the last also includes the maximum. A
-    constant column spans value - 0.5 to value + 0.5. Minimum and maximum are
-    scalar subqueries, so the bin of each row is a plain projection followed
-    by a combined count; the bin grid (``bins`` rows) is joined at the end.
+    constant column spans value - 0.5 to value + 0.5. The minimum and maximum
+    come from one scalar subquery, projected once as a column on each side,
+    so the bin of each row is a plain projection followed by a combined
+    count; the bin grid (``bins`` rows) is joined at the end.
     """
     spark = df.sparkSession
     v = F.col(value).cast("double")
     vals = df.select(v.alias("_v")).where(F.col("_v").isNotNull())
-    bounds = vals.agg(F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
-    lo_raw = bounds.select("_lo").scalar()
-    hi_raw = bounds.select("_hi").scalar()
+    bounds = vals.agg(F.struct(F.min("_v").alias("lo"), F.max("_v").alias("hi"))).scalar()
+    lo_raw, hi_raw = F.col("_r.lo"), F.col("_r.hi")
     flat = lo_raw == hi_raw
     lo = F.when(flat, lo_raw - F.lit(0.5)).otherwise(lo_raw)
     hi = F.when(flat, hi_raw + F.lit(0.5)).otherwise(hi_raw)
     width = (hi - lo) / F.lit(float(bins))
     slot = F.floor((F.col("_v") - lo) / width).cast("int") + 1
-    counts = (vals.select(F.least(F.greatest(slot, F.lit(1)), F.lit(bins)).alias("bin"))
+    counts = (vals.withColumn("_r", bounds)
+              .select(F.least(F.greatest(slot, F.lit(1)), F.lit(bins)).alias("bin"))
               .groupBy("bin").agg(F.count(F.lit(1)).alias("count")))
     grid = (spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
-            .where(lo_raw.isNotNull()))
+            .withColumn("_r", bounds).where(F.col("_r.lo").isNotNull()))
     return (grid.join(counts, on="bin", how="left")
             .select("bin",
                     (lo + (F.col("bin") - 1) * width).alias("lower"),
@@ -154,22 +155,21 @@ def gaussian_kde(df: DataFrame, value: str, points: int = 200) -> DataFrame:
     """
     v = F.col(value).cast("double")
     vals = df.select(v.alias("_v")).where(F.col("_v").isNotNull())
-    summary = vals.agg(F.count("_v").alias("_n"), F.stddev_samp("_v").alias("_sd"),
-                       F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
-    n = summary.select("_n").scalar()
-    sd = summary.select("_sd").scalar()
-    lo = summary.select("_lo").scalar()
-    hi = summary.select("_hi").scalar()
+    summary = vals.agg(F.struct(F.count("_v").alias("n"), F.stddev_samp("_v").alias("sd"),
+                                F.min("_v").alias("lo"), F.max("_v").alias("hi"))).scalar()
+    n, sd = F.col("_s.n"), F.col("_s.sd")
+    lo, hi = F.col("_s.lo"), F.col("_s.hi")
     h = sd * F.pow(n.cast("double"), F.lit(-0.2))
     step = (hi - lo) / F.lit(float(points - 1))
+    # The summary is projected once; everything below reads its fields.
     weighted = (vals.groupBy("_v").agg(F.count(F.lit(1)).alias("_w"))
-                .where((n >= 2) & (hi > lo)))
+                .withColumn("_s", summary).where((n >= 2) & (hi > lo)))
     point = F.explode(F.sequence(F.lit(1), F.lit(points))).alias("point")
     x = lo + (F.col("point") - 1).cast("double") * step
     kernel = F.exp(F.lit(-0.5) * F.pow((x - F.col("_v")) / h, 2))
     norm = h * F.lit(math.sqrt(2 * math.pi))
-    return (weighted.select("_v", "_w", point)
-            .groupBy("point")
+    return (weighted.select("_v", "_w", "_s", point)
+            .groupBy("point", "_s")
             .agg(F.sum(F.col("_w") * kernel).alias("_k"))
             .select(F.col("point").cast("int").alias("point"), x.alias("x"),
                     (F.col("_k") / n / norm).alias("density")))
