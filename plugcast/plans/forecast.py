@@ -32,6 +32,7 @@ from plugcast.operators import metrics
 from plugcast.operators.features import FEATURE_COLUMNS
 from plugcast.plans.dataset import prepared, with_holdout
 from plugcast.session import checkpoint_root, run_folder
+from plugcast.sources.files import read_csv, write_csv, write_json_record
 
 PLUG_MODEL = "plug_model"
 ENERGY_MODEL = "energy_model"
@@ -127,7 +128,7 @@ def train_and_save(dataset: DataFrame, out_dir: str, rounds: int = DEFAULT_ROUND
         energy.write().overwrite().save(f"{out_dir}/{ENERGY_MODEL}")
         summary = holdout_metrics(plug, energy, split.where(F.col("is_test"))).select(
             F.col("auc").alias("plug_model_auc"), F.col("mae").alias("energy_model_mae"))
-        summary.coalesce(1).write.mode("overwrite").json(f"{out_dir}/metrics")
+        write_json_record(summary, f"{out_dir}/metrics")
     finally:
         split.unpersist()
     spark = dataset.sparkSession
@@ -181,14 +182,9 @@ def predict_to(spark: SparkSession, folder: str, model_dir: str, out_path: str,
     rows = prepared(spark, folder, 4, require_targets=require_targets)
     forecasts = score(plug, energy, rows).select(
         "asset_id", "timestamp", "plug_probability", "predicted_energy_to_full")
-    (forecasts.write.mode("overwrite")
-     .option("header", True).option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
-     .csv(out_path))
-    return (spark.read.option("header", True)
-            .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
-            .schema("asset_id string, timestamp timestamp, plug_probability double, "
-                    "predicted_energy_to_full double")
-            .csv(out_path))
+    write_csv(forecasts, out_path)
+    return read_csv(spark, out_path, "asset_id string, timestamp timestamp, "
+                                     "plug_probability double, predicted_energy_to_full double")
 
 
 def batch_predict(spark: SparkSession, folder: str, rounds: int = DEFAULT_ROUNDS) -> DataFrame:
