@@ -42,11 +42,19 @@ DEFAULT_BROADCAST_LIMIT = 100_000
 
 @dataclass(frozen=True)
 class SeriesSpec:
-    """Names of the key, time and arrival-sequence columns of a series."""
+    """Names of the key, time and arrival-sequence columns of a series.
+
+    ``key_stats`` optionally supplies per-key volume and bounds computed
+    elsewhere (columns: key, ``_n``, ``_lo_time``, ``_hi_time``, ``_lo_seq``,
+    ``_hi_seq``), for example from the landing table without parsing it.
+    Only the balance of the split depends on them: parts are clamped ranges,
+    so any bounds keep each key's order intact.
+    """
 
     key: str = "asset_id"
     time: str = "timestamp"
     seq: str = "_seq"
+    key_stats: DataFrame | None = field(default=None, compare=False, hash=False)
 
     def time_order(self) -> list[Column]:
         return [F.asc_nulls_last(self.time), F.asc_nulls_last(self.seq)]
@@ -97,20 +105,26 @@ def split_series(df: DataFrame, spec: SeriesSpec = SeriesSpec(), by: str = "time
     if order is not None:
         if position is None:
             raise ValueError("a custom order needs its leading position column")
+        bound = "time"  # custom orders lead with an instant in microseconds
     elif by == "time":
-        order, position = spec.time_order(), spec.time_position()
+        order, position, bound = spec.time_order(), spec.time_position(), "time"
     elif by == "arrival":
-        order, position = spec.arrival_order(), spec.arrival_position()
+        order, position, bound = spec.arrival_order(), spec.arrival_position(), "seq"
     else:
         raise ValueError(f"unknown series order {by!r}")
 
     spark = df.sparkSession
     key = spec.key
+    if spec.key_stats is not None:
+        counted = spec.key_stats.select(
+            key, "_n", F.col(f"_lo_{bound}").alias("_lo"), F.col(f"_hi_{bound}").alias("_hi"))
+    else:
+        counted = (df.where(F.col(key).isNotNull())
+                   .groupBy(key)
+                   .agg(F.count(F.lit(1)).alias("_n"), F.min(position).alias("_lo"),
+                        F.max(position).alias("_hi")))
     stats = (
-        df.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(F.count(F.lit(1)).alias("_n"), F.min(position).alias("_lo"),
-             F.max(position).alias("_hi"))
+        counted
         .where(F.col("_n") > F.lit(max_rows_per_part))
         .select(key, "_lo", "_hi",
                 F.ceil(F.col("_n") / F.lit(max_rows_per_part)).cast("long").alias("_np"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from plugcast.operators import features as feat
 from plugcast.operators import profile as prof
 from plugcast.operators.holdout import holdout_flags
-from plugcast.plans.series import _clean, _readings
+from plugcast.plans.series import _clean, _readings, _spec
 from plugcast.session import run_folder
 
 DESCRIBED_COLUMNS = ["is_plugged_in", "soc", "time_diff_minutes", "soc_delta", "hour",
@@ -24,7 +24,7 @@ DESCRIBED_COLUMNS = ["is_plugged_in", "soc", "time_diff_minutes", "soc_delta", "
 def prepared(spark: SparkSession, folder: str, horizon: int = 4,
              require_targets: bool = True) -> DataFrame:
     return feat.prepare_dataset(_readings(spark, folder), horizon=horizon,
-                                require_targets=require_targets)
+                                require_targets=require_targets, spec=_spec(spark, folder))
 
 
 def prepare_dataset(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,7 +72,7 @@ def rows_kept_per_asset(spark: SparkSession, folder: str) -> DataFrame:
     """
     readings = _readings(spark, folder)
     total = readings.groupBy("asset_id").agg(F.count(F.lit(1)).alias("readings"))
-    kept = (feat.prepare_dataset(readings).groupBy("asset_id")
+    kept = (feat.prepare_dataset(readings, spec=_spec(spark, folder)).groupBy("asset_id")
             .agg(F.count(F.lit(1)).alias("kept")))
     return (total.join(kept, on="asset_id", how="left")
             .select("asset_id", "readings",
@@ -103,9 +103,10 @@ def feature_dataset_write(spark: SparkSession, folder: str) -> DataFrame:
 def clock_time_targets(spark: SparkSession, folder: str, horizon_minutes: float = 15.0,
                        tolerance_minutes: float = 5.0) -> DataFrame:
     """Targets 15 minutes ahead by the clock (earliest reading in a window)."""
-    return feat.clock_time_targets(_clean(spark, folder), horizon_minutes, tolerance_minutes)
+    return feat.clock_time_targets(_clean(spark, folder), horizon_minutes, tolerance_minutes,
+                                   spec=_spec(spark, folder))
 
 
 def segment_masked_features(spark: SparkSession, folder: str) -> DataFrame:
     """Lags and targets that never reach across a long reporting gap."""
-    return feat.segment_masked_features(_readings(spark, folder))
+    return feat.segment_masked_features(_readings(spark, folder), spec=_spec(spark, folder))

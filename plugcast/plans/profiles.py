@@ -14,19 +14,19 @@ from plugcast.functions.values import minutes_between
 from plugcast.operators import gaps as gap_ops
 from plugcast.operators import profile as prof
 from plugcast.operators.sequence import neighbours, split_series
-from plugcast.plans.series import _clean
+from plugcast.plans.series import _clean, _spec
 
 STAT_COLUMNS = prof.STAT_COLUMNS
 
 
 def _intervals(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned readings with exact minutes since the asset's previous one."""
-    ss = gap_ops.with_time_diff(_clean(spark, folder), name="interval")
+    ss = gap_ops.with_time_diff(_clean(spark, folder), _spec(spark, folder), name="interval")
     return ss.df
 
 
 def _deltas(spark: SparkSession, folder: str) -> DataFrame:
-    return gap_ops.soc_delta(_clean(spark, folder)).df
+    return gap_ops.soc_delta(_clean(spark, folder), _spec(spark, folder)).df
 
 
 def describe_readings(spark: SparkSession, folder: str) -> DataFrame:
@@ -156,7 +156,8 @@ def exploration_report(spark: SparkSession, folder: str) -> DataFrame:
 
     readings = _readings(spark, folder).persist()
     clean = quality.dedupe_keep_last(readings)
-    ss = split_series(clean)
+    spec = _spec(spark, folder)
+    ss = split_series(clean, spec)
     ss = neighbours(ss, {"_prev_time": ("timestamp", -1), "_prev_soc": ("soc", -1)})
     enriched = ss.df.withColumns({
         "interval": minutes_between(F.col("_prev_time"), F.col("timestamp")),
@@ -179,7 +180,7 @@ def exploration_report(spark: SparkSession, folder: str) -> DataFrame:
         long(enriched.agg(F.count(F.lit(1)).alias("clean_readings"),
                           F.count_distinct("asset_id").alias("assets")),
              "cleaning", None, ["clean_readings", "assets"]),
-        long(quality.check_monotonicity(readings).agg(
+        long(quality.check_monotonicity(readings, spec).agg(
             F.count(F.lit(1)).alias("assets_out_of_order")),
              "quality", None, ["assets_out_of_order"]),
         long(prof.describe(enriched, ["soc", "is_plugged_in"]), "describe",
@@ -208,7 +209,7 @@ def exploration_report(spark: SparkSession, folder: str) -> DataFrame:
              ["lower", "upper", "count"]),
         long(prof.gaussian_kde(enriched, "soc_delta", 200), "soc_delta_kde", F.col("point"),
              ["x", "density"]),
-        long(gap_ops.gap_summary(enriched, gap_ops.gap_events(clean)), "gaps",
+        long(gap_ops.gap_summary(enriched, gap_ops.gap_events(clean, spec)), "gaps",
              F.col("asset_id"), ["gaps", "total_gap_hours", "max_gap_hours", "mean_soc_drop"]),
     ]
     out = sections[0]

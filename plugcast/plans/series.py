@@ -24,6 +24,11 @@ def _readings(spark: SparkSession, folder: str) -> DataFrame:
     return src.readings(spark, folder, keep_received=False).select(*READING_COLUMNS)
 
 
+def _spec(spark: SparkSession, folder: str) -> SeriesSpec:
+    """Series names plus hot-key statistics from the landing table (no parsing)."""
+    return SeriesSpec(key_stats=src.landing_key_stats(src.read_raw_telemetry(spark, folder)))
+
+
 def _clean(spark: SparkSession, folder: str) -> DataFrame:
     """One reading per asset and instant, the latest arrival."""
     return quality.dedupe_keep_last(_readings(spark, folder))
@@ -31,13 +36,13 @@ def _clean(spark: SparkSession, folder: str) -> DataFrame:
 
 def gap_flags(spark: SparkSession, folder: str, threshold: float = 240.0) -> DataFrame:
     """Minutes since the previous reading and the strict long-gap flag."""
-    return gap_ops.gap_flags(_readings(spark, folder), threshold=threshold)
+    return gap_ops.gap_flags(_readings(spark, folder), _spec(spark, folder), threshold=threshold)
 
 
 def flag_gaps_inclusive(spark: SparkSession, folder: str, threshold: float = 240.0
                         ) -> DataFrame:
     """The device-side rule: at least ``threshold`` minutes is a gap."""
-    flagged = gap_ops.gap_flags(_readings(spark, folder), threshold=threshold,
+    flagged = gap_ops.gap_flags(_readings(spark, folder), _spec(spark, folder), threshold=threshold,
                                 inclusive=True, flag_name="gap_flag_inclusive")
     return flagged.select("asset_id", "timestamp", "_seq", "time_diff_minutes",
                           "gap_flag_inclusive")
@@ -45,23 +50,23 @@ def flag_gaps_inclusive(spark: SparkSession, folder: str, threshold: float = 240
 
 def gap_events(spark: SparkSession, folder: str, threshold: float = 240.0) -> DataFrame:
     """One row per reporting gap over ``threshold`` minutes, with SOC change."""
-    return gap_ops.gap_events(_clean(spark, folder), threshold=threshold)
+    return gap_ops.gap_events(_clean(spark, folder), _spec(spark, folder), threshold=threshold)
 
 
 def long_gap_rows(spark: SparkSession, folder: str, threshold: float = 240.0) -> DataFrame:
     """The first reading after each long gap, with its gap columns."""
-    return gap_ops.long_gap_rows(_clean(spark, folder), threshold=threshold)
+    return gap_ops.long_gap_rows(_clean(spark, folder), _spec(spark, folder), threshold=threshold)
 
 
 def soc_delta_unmasked(spark: SparkSession, folder: str) -> DataFrame:
     """SOC change since the previous reading, not masked across gaps."""
-    ss = gap_ops.soc_delta(_clean(spark, folder))
+    ss = gap_ops.soc_delta(_clean(spark, folder), _spec(spark, folder))
     return ss.df.select("asset_id", "timestamp", "_seq", "soc", "soc_delta")
 
 
 def is_charging(spark: SparkSession, folder: str) -> DataFrame:
     """Readings that show active charging: plugged in and SOC rising."""
-    ss = gap_ops.soc_delta(_clean(spark, folder))
+    ss = gap_ops.soc_delta(_clean(spark, folder), _spec(spark, folder))
     return ss.df.select(
         "asset_id", "timestamp", "is_plugged_in", "soc_delta",
         gap_ops.is_charging(F.col("is_plugged_in"), F.col("soc_delta")).alias("is_charging"))
@@ -69,7 +74,7 @@ def is_charging(spark: SparkSession, folder: str) -> DataFrame:
 
 def round_readings(spark: SparkSession, folder: str) -> DataFrame:
     """SOC to 2 decimals and SOC change to 3, half to even."""
-    ss = gap_ops.soc_delta(_clean(spark, folder))
+    ss = gap_ops.soc_delta(_clean(spark, folder), _spec(spark, folder))
     return ss.df.select(
         "asset_id", "timestamp",
         round_half_even(F.col("soc"), 2).alias("soc_rounded"),
@@ -78,7 +83,7 @@ def round_readings(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_monotonicity(spark: SparkSession, folder: str) -> DataFrame:
     """Assets whose timestamps go backwards in arrival order."""
-    return quality.check_monotonicity(_readings(spark, folder))
+    return quality.check_monotonicity(_readings(spark, folder), _spec(spark, folder))
 
 
 def find_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -135,7 +140,7 @@ def time_floor_shift(spark: SparkSession, folder: str, shift: float = 15.0) -> D
 def gap_summary_per_asset(spark: SparkSession, folder: str) -> DataFrame:
     """Per asset: number of long gaps, total and longest hours, mean SOC change."""
     clean = _clean(spark, folder)
-    return gap_ops.gap_summary(clean, gap_ops.gap_events(clean))
+    return gap_ops.gap_summary(clean, gap_ops.gap_events(clean, _spec(spark, folder)))
 
 
 def events_gap_report(spark: SparkSession, folder: str, threshold: float = 240.0

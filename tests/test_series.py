@@ -165,3 +165,24 @@ def test_segment_masking(spark):
     assert out[100][0] == 1 and out[100][1] is None
     assert out[19][2] is None and out[15][2] == 19.0
     assert out[101][1] == 100.0
+
+
+def test_supplied_key_stats_only_affect_balance(spark):
+    # Bounds that miss most of the data still give exact results: parts are
+    # clamped ranges, so every key keeps its order.
+    rows = [("hot", ts(0) + dt.timedelta(minutes=3 * i), i % 2, float(i), i) for i in range(90)]
+    rows += [("cold", ts(0) + dt.timedelta(minutes=5 * i), 1, float(i), 1000 + i) for i in range(6)]
+    df = frame(spark, rows)
+    start = int(ts(1).replace(tzinfo=dt.timezone.utc).timestamp() * 1_000_000)
+    stats = spark.createDataFrame(
+        [("hot", 90, start, start + 3_600_000_000, 10, 20)],
+        "asset_id string, _n long, _lo_time long, _hi_time long, _lo_seq long, _hi_seq long")
+    offsets = {"p1": ("soc", -1), "n2": ("soc", 2)}
+    plain = neighbours(split_series(df), offsets, count_as="n").df.drop("_part")
+    hinted = split_series(df, SeriesSpec(key_stats=stats), max_rows_per_part=20)
+    assert hinted.split
+    got = neighbours(hinted, offsets, count_as="n").df.drop("_part")
+    assert plain.exceptAll(got).count() == 0 and got.exceptAll(plain).count() == 0
+    arrival = split_series(df, SeriesSpec(key_stats=stats), "arrival", max_rows_per_part=20)
+    mono = quality.check_monotonicity(df, SeriesSpec(key_stats=stats), max_rows_per_part=20)
+    assert arrival.split and mono.count() == 0
