@@ -301,3 +301,20 @@ def corpus_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     return score_texts(docs, trained(spark, docs, folder)).select(
         "doc_id", (fold(F.col("doc_id"), 3) == 1).alias("held_out"), "score",
         (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
+
+
+def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """The documents that the model does not reject; order and columns stay as they are."""
+    model = trained(spark, docs, folder)
+    names = docs.columns
+    shared = spark.sparkContext.broadcast((model.weights, model.slope, model.offset))
+
+    def run(batches: Iterable) -> Iterator:
+        import pyarrow as pa
+
+        own = ToxicityModel(*shared.value)
+        for batch in batches:
+            texts = batch.column(names.index("text"))
+            yield batch.filter(pa.array([own.score(t.as_py()) < THRESHOLD for t in texts], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
