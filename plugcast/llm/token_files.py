@@ -139,7 +139,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
                 if writer is None:
                     files, inner = pyarrow.fs.FileSystem.from_uri(path)
                     files.create_dir(os.path.dirname(inner), recursive=True)
-                    writer = TokenFileWriter(files.open_output_stream(inner), width)
+                    writer = TokenFileWriter(files.open_output_stream(inner, compression=None), width)
                 ids = codes.text(text.as_py() or "") + end
                 writer.add(doc_id, ids)
                 documents, tokens = documents + 1, tokens + len(ids) // width
