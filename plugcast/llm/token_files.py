@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import functools
 import os
+import re
 import struct
 import uuid
 import zlib
@@ -33,6 +34,9 @@ SEEKABLE = 0x8F92EAB1
 CHECKSUMS = 0x80
 NO_ID = np.iinfo(np.int64).min
 
+#: Letters, then marks other than an apostrophe: always two tokens at least.
+_ENDING = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]+)")
+
 
 @functools.cache
 def _codes(tokenizer_file: str) -> tuple[WordCodes, int]:
@@ -48,7 +52,7 @@ def _codes(tokenizer_file: str) -> tuple[WordCodes, int]:
         return [np.array(e.ids, dtype=f"<u{width}").tobytes()
                 for e in tokenizer.encode_batch(words, add_special_tokens=False)]
 
-    return WordCodes(encode), width
+    return WordCodes(encode, _ENDING), width
 
 
 class TokenFileWriter:

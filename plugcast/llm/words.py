@@ -10,18 +10,31 @@ import re
 from collections.abc import Callable
 
 #: Codes kept by one Python worker before it starts afresh; bounds its memory.
-CACHED_WORDS = 300_000
+CACHED_WORDS = 700_000
 
 #: A space that begins a word. Other white space stays with the word before it.
 _WORD_START = re.compile(r" (?=\S)")
 
 
 class WordCodes(dict):
-    """Bytes of each word's codes, made in batches by ``encode`` on first sight."""
+    """Bytes of each word's codes, made in batches by ``encode`` on first sight.
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]]) -> None:
+    ``ending`` splits a word into two parts that the tokenizer always keeps
+    apart, so that a word is not encoded again for every mark that follows it.
+    """
+
+    def __init__(self, encode: Callable[[list[str]], list[bytes]],
+                 ending: re.Pattern | None = None) -> None:
         super().__init__()
-        self._encode = encode
+        self._encode, self._ending = encode, ending
+
+    def _add(self, words: list[str]) -> None:
+        split = [m for m in map(self._ending.fullmatch, words) if m] if self._ending else []
+        whole = {m.group() for m in split}
+        parts = {part for m in split for part in m.groups() if part not in self}
+        new = list(parts.union(w for w in words if w not in whole))
+        self.update(zip(new, self._encode(new)))
+        self.update((m.group(), self[m[1]] + self[m[2]]) for m in split)
 
     def text(self, text: str) -> bytes:
         """The codes of all words of ``text``, joined."""
@@ -33,5 +46,5 @@ class WordCodes(dict):
             if len(self) + len(new) > CACHED_WORDS:
                 self.clear()
                 new = list(set(words))
-            self.update(zip(new, self._encode(new)))
+            self._add(new)
         return b"".join(map(self.__getitem__, words))
