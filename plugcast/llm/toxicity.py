@@ -249,7 +249,9 @@ def fit(sample: DataFrame, threshold: float = THRESHOLD) -> ToxicityModel:
     margins = _worst_words(sample, model)
     clean = np.array([m for label, m in margins if not label] or [-1.0])
     toxic = np.array([m for label, m in margins if label])
-    low, high = np.quantile(clean, 0.999), np.quantile(toxic, 0.02)
+    low = np.quantile(clean, 0.999)
+    # Toxic documents whose words are too rare to learn from say nothing here.
+    high = np.quantile(toxic[toxic > low], 0.02) if (toxic > low).any() else low + 1
     cut = low + 0.6 * (high - low)
     slope = 4.0 / max(abs(high - low), 0.05)
     return ToxicityModel(model.weights, slope, float(np.log(threshold / (1 - threshold)) - slope * cut))
