@@ -61,10 +61,10 @@ def roc_auc(df: DataFrame, label: str, score: str, group_cols: list[str] | None
         F.coalesce(F.sum("_bq").over(wo.rowsBetween(Window.unboundedPreceding, -1)),
                    F.lit(0)).alias("_off"))
     contrib = (local.join(small(offsets), on=[*groups, "_b"])
-               .select(*groups, (F.col("_p") * (F.col("_neg_below_local") + F.col("_off")
+               .select(*groups, (F.col("_p").cast("double") * (F.col("_neg_below_local") + F.col("_off")
                                                 + F.col("_q") / F.lit(2.0))).alias("_c")))
     area = contrib.groupBy(*groups).agg(F.sum("_c").alias("_area"))
-    pn = F.col("positives") * F.col("negatives")
+    pn = F.col("positives").cast("double") * F.col("negatives")
     if single:
         # A global aggregate always yields one row, even with no pairs at all.
         totals = pairs.agg(

@@ -161,17 +161,15 @@ def split_series(df: DataFrame, spec: SeriesSpec = SeriesSpec(), by: str = "time
 
 def neighbours(ss: SplitSeries, offsets: dict[str, tuple[str, int]] | None = None,
                running: dict[str, Column] | None = None,
-               count_as: str | None = None,
-               row_number_as: str | None = None) -> SplitSeries:
+               count_as: str | None = None) -> SplitSeries:
     """Add row-offset lookups, running sums and per-key counts to a series.
 
     ``offsets`` maps an output name to ``(column, offset)``: ``-k`` is the value
     ``k`` rows back, ``+k`` the value ``k`` rows ahead, within one key. Offsets
     count rows and cross any gap in time. ``running`` maps an output name to a
     numeric expression summed from the key's first row to the current one.
-    ``count_as`` names a column holding the key's total row count;
-    ``row_number_as`` one holding the row's 1-based position within its key
-    (only when the series is not split). Rows with a null key get nulls.
+    ``count_as`` names a column holding the key's total row count. Nulls add
+    nothing to a running sum. Rows with a null key get nulls.
     """
     offsets = dict(offsets or {})
     running = dict(running or {})
@@ -188,12 +186,8 @@ def neighbours(ss: SplitSeries, offsets: dict[str, tuple[str, int]] | None = Non
                 w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
         if count_as:
             cols[count_as] = F.when(keyed, F.count(F.lit(1)).over(Window.partitionBy(key)))
-        if row_number_as:
-            cols[row_number_as] = F.when(keyed, F.row_number().over(w))
         return ss.with_df(ss.df.withColumns(cols) if cols else ss.df)
 
-    if row_number_as:
-        raise ValueError("row numbers across parts are not provided; use running sums")
     return ss.with_df(_stitched(ss, offsets, running, count_as))
 
 
@@ -242,8 +236,8 @@ def _stitched(ss: SplitSeries, offsets: dict[str, tuple[str, int]],
         stitch.append(F.flatten(F.collect_list("_head").over(
             we.rowsBetween(1, max_lead))).alias("_next"))
     for name in running:
-        stitch.append(F.coalesce(F.sum(f"_t_{name}").over(
-            we.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias(f"_o_{name}"))
+        stitch.append(F.sum(f"_t_{name}").over(
+            we.rowsBetween(Window.unboundedPreceding, -1)).alias(f"_o_{name}"))
     if count_as:
         stitch.append(F.sum("_pc").over(Window.partitionBy(key)).alias("_kc"))
     edge_info = edges.select(*stitch)
@@ -264,7 +258,8 @@ def _stitched(ss: SplitSeries, offsets: dict[str, tuple[str, int]],
             v = F.when(rn + o <= pc, F.col(f"_l_{name}")).otherwise(far)
         out[name] = F.when(keyed, v)
     for name in running:
-        out[name] = F.when(keyed, F.col(f"_r_{name}") + F.col(f"_o_{name}"))
+        inside, before = F.col(f"_r_{name}"), F.col(f"_o_{name}")
+        out[name] = F.when(keyed, F.coalesce(inside + before, inside, before))
     if count_as:
         out[count_as] = F.when(keyed, F.col("_kc"))
     return joined.withColumns(out).select(*base_cols, *out.keys())

@@ -87,10 +87,9 @@ def write_feature_table(df: DataFrame, path: str) -> DataFrame:
     so rewriting some dates never changes the rows of another.
     """
     spark = df.sparkSession
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     df.withColumn("date", F.to_date("timestamp")).write.mode("overwrite") \
-        .partitionBy("date").parquet(path)
-    return spark.read.parquet(path)
+        .option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(path)
+    return spark.read.schema(f"{df.schema.simpleString()[7:-1]}, date:date").parquet(path)
 
 
 def feature_dataset_write(spark: SparkSession, folder: str) -> DataFrame:

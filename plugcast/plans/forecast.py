@@ -31,8 +31,9 @@ from pyspark.sql import functions as F
 from plugcast.operators import metrics
 from plugcast.operators.features import FEATURE_COLUMNS
 from plugcast.plans.dataset import prepared, with_holdout
-from plugcast.session import checkpoint_root, run_folder
+from plugcast.session import checkpoint_root, exists, run_folder
 from plugcast.sources.files import read_csv, write_csv, write_json_record
+from plugcast.sources.telemetry import read_raw_telemetry
 
 PLUG_MODEL = "plug_model"
 ENERGY_MODEL = "energy_model"
@@ -141,16 +142,14 @@ def load_models(model_dir: str) -> tuple[PipelineModel, PipelineModel]:
             PipelineModel.load(f"{model_dir}/{ENERGY_MODEL}"))
 
 
-def _models_exist(spark: SparkSession, model_dir: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(f"{model_dir}/{ENERGY_MODEL}/metadata")
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(path))
-
-
 def model_store(spark: SparkSession, folder: str, horizon: int, rounds: int) -> str:
-    """Where the models trained on ``folder``'s tables with these settings live."""
-    tag = hashlib.sha1(f"{folder}|{horizon}|{rounds}|{DEFAULT_STEP}|{SEED}".encode()).hexdigest()
+    """Where the models for these landing rows and settings live.
+
+    The place depends on the rows themselves, so new telemetry leads to a new fit.
+    """
+    rows = read_raw_telemetry(spark, folder)
+    content = rows.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))).first()
+    tag = hashlib.sha1(f"{tuple(content)}|{horizon}|{rounds}|{DEFAULT_STEP}|{SEED}".encode()).hexdigest()
     return f"{checkpoint_root(spark)}/plugcast/models/{tag[:16]}"
 
 
@@ -158,7 +157,8 @@ def ensure_models(spark: SparkSession, folder: str, horizon: int = 4,
                   rounds: int = DEFAULT_ROUNDS) -> str:
     """Train and save the models for these tables unless already stored."""
     store = model_store(spark, folder, horizon, rounds)
-    if not _models_exist(spark, store):
+    # The metrics are written last, so they show that the models are complete.
+    if not exists(spark, f"{store}/metrics/_SUCCESS"):
         train_and_save(prepared(spark, folder, horizon), store, rounds)
     return store
 

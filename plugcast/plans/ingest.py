@@ -8,11 +8,13 @@ semantics, so a rerun after a failure leaves every message exactly once.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plugcast.operators.quality import dedupe_keep_last
-from plugcast.session import ensure_utc, run_folder
+from plugcast.session import ensure_utc, exists, run_folder
 from plugcast.sources import telemetry as src
 
 
@@ -30,7 +32,9 @@ def ingest_to(spark: SparkSession, raw: DataFrame, out_dir: str) -> tuple[str, s
         rejects_path = f"{out_dir}/rejects"
         (src.canonical_readings(classified)
          .withColumn("date", F.to_date("timestamp"))
-         .write.mode("overwrite").partitionBy("date").parquet(readings_path))
+         .repartition("date", F.pmod("_seq", F.lit(8)))
+         .write.mode("overwrite").option("partitionOverwriteMode", "static")
+         .partitionBy("date").parquet(readings_path))
         src.rejected_messages(classified).write.mode("overwrite").parquet(rejects_path)
     finally:
         classified.unpersist()
@@ -42,7 +46,7 @@ def telemetry_ingest(spark: SparkSession, folder: str) -> DataFrame:
     ensure_utc(spark)
     readings_path, _ = ingest_to(spark, src.read_raw_telemetry(spark, folder),
                                  run_folder(spark, "telemetry_ingest"))
-    return spark.read.parquet(readings_path).drop("date")
+    return spark.read.schema(f"{READINGS}, date date").parquet(readings_path).drop("date")
 
 
 def ingest_rejects(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,60 +61,89 @@ def parse_timestamp_mixed(spark: SparkSession, folder: str) -> DataFrame:
     return src.parse_timestamps_mixed(src.read_raw_telemetry(spark, folder))
 
 
-def upsert_batches(spark: SparkSession, raw: DataFrame, table_dir: str,
-                   batch_edges: list | None = None, batches: int = 4) -> DataFrame:
-    """Apply landing data to a canonical table in arrival batches.
+READINGS = "asset_id string, timestamp timestamp, is_plugged_in int, soc double, " \
+           "_seq bigint, received_at timestamp"
+REJECTS = "msg_seq bigint, vehicle_id string, timestamp_text string, reason string"
+
+
+def _current_version(spark: SparkSession, table: str) -> int:
+    """The number of committed versions of a readings table."""
+    version = 0
+    while exists(spark, f"{table}/versions/{version + 1:09d}/_SUCCESS"):
+        version += 1
+    return version
+
+
+def _version_files(spark: SparkSession, table: str) -> list:
+    """Which run wrote each reading date of the current version: rows (kind, date, run)."""
+    version = _current_version(spark, table)
+    return spark.read.schema("kind string, date string, run string").parquet(
+        f"{table}/versions/{version:09d}").collect() if version else []
 
-    Each batch (a ``received_at`` range) is validated like the ingest job and
-    merged on (asset_id, timestamp): the row with the greater ``_seq`` wins.
-    The table is stored partitioned by reading date and only the dates a
-    batch touches are rewritten (dynamic partition overwrite). Progress is
-    recorded as one marker folder per applied batch, so a restart skips what
-    is done and reapplying a batch is harmless (the merge is idempotent).
+
+def _load(spark: SparkSession, table: str, files: list, kind: str, schema: str) -> DataFrame:
+    paths = [f"{table}/runs/{f.run}/{kind}" + (f"/date={f.date}" if f.date else "")
+             for f in files if f.kind == kind]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
+def upsert(spark: SparkSession, arrivals: DataFrame, table: str) -> None:
+    """Merge landing messages that the table has not seen yet; the greater ``_seq`` wins.
+
+    Each run writes the dates it touches, its rejects and the numbers of its
+    messages to a folder of its own, then commits a new version: a list of the
+    folder that holds each date. Readers see the old version until that list is
+    complete, so a stop at any point loses nothing, and the next call takes the
+    same messages again. Messages may come in any order and more than once.
     """
     ensure_utc(spark)
-    if batch_edges is None:
-        bounds = raw.agg(F.min("received_at").alias("lo"), F.max("received_at").alias("hi"))
-        lo, hi = bounds.first()
-        if lo is None:
-            batch_edges = []
-        else:
-            step = (hi - lo) / batches
-            batch_edges = [lo + step * i for i in range(1, batches)]
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    table = f"{table_dir}/readings"
-    progress = f"{table_dir}/_batches"
-    edges = [None, *batch_edges, None]
-    jvm_fs = _filesystem(spark, table_dir)
-    for i in range(len(edges) - 1):
-        marker = f"{progress}/batch={i:05d}"
-        if _exists(spark, jvm_fs, marker):
-            continue
-        cond = F.lit(True)
-        if edges[i] is not None:
-            cond = cond & (F.col("received_at") >= F.lit(edges[i]))
-        if edges[i + 1] is not None:
-            cond = cond & (F.col("received_at") < F.lit(edges[i + 1]))
-        batch, _rejects = src.ingest_telemetry(raw.where(cond))
-        batch = batch.withColumn("date", F.to_date("timestamp"))
-        if _exists(spark, jvm_fs, table):
-            current = spark.read.parquet(table)
-            touched = batch.select("date").distinct()
-            stored = current.join(touched, on="date", how="left_semi")
-            merged = dedupe_keep_last(stored.unionByName(batch))
-            # Materialise before overwriting the partitions it was read from.
-            merged = merged.checkpoint()
-        else:
-            merged = dedupe_keep_last(batch)
-        merged.write.mode("overwrite").partitionBy("date").parquet(table)
-        spark.createDataFrame([(i,)], "batch int").write.mode("overwrite").parquet(marker)
-    return spark.read.parquet(table).drop("date")
+    files = _version_files(spark, table)
+    new = arrivals.select(*src.INGEST_COLUMNS).join(
+        _load(spark, table, files, "applied", "msg_seq bigint"), "msg_seq", "left_anti")
+    run = uuid.uuid4().hex
+    out = f"{table}/runs/{run}"
+    classified = src.classify_messages(src.distinct_messages(new.select(*src.INGEST_COLUMNS))).persist()
+    try:
+        if classified.isEmpty():
+            return
+        batch = src.canonical_readings(classified).withColumn("date", F.to_date("timestamp"))
+        # One entry for each day of readings, which a driver holds easily.
+        touched = {str(r.date) for r in batch.select("date").distinct().collect()}
+        old = _load(spark, table, [f for f in files if f.date in touched], "readings", READINGS)
+        merged = dedupe_keep_last(old.unionByName(batch.drop("date")))
+        (merged.withColumn("date", F.to_date("timestamp")).repartition("date", F.pmod("_seq", F.lit(8)))
+         .write.partitionBy("date").parquet(f"{out}/readings"))
+        src.rejected_messages(classified).write.parquet(f"{out}/rejects")
+        classified.select("msg_seq").write.parquet(f"{out}/applied")
+    finally:
+        classified.unpersist()
+    listed = [tuple(f) for f in files if f.kind != "readings" or f.date not in touched]
+    listed += [("readings", day, run) for day in sorted(touched)]
+    listed += [("rejects", None, run), ("applied", None, run)]
+    version = _current_version(spark, table) + 1
+    # A stopped commit leaves an incomplete list, which this one replaces.
+    spark.createDataFrame(listed, "kind string, date string, run string").coalesce(1).write.mode(
+        "overwrite").parquet(f"{table}/versions/{version:09d}")
+
+
+def upserted_readings(spark: SparkSession, table: str) -> DataFrame:
+    """The readings of the table's current version."""
+    return _load(spark, table, _version_files(spark, table), "readings", READINGS)
+
+
+def upserted_rejects(spark: SparkSession, table: str) -> DataFrame:
+    """All messages that the table's runs rejected, with the reason."""
+    return _load(spark, table, _version_files(spark, table), "rejects", REJECTS)
 
 
 def telemetry_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Canonical readings kept current by merging arrival batches."""
-    return upsert_batches(spark, src.read_raw_telemetry(spark, folder),
-                          run_folder(spark, "telemetry_upsert"))
+    """Canonical readings kept current by merging the landing in two arrival batches."""
+    raw = src.read_raw_telemetry(spark, folder)
+    table = run_folder(spark, "telemetry_upsert")
+    middle = raw.agg(F.timestamp_micros(F.avg(F.unix_micros("received_at")).cast("long")).alias("m"))
+    upsert(spark, raw.where(F.col("received_at") < middle.select("m").scalar()), table)
+    upsert(spark, raw, table)
+    return upserted_readings(spark, table)
 
 
 def charger_feed_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -129,14 +162,3 @@ def combined_telemetry(spark: SparkSession, folder: str) -> DataFrame:
     return src.combine_telemetry(src.readings(spark, folder, keep_received=False),
                                  src.read_charger_readings(spark, folder),
                                  src.read_vehicles(spark, folder))
-
-
-def _filesystem(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    return jvm.org.apache.hadoop.fs.Path(path).getFileSystem(conf)
-
-
-def _exists(spark: SparkSession, fs, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(path)))

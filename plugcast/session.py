@@ -8,6 +8,7 @@ a distributed file system path that survives the loss of any executor.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -53,7 +54,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
             raise RuntimeError(
                 f"{CHECKPOINT_CONF} is not set; point it at a shared folder before "
                 "running jobs that write tables, models or checkpoints")
@@ -66,6 +67,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists in whatever file system it names."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target))
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh output folder for one run of ``job`` under the shared root."""
     return f"{checkpoint_root(spark)}/plugcast/{job}/{uuid.uuid4().hex}"

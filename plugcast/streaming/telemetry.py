@@ -16,7 +16,6 @@ with the split-aware batch operators, so they equal the batch results.
 
 from __future__ import annotations
 
-import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +24,7 @@ from plugcast.operators import gaps as gap_ops
 from plugcast.operators.features import day_of_week, hour_of_day
 from plugcast.operators.quality import dedupe_keep_last
 from plugcast.operators.sequence import PART, neighbours, split_series
+from plugcast.session import exists
 from plugcast.sources import telemetry as src
 
 LATE_HOURS = 48
@@ -43,10 +43,9 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 
 def _read_batches(spark: SparkSession, path: str, schema) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception:  # nothing written yet
+    if not exists(spark, path):  # nothing written yet
         return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
 
 
 def _run(query_builder, checkpoint: str, available_now: bool):
@@ -59,22 +58,28 @@ def _run(query_builder, checkpoint: str, available_now: bool):
 
 
 def ingest_stream(spark: SparkSession, landing_dir: str, out_dir: str,
-                  files_per_trigger: int = 1, available_now: bool = True,
-                  dedupe_hours: int = LATE_HOURS):
+                  files_per_trigger: int = 1, available_now: bool = True):
     """Validate landing messages continuously into readings and a quarantine.
 
-    Redelivered messages are identical, so they share ``received_at``; a
-    deduplication on ``msg_seq`` that keeps state for ``dedupe_hours`` of
-    arrival time drops every later copy, with state that stays bounded.
+    Redelivered messages are identical, so they share ``received_at``. Each
+    batch is compared with the stored message numbers of its own arrival dates,
+    so a copy is dropped however late it comes, and a late file loses nothing.
     Outputs: ``out_dir/readings`` and ``out_dir/rejects`` (one folder per batch).
     """
-    stream = (landing_stream(spark, landing_dir, files_per_trigger)
-              .withWatermark("received_at", f"{dedupe_hours} hours")
-              .dropDuplicatesWithinWatermark(["msg_seq"]))
+    stream = landing_stream(spark, landing_dir, files_per_trigger)
+    messages = f"{out_dir}/messages"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        classified = src.classify_messages(batch).persist()
+        arrived = F.date_format("received_at", "yyyy-MM-dd")
+        dates = [r[0] for r in batch.select(arrived).distinct().collect()]
+        seen = (_read_batches(spark, messages, "msg_seq bigint, batch int, arrived string")
+                .where((F.col("batch") < batch_id) & F.col("arrived").isin(dates)).select("msg_seq"))
+        new = src.distinct_messages(batch.join(seen, "msg_seq", "left_anti").select(*batch.columns))
+        classified = src.classify_messages(new).persist()
         try:
+            (classified.select("msg_seq", arrived.alias("arrived")).write.mode("overwrite")
+             .option("partitionOverwriteMode", "static").partitionBy("arrived")
+             .parquet(f"{messages}/batch={batch_id:09d}"))
             _write_batch(src.canonical_readings(classified), f"{out_dir}/readings", batch_id)
             _write_batch(src.rejected_messages(classified), f"{out_dir}/rejects", batch_id)
         finally:
@@ -131,9 +136,9 @@ class FinalizingSink:
     def output(self) -> str:
         return f"{self.out_dir}/output"
 
-    def _previous(self, batch_id: int) -> tuple[dt.datetime | None, DataFrame]:
+    def _previous(self, batch_id: int) -> tuple[int | None, DataFrame]:
         progress = _read_batches(self.spark, self.progress,
-                                 "watermark timestamp, max_arrival timestamp, batch int")
+                                 "watermark bigint, batch int")
         last = (progress.where(F.col("batch") < batch_id)
                 .orderBy(F.desc("batch")).limit(1).collect())
         tails = _read_batches(self.spark, self.tails, READING_SCHEMA + ", batch int")
@@ -146,28 +151,29 @@ class FinalizingSink:
         readings.withColumn("date", F.to_date("timestamp")).write.mode("overwrite") \
             .partitionBy("date").parquet(f"{self.pending}/batch={batch_id:09d}")
         # Every arrival, valid or not, shows how far the landing has got.
-        arrival = batch.agg(F.max("received_at")).first()[0]
+        arrival = batch.agg(F.max(F.unix_micros("received_at"))).first()[0]
         previous, tail = self._previous(batch_id)
         if arrival is None:
             watermark = previous
         else:
-            candidate = arrival - dt.timedelta(hours=self.late_hours)
+            candidate = arrival - self.late_hours * 3_600_000_000
             watermark = candidate if previous is None else max(previous, candidate)
         self._finalize(batch_id, previous, watermark, tail)
 
     def flush(self) -> None:
         """Finalise every pending reading (the stream has ended)."""
         progress = _read_batches(self.spark, self.progress,
-                                 "watermark timestamp, max_arrival timestamp, batch int")
+                                 "watermark bigint, batch int")
         last = progress.agg(F.max("batch")).first()[0]
         batch_id = (last if last is not None else -1) + 1
         previous, tail = self._previous(batch_id)
-        self._finalize(batch_id, previous, dt.datetime(9000, 1, 1), tail)
+        self._finalize(batch_id, previous, (1 << 63) - 1, tail)
 
     def _finalize(self, batch_id: int, previous, watermark, tail: DataFrame) -> None:
         spark = self.spark
         stored = _read_batches(spark, self.pending, READING_SCHEMA + ", batch int, date date")
-        ts = F.col("timestamp")
+        # Watermarks are microseconds since 1970 in UTC, whatever zone the driver is in.
+        ts = F.unix_micros("timestamp")
         if watermark is None:
             window = F.lit(False)
         else:
@@ -175,7 +181,7 @@ class FinalizingSink:
             if previous is not None:
                 # The date partition filter lets the scan skip older days.
                 window = window & (ts >= F.lit(previous)) & \
-                    (F.col("date") >= F.lit(previous.date()))
+                    (F.col("date") >= F.to_date(F.timestamp_micros(F.lit(previous))))
         final = stored.where(window).drop("batch", "date")
         if self.dedupe:
             final = dedupe_keep_last(final)
@@ -191,8 +197,8 @@ class FinalizingSink:
             new_tail = tail
         _write_batch(new_tail.withColumn("batch", F.lit(batch_id)), self.tails, batch_id)
         spark.createDataFrame(
-            [(watermark if watermark is not None else None, None, batch_id)],
-            "watermark timestamp, max_arrival timestamp, batch int",
+            [(watermark, batch_id)],
+            "watermark bigint, batch int",
         ).write.mode("overwrite").parquet(f"{self.progress}/batch={batch_id:09d}")
 
     def results(self) -> DataFrame:

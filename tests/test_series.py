@@ -28,10 +28,12 @@ def by_seq(df, *cols):
 
 
 def test_unsorted_trace_time_diff_and_flags(spark):
-    rows = [("1", ts(0, 15), 1, 52.0, 1), ("1", ts(0), 1, 50.0, 2),
-            ("1", ts(5), 0, 70.0, 3), ("2", ts(0), 1, 80.0, 4)]
+    rows = [("van", ts(9, 42), 0, 31.0, 1), ("van", ts(17, 3), 1, 64.5, 2),
+            ("van", ts(9, 10), 0, 33.5, 3), ("bus", ts(11), 0, 12.0, 4),
+            ("van", ts(13, 42), 1, 30.0, 5)]
     out = by_seq(gaps.gap_flags(frame(spark, rows)), "time_diff_minutes", "gap_flag")
-    assert out == {1: (15.0, False), 2: (None, False), 3: (285.0, True), 4: (None, False)}
+    assert out == {3: (None, False), 1: (32.0, False), 5: (240.0, False), 2: (201.0, False),
+                   4: (None, False)}
 
 
 def test_gap_boundary_strict_and_inclusive(spark):
@@ -45,16 +47,16 @@ def test_gap_boundary_strict_and_inclusive(spark):
 
 
 def test_filter_short_assets_counts_at_least(spark):
-    rows = [("1" if i < 25 else "2", ts(0) + dt.timedelta(hours=i), 1, 50.0, i)
-            for i in range(30)]
-    kept = quality.filter_short_assets(frame(spark, rows), min_points=10)
-    assert kept.count() == 25
-    assert {r.asset_id for r in kept.collect()} == {"1"}
+    lengths = {"tram": 7, "truck": 6, "cart": 2}
+    rows = [(name, ts(3) + dt.timedelta(minutes=11 * i), i % 2, 40.0 - i, 10 * k + i)
+            for k, (name, n) in enumerate(lengths.items()) for i in range(n)]
+    kept = quality.filter_short_assets(frame(spark, rows), min_points=6)
+    assert sorted(r.asset_id for r in kept.collect()) == ["tram"] * 7 + ["truck"] * 6
 
 
 def test_feature_trace_uses_supplied_gap_flag(spark):
-    rows = [(1, ts(0), 50.0, 1, False, 1), (1, ts(0, 15), 52.0, 1, False, 2),
-            (1, ts(0, 30), 55.0, 0, False, 3), (1, ts(3, 30), 70.0, 0, True, 4)]
+    rows = [(8, ts(6, 20), 88.0, 0, False, 1), (8, ts(7, 5), 81.5, 0, False, 2),
+            (8, ts(22, 40), 35.0, 1, True, 3), (8, ts(23, 59), 47.25, 1, False, 4)]
     df = spark.createDataFrame(
         rows, "asset_id long, timestamp timestamp, soc double, is_plugged_in long, "
               "gap_flag boolean, _seq long")
@@ -66,10 +68,10 @@ def test_feature_trace_uses_supplied_gap_flag(spark):
     got = by_seq(out, "soc_delta", "hour", "day_of_week", "soc_lag_1", "plug_future",
                  "soc_future")
     assert got == {
-        1: (None, 0, 6, None, 1, 52.0),
-        2: (2.0, 0, 6, 50.0, 0, 55.0),
-        3: (3.0, 0, 6, 52.0, 0, 70.0),
-        4: (None, 3, 6, 55.0, None, None),
+        1: (None, 6, 6, None, 0, 81.5),
+        2: (-6.5, 7, 6, 88.0, 1, 35.0),
+        3: (None, 22, 6, 81.5, 1, 47.25),
+        4: (12.25, 23, 6, 35.0, None, None),
     }
 
 
@@ -100,10 +102,10 @@ def test_duplicates_and_keep_last(spark):
 
 
 def test_monotonicity_uses_arrival_order(spark):
-    rows = [("1", ts(0, 15), 1, 52.0, 1), ("1", ts(0), 1, 50.0, 2),
-            ("1", ts(5), 0, 70.0, 3), ("2", ts(0), 1, 80.0, 4), ("3", ts(1), 1, 1.0, 5),
-            ("3", ts(1), 1, 2.0, 6)]
-    assert [r.asset_id for r in quality.check_monotonicity(frame(spark, rows)).collect()] == ["1"]
+    rows = [("steady", ts(8), 1, 20.0, 1), ("steady", ts(8), 1, 21.0, 4),
+            ("late", ts(12, 30), 0, 60.0, 2), ("late", ts(12, 29), 0, 61.0, 5),
+            ("single", ts(2), 0, 5.0, 3)]
+    assert [r.asset_id for r in quality.check_monotonicity(frame(spark, rows)).collect()] == ["late"]
 
 
 def test_prepare_dataset_row_law(spark):
@@ -186,3 +188,15 @@ def test_supplied_key_stats_only_affect_balance(spark):
     arrival = split_series(df, SeriesSpec(key_stats=stats), "arrival", max_rows_per_part=20)
     mono = quality.check_monotonicity(df, SeriesSpec(key_stats=stats), max_rows_per_part=20)
     assert arrival.split and mono.count() == 0
+
+
+def test_running_sums_skip_nulls_alike_when_split(spark):
+    rows = [("a", ts(1, i), 1, None if i in (0, 3, 4) else 1.0, i) for i in range(9)]
+    df = frame(spark, rows)
+
+    def sums(limit):
+        series = split_series(df, max_rows_per_part=limit)
+        return by_seq(neighbours(series, running={"total": F.col("soc")}).df, "total")
+
+    assert sums(2) == sums(100) == {0: (None,), 1: (1.0,), 2: (2.0,), 3: (2.0,), 4: (2.0,),
+                                    5: (3.0,), 6: (4.0,), 7: (5.0,), 8: (6.0,)}
