@@ -85,22 +85,25 @@ def _codes(rows: np.ndarray) -> np.ndarray:
     return (rows[:, at[:, 0]] * SYMBOLS + rows[:, at[:, 1]]) * SYMBOLS + rows[:, at[:, 2]]
 
 
-def vectors(words: list[str]) -> np.ndarray:
-    """Each word's first window as weights over all letter triples (for landmarks)."""
-    out = np.zeros((len(words), SYMBOLS ** 3), dtype=np.float32)
-    for i, word in enumerate(words):
-        row = np.array([_symbols(word.strip(_OUTER))[:WINDOW]])
-        np.add.at(out[i], _codes(row)[0], _TRIPLES[row.shape[1]][1])
-    return out
+def vectors(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Landmarks: the letter triples that occur in ``words``, and each word's weights on them."""
+    rows = [np.array([_symbols(w.strip(_OUTER))[:WINDOW]]) for w in words]
+    triples = np.unique(np.concatenate([_codes(r)[0] for r in rows]))
+    out = np.zeros((len(words), len(triples)), dtype=np.float32)
+    for i, row in enumerate(rows):
+        np.add.at(out[i], np.searchsorted(triples, _codes(row)[0]), _TRIPLES[row.shape[1]][1])
+    return triples, out
 
 
-def kernel(words: list[str], landmarks: np.ndarray) -> np.ndarray:
+def kernel(words: list[str], triples: np.ndarray, landmarks: np.ndarray) -> np.ndarray:
     """Similarity of each word's first window to each landmark."""
     out = np.zeros((len(words), len(landmarks)), dtype=np.float32)
-    table = np.ascontiguousarray(landmarks.T)
+    table = np.vstack([landmarks.T, np.zeros((1, len(landmarks)), dtype=np.float32)])
+    place = np.full(SYMBOLS ** 3, len(triples), dtype=np.int32)
+    place[triples] = np.arange(len(triples))
     for i, word in enumerate(words):
         row = np.array([_symbols(word.strip(_OUTER))[:WINDOW]])
-        out[i] = _TRIPLES[row.shape[1]][1].astype(np.float32) @ table[_codes(row)[0]]
+        out[i] = _TRIPLES[row.shape[1]][1].astype(np.float32) @ table[place[_codes(row)[0]]]
     return out
 
 
@@ -228,14 +231,15 @@ def fit(sample: DataFrame, threshold: float = THRESHOLD) -> ToxicityModel:
     chosen = good[:4000]
     model = flat
     for _ in range(5):
-        marks = vectors([*bad[:LANDMARKS // 2], *chosen[-(LANDMARKS // 2):]])
+        triples, marks = vectors([*bad[:LANDMARKS // 2], *chosen[-(LANDMARKS // 2):]])
         values, axes = np.linalg.eigh((marks @ marks.T).astype(np.float64))
         whiten = axes[:, values > 1e-6] / np.sqrt(values[values > 1e-6])
-        x = kernel([*bad, *chosen], marks) @ whiten
+        x = kernel([*bad, *chosen], triples, marks) @ whiten
         y = np.concatenate([np.ones(len(bad)), -np.ones(len(chosen))])
         cost = np.where(y > 0, len(chosen) / len(bad), 1.0)
         w = _linear_machine(x, y, cost)
-        weights = (marks.T @ (whiten @ w[:-1])).astype(np.float32)
+        weights = np.zeros(SYMBOLS ** 3, dtype=np.float32)
+        weights[triples] = marks.T @ (whiten @ w[:-1])
         model = ToxicityModel(weights, 1.0, float(w[-1]))
         margin = model.margins(good) + w[-1]
         worst = np.argsort(-margin)[:1500]
