@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import functools
 import os
+import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -17,11 +18,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plugcast.llm.tables import read_table
-from plugcast.llm.words import WordCodes
+from plugcast.llm.words import MARKED, WordCodes
 
 SPACE = "▁"
 #: How far below the worst piece a character without a piece scores.
 UNKNOWN_PENALTY = 10.0
+#: Coded words that one Python worker keeps.
+WORDS_KEPT = 250_000
+#: A letter with a mark right after it.
+JOINT = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ][!-&(-/:-@\[-`{-~]")
 
 
 class Pieces:
@@ -56,7 +61,10 @@ class Pieces:
             raise ValueError("the model has no byte pieces, so some texts cannot be restored")
         self._automaton.make_automaton()
         self._unknown = worst - UNKNOWN_PENALTY
-        self.codes = WordCodes(lambda words: [np.array(self.word(w), "<i4").tobytes() for w in words])
+        # Marks can be coded apart from the letters before them unless a piece holds both.
+        joint = any(JOINT.search(p) for p in self._automaton.keys())
+        self.codes = WordCodes(lambda words: [np.array(self.word(w), "<i4").tobytes() for w in words],
+                               None if joint else MARKED, WORDS_KEPT)
 
     def word(self, text: str) -> list[int]:
         """Piece ids of one word with the spaces before it."""

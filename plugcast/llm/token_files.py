@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import functools
 import os
-import re
 import struct
 import uuid
 import zlib
@@ -26,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plugcast.llm.tables import read_table, stored
-from plugcast.llm.words import WordCodes
+from plugcast.llm.words import MARKED, WordCodes
 from plugcast.session import run_folder
 
 SKIPPABLE = 0x184D2A5E
@@ -34,9 +33,6 @@ SEEKABLE = 0x8F92EAB1
 CHECKSUMS = 0x80
 NO_ID = np.iinfo(np.int64).min
 
-#: Letters, then marks other than an apostrophe: always two tokens at least.
-_ENDING = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]+)")
-
 
 @functools.cache
 def _codes(tokenizer_file: str) -> tuple[WordCodes, int]:
@@ -52,7 +48,7 @@ def _codes(tokenizer_file: str) -> tuple[WordCodes, int]:
         return [np.array(e.ids, dtype=f"<u{width}").tobytes()
                 for e in tokenizer.encode_batch(words, add_special_tokens=False)]
 
-    return WordCodes(encode, _ENDING), width
+    return WordCodes(encode, MARKED), width
 
 
 class TokenFileWriter:

@@ -36,7 +36,7 @@ LANDMARKS = 256
 SYMBOLS = 64
 GRAM = 4
 THRESHOLD = 0.7
-CACHED_WORDS = 300_000
+CACHED_WORDS = 200_000
 
 _OUTER = "".join(map(chr, [*range(33, 48), *range(58, 65), *range(91, 97), *range(123, 127)])) + "«»“”„¿¡…"
 #: Single characters set apart, as in a word that is spelled out.

@@ -10,7 +10,10 @@ import re
 from collections.abc import Callable
 
 #: Codes kept by one Python worker before it starts afresh; bounds its memory.
-CACHED_WORDS = 700_000
+CACHED_WORDS = 500_000
+
+#: Letters, then marks other than an apostrophe.
+MARKED = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]+)")
 
 #: A space that begins a word. Other white space stays with the word before it.
 _WORD_START = re.compile(r" (?=\S)")
@@ -24,9 +27,9 @@ class WordCodes(dict):
     """
 
     def __init__(self, encode: Callable[[list[str]], list[bytes]],
-                 ending: re.Pattern | None = None) -> None:
+                 ending: re.Pattern | None = None, most: int = CACHED_WORDS) -> None:
         super().__init__()
-        self._encode, self._ending = encode, ending
+        self._encode, self._ending, self._most = encode, ending, most
 
     def _add(self, words: list[str]) -> None:
         split = [m for m in map(self._ending.fullmatch, words) if m] if self._ending else []
@@ -43,7 +46,7 @@ class WordCodes(dict):
         words += [" " + w for w in rest]
         new = [w for w in set(words) if w not in self]
         if new:
-            if len(self) + len(new) > CACHED_WORDS:
+            if len(self) + len(new) > self._most:
                 self.clear()
                 new = list(set(words))
             self._add(new)
