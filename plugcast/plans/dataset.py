@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from plugcast.operators import features as feat
 from plugcast.operators import profile as prof
@@ -89,7 +90,8 @@ def write_feature_table(df: DataFrame, path: str) -> DataFrame:
     spark = df.sparkSession
     df.withColumn("date", F.to_date("timestamp")).write.mode("overwrite") \
         .option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(path)
-    return spark.read.schema(f"{df.schema.simpleString()[7:-1]}, date:date").parquet(path)
+    return spark.read.schema(
+        T.StructType([*df.schema.fields, T.StructField("date", T.DateType())])).parquet(path)
 
 
 def feature_dataset_write(spark: SparkSession, folder: str) -> DataFrame:
