@@ -69,7 +69,8 @@ def plain_spans(text: str) -> list[Span]:
         return []
     found = list(_emails(text))
     found += [(*m.span(), "ip") for m in _IP.finditer(text)
-              if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m.group().split("."))]
+              if all(len(p) <= 3 and int(p or 0) <= 255
+                     for p in (part.lstrip("0") for part in m.group().split(".")))]
     for m in _CARD.finditer(text):
         if m.end() - m.start() >= 14:
             digits = _DIGITS.sub("", m.group())
