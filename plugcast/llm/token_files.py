@@ -32,6 +32,8 @@ SKIPPABLE = 0x184D2A5E
 SEEKABLE = 0x8F92EAB1
 CHECKSUMS = 0x80
 NO_ID = np.iinfo(np.int64).min
+#: Words whose ids a worker keeps; about 200 bytes each.
+CACHED_WORDS = 1_500_000
 
 
 @functools.cache
@@ -48,7 +50,7 @@ def _codes(tokenizer_file: str) -> tuple[WordCodes, int]:
         return [np.array(e.ids, dtype=f"<u{width}").tobytes()
                 for e in tokenizer.encode_batch(words, add_special_tokens=False)]
 
-    return WordCodes(encode, MARKED), width
+    return WordCodes(encode, MARKED, CACHED_WORDS), width
 
 
 class TokenFileWriter:
