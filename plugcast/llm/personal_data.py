@@ -207,10 +207,16 @@ def leftovers(text: str, found: list[Span]) -> list[tuple[str, int]]:
 
 
 def fit(docs: DataFrame, limit: int = SAMPLE, rounds: int = 4) -> np.ndarray:
-    """Weights learned from at most ``limit`` documents with digits, in order of a hash."""
-    rows = (docs.select("text").where(F.col("text").rlike("[0-9]{3}"))
-            .where(F.length("text") < 20_000)
-            .orderBy(F.xxhash64("text")).limit(limit).collect())
+    """Weights learned from at most ``limit`` documents with digits, in order of a hash.
+
+    A share of the hash's range that holds about twice as many documents is cut
+    out first, so that what reaches the driver does not grow with the corpus.
+    """
+    usable = docs.select("doc_id", "text").where(F.col("text").rlike("[0-9]{3}") & (F.length("text") < 20_000))
+    share = min(1.0, 2 * limit / max(usable.count(), 1))
+    place = F.xxhash64("doc_id", "text")
+    rows = (usable.where(F.pmod(place, F.lit(1 << 32)) < int(share * (1 << 32)))
+            .orderBy(place).select("text").limit(limit).collect())
     examples = [x for t in sorted({r.text for r in rows}) for x in lessons(t)]
     weights, seen = np.zeros(FEATURES), np.full(FEATURES, 1.0)
     draw = np.random.default_rng(7)
