@@ -11,6 +11,8 @@ sorts all rows or depends on how they are partitioned.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -45,3 +47,28 @@ def holdout_flags(df: DataFrame, identity: list[Column], seq: str = "_seq",
     rank = F.row_number().over(Window.partitionBy("_b").orderBy("_h", seq))
     edge = hashed.where(F.col("_b") == cut_bucket).withColumn(name, rank <= need)
     return below.unionByName(above).unionByName(edge).drop("_h", "_b")
+
+
+def latest_flags(df: DataFrame, time: str = "timestamp", fraction: float = 0.2,
+                 name: str = "is_test") -> DataFrame:
+    """``df`` with a boolean ``name``, true for at least the latest ``fraction`` of its rows.
+
+    The cut-off is the instant of the ``ceil(fraction * n)``-th row from the latest
+    back, and all rows at that instant are true. It is found by counting rows per
+    day, then per second of one day, then per instant of one second, so ``df`` is
+    read four times: pass a stored table.
+    """
+    position = F.unix_micros(time)
+    rest, wanted, start = df, math.ceil(df.count() * fraction), 0
+    if not wanted:
+        return df.withColumn(name, F.lit(False))
+    later = Window.orderBy(F.desc("_period")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    for width in (86_400_000_000, 1_000_000, 1):
+        period = F.floor((position - F.lit(start)) / width).cast("long") if width > 1 else position
+        counts = rest.groupBy(period.alias("_period")).agg(F.count(F.lit(1)).alias("_n"))
+        cut = (counts.withColumn("_seen", F.sum("_n").over(later)).where(F.col("_seen") >= wanted)
+               .orderBy(F.desc("_period")).first())
+        rest = rest.where(period == F.lit(cut["_period"]))
+        wanted -= cut["_seen"] - cut["_n"]
+        start = start + cut["_period"] * width if width > 1 else cut["_period"]
+    return df.withColumn(name, position >= F.lit(start))

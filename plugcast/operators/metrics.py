@@ -143,6 +143,31 @@ def classification_report(confusion: DataFrame) -> DataFrame:
     return wide.select(F.explode(F.array(*rows)).alias("_r")).select("_r.*")
 
 
+def calibration(df: DataFrame, group: str, actual: str, probability: str,
+                bins: int = 10) -> DataFrame:
+    """Mean forecast and realised rate per group and equal-width probability bin.
+
+    Bin ``i`` holds probabilities from ``(i - 1) / bins`` up to but without
+    ``i / bins``; the last bin includes 1. Rows without an outcome or with a
+    probability outside 0 to 1 do not count. Each group has all its bins; the
+    means of an empty one are null.
+    """
+    p = F.col(probability)
+    number = F.lit(1)
+    for i in range(1, bins):
+        number = number + (p >= F.lit(i / bins)).cast("int")
+    binned = (df.where(F.col(actual).isNotNull() & p.between(0.0, 1.0))
+              .groupBy(group, number.alias("bin"))
+              .agg(F.count(F.lit(1)).alias("forecasts"), F.avg(p).alias("mean_probability"),
+                   F.avg(actual).alias("rate")))
+    found = binned.groupBy(group).agg(F.map_from_entries(F.collect_list(F.struct(
+        "bin", F.struct("forecasts", "mean_probability", "rate")))).alias("_found"))
+    cell = F.col("_found")[F.col("bin")]
+    return (found.withColumn("bin", F.explode(F.sequence(F.lit(1), F.lit(bins))))
+            .select(group, "bin", F.coalesce(cell["forecasts"], F.lit(0)).alias("forecasts"),
+                    cell["mean_probability"].alias("mean_probability"), cell["rate"].alias("rate")))
+
+
 def error_metrics(df: DataFrame, residual: Column, group_cols: list[str] | None = None
                   ) -> DataFrame:
     """MAE, RMSE and the number of rows with a residual, per group."""

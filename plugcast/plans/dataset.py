@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from plugcast.operators import features as feat
 from plugcast.operators import profile as prof
-from plugcast.operators.holdout import holdout_flags
+from plugcast.operators.holdout import holdout_flags, latest_flags
 from plugcast.plans.series import _clean, _readings, _spec
 from plugcast.session import run_folder
 
@@ -49,6 +49,14 @@ def holdout_split(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame
     return with_holdout(prepare_dataset(spark, folder), seed=seed).select("_seq", "is_test")
 
 
+def time_cutoff_holdout(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest fifth of the prepared dataset held out, so that tests lie after training."""
+    path = run_folder(spark, "time_cutoff")
+    rows = prepare_dataset(spark, folder).select("_seq", "timestamp")
+    rows.write.parquet(path)
+    return latest_flags(spark.read.schema(rows.schema).parquet(path))
+
+
 def training_set_describe(spark: SparkSession, folder: str) -> DataFrame:
     """Summary statistics of every numeric feature and target."""
     return prof.describe(prepare_dataset(spark, folder), DESCRIBED_COLUMNS)
