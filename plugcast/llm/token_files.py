@@ -34,6 +34,10 @@ CHECKSUMS = 0x80
 NO_ID = np.iinfo(np.int64).min
 #: Words whose ids a worker keeps; about 200 bytes each.
 CACHED_WORDS = 1_500_000
+#: The character that stands for a space in byte-level vocabularies.
+SPACE = "Ġ"
+#: New words that are encoded in one call.
+JOINED = 64
 
 
 @functools.cache
@@ -46,10 +50,29 @@ def _codes(tokenizer_file: str) -> tuple[WordCodes, int]:
     tokenizer.encode_special_tokens = True
     width = 2 if tokenizer.get_vocab_size() <= 1 << 16 else 4
 
-    def encode(words: list[str]) -> list[bytes]:
+    begins = np.zeros(tokenizer.get_vocab_size(), dtype=bool)
+    begins[[i for token, i in tokenizer.get_vocab().items() if token.startswith(SPACE)]] = True
+
+    def one_by_one(words: list[str]) -> list[bytes]:
         return [np.array(e.ids, dtype=f"<u{width}").tobytes()
                 for e in tokenizer.encode_batch(words, add_special_tokens=False)]
 
+    def encode(words: list[str]) -> list[bytes]:
+        # A call costs more than a word, so words that hold one space, in front, are
+        # encoded as one text and cut where a token begins with that space.
+        spaced = {w for w in words if w.startswith(" ") and " " not in w[1:]}
+        single = [w for w in words if w not in spaced]
+        codes = dict(zip(single, one_by_one(single)))
+        joint = list(spaced)
+        for at in range(0, len(joint), JOINED):
+            part = joint[at:at + JOINED]
+            ids = np.array(tokenizer.encode("".join(part), add_special_tokens=False).ids)
+            cuts = [*(np.flatnonzero(begins[ids]) * width).tolist(), len(ids) * width]
+            data = ids.astype(f"<u{width}").tobytes()
+            codes.update(zip(part, [data[i:j] for i, j in zip(cuts, cuts[1:])]
+                             if len(cuts) == len(part) + 1 else one_by_one(part)))
+        return [codes[w] for w in words]
+
     return WordCodes(encode, MARKED, CACHED_WORDS), width
 
 
