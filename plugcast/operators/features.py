@@ -173,8 +173,8 @@ def clock_time_targets(rows: DataFrame, horizon_minutes: float = 15.0,
                         F.lit(0).alias("_real"), F.col(time).alias("_origin"),
                         F.lit(None).cast("int").alias("_plug"),
                         F.lit(None).cast("double").alias("_soc"))
-    ss = split_series(real.unionByName(probe), spec, order=[F.asc("_pos"), F.asc("_real")],
-                      position=F.col("_pos"), max_rows_per_part=max_rows_per_part)
+    ss = split_series(real.unionByName(probe), spec, order=["_pos", "_real"],
+                      max_rows_per_part=max_rows_per_part)
     indexed = neighbours(ss, running={"_index": F.col("_real").cast("long")}).df
     targets = indexed.where(F.col("_real") == 1).select(
         key, F.col("_index").alias("_target_index"),

@@ -11,9 +11,11 @@ So the series is *split* before windowing:
 
 1. ``split_series`` counts rows per asset (a map-side combined aggregate, cheap
    and skew-proof). Assets over ``max_rows_per_part`` are hot; each is cut into
-   ``ceil(rows / max_rows_per_part)`` contiguous ranges of its ordering value.
-   The hot list is at most ``total_rows / max_rows_per_part`` long; it is
-   broadcast only after its length is checked against ``broadcast_limit``.
+   contiguous parts of about equal row count. Every n-th row of a hash sample,
+   in series order, begins a part, so bursts and repeated instants are cut as
+   evenly as steady readings. The sample only places the cuts: all rows stay.
+   There are at most ``3 * total_rows / max_rows_per_part`` cuts; they are
+   broadcast only after their number is checked against ``broadcast_limit``.
 2. ``neighbours`` windows over ``(asset, part)``, so a hot asset is spread over
    many tasks, and computes lags, leads and running sums inside each part.
 3. Only the edges need stitching. Each part contributes its last ``L`` and first
@@ -33,22 +35,21 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 PART = "_part"
 DEFAULT_MAX_ROWS_PER_PART = 4_000_000
 DEFAULT_BROADCAST_LIMIT = 100_000
+#: Rows of a full part that take part in placing the cuts.
+SAMPLED_PER_PART = 64
 
 
 @dataclass(frozen=True)
 class SeriesSpec:
     """Names of the key, time and arrival-sequence columns of a series.
 
-    ``key_stats`` optionally supplies per-key volume and bounds computed
-    elsewhere (columns: key, ``_n``, ``_lo_time``, ``_hi_time``, ``_lo_seq``,
-    ``_hi_seq``), for example from the landing table without parsing it.
-    Only the balance of the split depends on them: parts are clamped ranges,
-    so any bounds keep each key's order intact.
+    ``key_stats`` optionally supplies the rows per key, counted elsewhere
+    (columns: key, ``_n``), for example in the landing table without parsing it.
+    Only the balance of the split depends on them.
     """
 
     key: str = "asset_id"
@@ -56,18 +57,6 @@ class SeriesSpec:
     seq: str = "_seq"
     key_stats: DataFrame | None = field(default=None, compare=False, hash=False)
 
-    def time_order(self) -> list[Column]:
-        return [F.asc_nulls_last(self.time), F.asc_nulls_last(self.seq)]
-
-    def arrival_order(self) -> list[Column]:
-        return [F.asc_nulls_last(self.seq)]
-
-    def time_position(self) -> Column:
-        return F.unix_micros(F.col(self.time))
-
-    def arrival_position(self) -> Column:
-        return F.col(self.seq).cast("long")
-
 
 @dataclass
 class SplitSeries:
@@ -94,69 +83,55 @@ class SplitSeries:
 def split_series(df: DataFrame, spec: SeriesSpec = SeriesSpec(), by: str = "time",
                  max_rows_per_part: int = DEFAULT_MAX_ROWS_PER_PART,
                  broadcast_limit: int = DEFAULT_BROADCAST_LIMIT,
-                 order: list[Column] | None = None,
-                 position: Column | None = None) -> SplitSeries:
-    """Assign each row a ``_part`` so that no part exceeds ``max_rows_per_part``.
+                 order: list[str] | None = None) -> SplitSeries:
+    """Assign each row a ``_part``; parts hold about half of ``max_rows_per_part`` rows.
 
     ``by`` is ``"time"`` (order by timestamp, then sequence) or ``"arrival"``
-    (order by sequence). Parts are contiguous ranges of that ordering. A custom
-    ``order`` must come with the ``position`` (a long) it sorts first by.
+    (order by sequence); ``order`` names other columns to order by. Nulls come
+    last. Parts are contiguous ranges of that ordering. Only rows that agree in
+    all ordering columns are never parted.
     """
-    if order is not None:
-        if position is None:
-            raise ValueError("a custom order needs its leading position column")
-        bound = "time"  # custom orders lead with an instant in microseconds
-    elif by == "time":
-        order, position, bound = spec.time_order(), spec.time_position(), "time"
-    elif by == "arrival":
-        order, position, bound = spec.arrival_order(), spec.arrival_position(), "seq"
-    else:
-        raise ValueError(f"unknown series order {by!r}")
-
-    spark = df.sparkSession
+    if order is None:
+        if by not in ("time", "arrival"):
+            raise ValueError(f"unknown series order {by!r}")
+        order = [spec.time, spec.seq] if by == "time" else [spec.seq]
+    sorting = [F.asc_nulls_last(c) for c in order]
     key = spec.key
-    if spec.key_stats is not None:
-        counted = spec.key_stats.select(
-            key, "_n", F.col(f"_lo_{bound}").alias("_lo"), F.col(f"_hi_{bound}").alias("_hi"))
-    else:
-        counted = (df.where(F.col(key).isNotNull())
-                   .groupBy(key)
-                   .agg(F.count(F.lit(1)).alias("_n"), F.min(position).alias("_lo"),
-                        F.max(position).alias("_hi")))
-    stats = (
-        counted
-        .where(F.col("_n") > F.lit(max_rows_per_part))
-        .select(key, "_lo", "_hi",
-                F.ceil(F.col("_n") / F.lit(max_rows_per_part)).cast("long").alias("_np"))
-    )
-    hot = stats.limit(broadcast_limit + 1).collect()
-    if not hot:
-        return SplitSeries(df.withColumn(PART, F.lit(0).cast("long")), spec, order, False,
+    counted = spec.key_stats
+    if counted is None:
+        counted = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    hot = counted.where(F.col("_n") > F.lit(max_rows_per_part)).select(key, "_n")
+    keys, rows = hot.agg(F.count(F.lit(1)), F.sum("_n")).first()
+    if not keys:
+        return SplitSeries(df.withColumn(PART, F.lit(0).cast("long")), spec, sorting, False,
                            max_rows_per_part)
 
-    if len(hot) <= broadcast_limit:
-        schema = T.StructType([
-            df.schema[key],
-            T.StructField("_lo", T.LongType()),
-            T.StructField("_hi", T.LongType()),
-            T.StructField("_np", T.LongType()),
-        ])
-        table = F.broadcast(spark.createDataFrame(
-            [(r[key], r["_lo"], r["_hi"], r["_np"]) for r in hot], schema))
-    else:
-        # Too many hot keys to broadcast: a shuffle join on the key, whose
-        # skewed partitions adaptive execution splits.
-        table = stats
-
-    span = (F.col("_hi") - F.col("_lo") + F.lit(1)).cast("double")
-    slot = F.floor((position - F.col("_lo")).cast("double") / span * F.col("_np")).cast("long")
-    part = (
-        F.when(F.col("_np").isNull(), F.lit(0).cast("long"))
-        .when(position.isNull(), F.col("_np") - 1)
-        .otherwise(F.least(F.greatest(slot, F.lit(0).cast("long")), F.col("_np") - 1))
-    )
-    out = df.join(table, on=key, how="left").withColumn(PART, part).drop("_lo", "_hi", "_np")
-    return SplitSeries(out.select(*df.columns, PART), spec, order, True, max_rows_per_part)
+    # Nulls sort last, so each value is preceded by whether it is null.
+    instants = {name for name, kind in df.dtypes if kind == "timestamp"}
+    values = [F.unix_micros(c) if c in instants else F.col(c) for c in order]
+    place = F.struct(*[c.alias(f"_{i}") for i, c in enumerate(
+        c for value in values for c in (value.isNull(), value))])
+    every = max(1, max_rows_per_part // SAMPLED_PER_PART)
+    names = hot.select(key)
+    sample = (df.select(key, place.alias("_at"))
+              .where(F.pmod(F.xxhash64("_at"), F.lit(every)) == 0)
+              .join(F.broadcast(names) if keys <= broadcast_limit else names, key, "left_semi"))
+    nth = F.row_number().over(Window.partitionBy(key).orderBy("_at"))
+    step = max(1, max_rows_per_part // (2 * every))
+    cuts = (sample.withColumn("_nth", nth).where(F.col("_nth") % step == 0)
+            .groupBy(key).agg(F.array_sort(F.collect_set("_at")).alias("_cuts")))
+    if 3 * rows // max_rows_per_part <= broadcast_limit:
+        # Collected once, so that later passes do not read the rows again for it.
+        cuts = F.broadcast(df.sparkSession.createDataFrame(cuts.collect(), cuts.schema))
+
+    # Binary search for the number of cuts at or before the row.
+    most = 8 * rows // max_rows_per_part + 8
+    halves = F.array(*[F.lit(1 << k) for k in reversed(range(int(most).bit_length()))])
+    part = F.aggregate(halves, F.lit(0), lambda at, half: F.when(
+        F.get("_cuts", at + half - 1) <= F.col("_at"), at + half).otherwise(at))
+    out = (df.withColumn("_at", place).join(cuts, on=key, how="left")
+           .withColumn(PART, F.when(F.col("_cuts").isNull(), F.lit(0)).otherwise(part).cast("long")))
+    return SplitSeries(out.select(*df.columns, PART), spec, sorting, True, max_rows_per_part)
 
 
 def neighbours(ss: SplitSeries, offsets: dict[str, tuple[str, int]] | None = None,

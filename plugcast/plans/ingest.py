@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from plugcast.operators.quality import dedupe_keep_last
 from plugcast.session import ensure_utc, exists, run_folder
 from plugcast.sources import telemetry as src
+from plugcast.sources.files import read_exchange_csv, write_exchange_csv
 
 
 def ingest_to(spark: SparkSession, raw: DataFrame, out_dir: str) -> tuple[str, str]:
@@ -49,6 +50,16 @@ def telemetry_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(f"{READINGS}, date date").parquet(readings_path).drop("date")
 
 
+def csv_telemetry_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Landing telemetry exchanged as CSV files, then ingested from those files alone."""
+    ensure_utc(spark)
+    out = run_folder(spark, "csv_telemetry_ingest")
+    write_exchange_csv(src.read_raw_telemetry(spark, folder), f"{out}/csv")
+    raw = read_exchange_csv(spark, f"{out}/csv", src.RAW_TELEMETRY_SCHEMA)
+    readings_path, _ = ingest_to(spark, raw, out)
+    return spark.read.schema(f"{READINGS}, date date").parquet(readings_path).drop("date")
+
+
 def ingest_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantined landing messages with the reason each was rejected."""
     ensure_utc(spark)

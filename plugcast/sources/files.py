@@ -36,33 +36,84 @@ RAW_CSV_SCHEMA = T.StructType([
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
+#: File splits whose places in file order may be broadcast.
+BROADCAST_SPLITS = 100_000
+
+#: Text that would break a line, or be lost, and what stands for it in an exchange file.
+#: The backslash comes first when writing and last when reading.
+ESCAPES = {"\\": "\\-", "\n": "\\n", "\r": "\\r", "\0": "\\0"}
+NULL_TEXT = "\\N"
+EXCHANGE = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False,
+            "ignoreTrailingWhiteSpace": False, "timestampFormat": TIMESTAMP_FORMAT}
+
+
+def _read_by_header(spark: SparkSession, path: str, schema: T.StructType, **options) -> DataFrame:
+    """Read CSV with declared types, whatever the order of its columns.
+
+    Spark binds a CSV schema by position, so the header is read first and the
+    types are arranged in its order (files of one export share a header).
+    """
+    header = spark.read.options(**options).option("header", True).csv(path).columns
+    types = {f.name: f for f in schema.fields}
+    ordered = T.StructType([types.get(name, T.StructField(name, T.StringType())) for name in header])
+    return (spark.read.options(**options).option("header", True).option("enforceSchema", False)
+            .schema(ordered).csv(path))
+
+
+def _texts(schema: T.StructType) -> list[str]:
+    return [f.name for f in schema.fields if isinstance(f.dataType, T.StringType)]
+
+
+def write_exchange_csv(df: DataFrame, path: str) -> None:
+    """Write flat rows as CSV with a header, overwriting, so that every value can be restored.
+
+    In texts, a backslash code stands for line breaks, backslashes and null. Each
+    row is therefore one line, and large files can be read in splits.
+    """
+    def coded(name: str):
+        text = F.col(name)
+        for plain, code in ESCAPES.items():
+            text = F.replace(text, F.lit(plain), F.lit(code))
+        return F.coalesce(text, F.lit(NULL_TEXT))
+
+    (df.withColumns({name: coded(name) for name in _texts(df.schema)})
+     .write.mode("overwrite").options(**EXCHANGE).csv(path))
+
+
+def read_exchange_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read files written by :func:`write_exchange_csv`, binding columns by header name."""
+    def plain(name: str):
+        # The CSV reader takes an empty text for null; a true null has its own code.
+        text = F.coalesce(F.col(name), F.lit(""))
+        restored = text
+        for original, code in reversed(ESCAPES.items()):
+            restored = F.replace(restored, F.lit(code), F.lit(original))
+        return F.when(text != NULL_TEXT, restored)
+
+    df = _read_by_header(spark, path, schema, **EXCHANGE)
+    return df.withColumns({name: plain(name) for name in _texts(schema)}).select(*schema.names)
+
+
 def read_telemetry_csv(spark: SparkSession, path: str,
                        schema: T.StructType = RAW_CSV_SCHEMA) -> DataFrame:
     """Read telemetry CSV with a header; add ``_seq`` in file order.
 
-    Spark binds a CSV schema by position, so the header is read first and
-    the declared types are arranged in its order (files of one export share
-    a header); unknown header columns are read as text. ``_seq`` orders rows
+    Unknown header columns are read as text. ``_seq`` orders rows
     by file path, then by position within the file: the split's start offset
     and the row's place in its split (``monotonically_increasing_id`` only
     increases within a partition, so it is offset per split).
     """
-    header = spark.read.option("header", True).csv(path).columns
-    types = {f.name: f for f in schema.fields}
-    ordered = T.StructType([types.get(name, T.StructField(name, T.StringType()))
-                            for name in header])
-    df = (spark.read.option("header", True).option("enforceSchema", False)
-          .schema(ordered).csv(path)
+    df = (_read_by_header(spark, path, schema)
           .withColumn("_file", F.col("_metadata.file_path"))
           .withColumn("_start", F.col("_metadata.file_block_start"))
           .withColumn("_row", F.monotonically_increasing_id()))
     # One row per file split (data size / block size of them): its rank in
-    # file order and its first row id. Small enough to broadcast, and no
-    # window ever runs over the rows themselves.
+    # file order and its first row id. No window ever runs over the rows themselves.
     splits = (df.groupBy("_file", "_start").agg(F.min("_row").alias("_first"))
               .withColumn("_split", F.row_number().over(Window.orderBy("_file", "_start"))
                           .cast("long")))
-    return (df.join(F.broadcast(splits), on=["_file", "_start"])
+    few = splits.limit(BROADCAST_SPLITS + 1).count() <= BROADCAST_SPLITS
+    return (df.join(F.broadcast(splits) if few else splits, on=["_file", "_start"])
             .withColumn("_seq", F.col("_split") * F.lit(1 << 33) + F.col("_row") - F.col("_first"))
             .drop("_file", "_start", "_row", "_split", "_first"))
 

@@ -235,17 +235,11 @@ def events_as_telemetry(events: DataFrame) -> DataFrame:
     )
 
 
-def landing_key_stats(raw: DataFrame, late_hours: int = 48) -> DataFrame:
-    """Per device id: message volume and bounds, without parsing timestamps.
+def landing_key_stats(raw: DataFrame) -> DataFrame:
+    """Messages per device id: one narrow column and a combined aggregate.
 
-    For splitting hot assets (see :class:`plugcast.operators.sequence.SeriesSpec`).
-    Reading times are bounded by arrival times (less the lateness allowance);
-    sequence bounds come from ``msg_seq``. Two narrow columns and a combined
-    aggregate, far cheaper than validating the table a second time.
+    For finding hot assets (see :class:`plugcast.operators.sequence.SeriesSpec`)
+    without validating the table a second time.
     """
-    arrival = F.unix_micros("received_at")
     return (raw.where(F.col("vehicle_id").isNotNull()).groupBy(F.col("vehicle_id").alias("asset_id"))
-            .agg(F.count(F.lit(1)).alias("_n"),
-                 (F.min(arrival) - F.lit(late_hours * 3_600_000_000)).alias("_lo_time"),
-                 F.max(arrival).alias("_hi_time"),
-                 F.min("msg_seq").alias("_lo_seq"), F.max("msg_seq").alias("_hi_seq")))
+            .agg(F.count(F.lit(1)).alias("_n")))

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
-from plugcast.sources.files import canonical_from_csv, read_csv, write_csv
+from plugcast.sources.files import (canonical_from_csv, read_csv, read_exchange_csv, write_csv,
+                                    write_exchange_csv)
 
 
 def test_raw_csv_to_canonical(spark, tmp_path):
@@ -33,3 +34,20 @@ def test_csv_round_trip(spark, tmp_path):
     write_csv(df, str(tmp_path / "out"))
     back = read_csv(spark, str(tmp_path / "out"), schema)
     assert back.exceptAll(df).count() == 0 and df.exceptAll(back).count() == 0
+
+
+def test_exchange_files_keep_every_text(spark, tmp_path):
+    # Texts made up to break naive CSV: marks, white space, codes that look like escapes.
+    texts = [None, "", " ", " a ", "\t", "a,b", 'say "x"', '"', "\\", "\\N", "\\n", "\\-n", "a\nb", "\r\n",
+             "\0x", "#", "null", "NaN", "é 🙂 \u2028", "'", '\\"', "end\\"]
+    df = spark.createDataFrame(
+        [(t, i, 0.1 + i / 3 if i % 4 else None, dt.datetime(2025, 9, 1, 0, 0, 0, i + 1), t)
+         for i, t in enumerate(texts)],
+        "first string, n long, x double, at timestamp, last string")
+    write_exchange_csv(df, str(tmp_path / "out"))
+    back = read_exchange_csv(spark, str(tmp_path / "out"), df.schema)
+    assert sorted(back.collect(), key=lambda r: r.n) == df.collect()
+    names = ["x", "last", "at", "n", "first"]
+    write_exchange_csv(df.select(*names), str(tmp_path / "out"))
+    back = read_exchange_csv(spark, str(tmp_path / "out"), df.schema)
+    assert sorted(back.collect(), key=lambda r: r.n) == df.collect()

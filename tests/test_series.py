@@ -170,15 +170,11 @@ def test_segment_masking(spark):
 
 
 def test_supplied_key_stats_only_affect_balance(spark):
-    # Bounds that miss most of the data still give exact results: parts are
-    # clamped ranges, so every key keeps its order.
+    # Counts from elsewhere say which keys to split; the results do not depend on them.
     rows = [("hot", ts(0) + dt.timedelta(minutes=3 * i), i % 2, float(i), i) for i in range(90)]
     rows += [("cold", ts(0) + dt.timedelta(minutes=5 * i), 1, float(i), 1000 + i) for i in range(6)]
     df = frame(spark, rows)
-    start = int(ts(1).replace(tzinfo=dt.timezone.utc).timestamp() * 1_000_000)
-    stats = spark.createDataFrame(
-        [("hot", 90, start, start + 3_600_000_000, 10, 20)],
-        "asset_id string, _n long, _lo_time long, _hi_time long, _lo_seq long, _hi_seq long")
+    stats = spark.createDataFrame([("hot", 70), ("absent", 500)], "asset_id string, _n long")
     offsets = {"p1": ("soc", -1), "n2": ("soc", 2)}
     plain = neighbours(split_series(df), offsets, count_as="n").df.drop("_part")
     hinted = split_series(df, SeriesSpec(key_stats=stats), max_rows_per_part=20)
@@ -200,3 +196,17 @@ def test_running_sums_skip_nulls_alike_when_split(spark):
 
     assert sums(2) == sums(100) == {0: (None,), 1: (1.0,), 2: (2.0,), 3: (2.0,), 4: (2.0,),
                                     5: (3.0,), 6: (4.0,), 7: (5.0,), 8: (6.0,)}
+
+
+def test_bursts_and_repeated_instants_are_cut_by_row_count(spark):
+    # 20,000 readings: most within one minute, a fifth at one single instant.
+    df = (spark.range(20_000).select(
+        F.lit("hot").alias("asset_id"),
+        F.timestamp_micros(F.when(F.col("id") % 5 == 0, 0).when(F.col("id") < 19_000, F.col("id") * 3_000)
+                           .otherwise(F.col("id") * 60_000_000)).alias("timestamp"),
+        F.lit(1).alias("is_plugged_in"), F.col("id").cast("double").alias("soc"), F.col("id").alias("_seq")))
+    parts = split_series(df, max_rows_per_part=1_000).df.groupBy("_part").agg(
+        F.count("*").alias("n"), F.min(F.struct("timestamp", "_seq")).alias("low"),
+        F.max(F.struct("timestamp", "_seq")).alias("high")).orderBy("_part").collect()
+    assert sum(p.n for p in parts) == 20_000 and max(p.n for p in parts) <= 1_000
+    assert all(a.high < b.low for a, b in zip(parts, parts[1:]))
