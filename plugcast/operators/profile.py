@@ -1,9 +1,10 @@
 """Profiles of readings: distributions, rates by hour, histograms, densities.
 
-Every profile is an aggregate with map-side combine. Exact quartiles use
-Spark's ``percentile`` (linear interpolation at ``(n - 1) q``, as pandas and
-DuckDB's ``quantile_cont``); its buffer holds a group's distinct values, so
-very large groups should use :func:`approx_quartiles` instead.
+Every profile is an aggregate with map-side combine. Exact quartiles interpolate
+linearly at ``(n - 1) q``, as pandas and DuckDB's ``quantile_cont``. Spark's
+``percentile`` gives them in one pass, but its buffer holds a group's distinct
+values; tables of more than ``BUFFERED_ROWS`` rows take :func:`exact_quartiles`
+instead, with the same results.
 """
 
 from __future__ import annotations
@@ -13,60 +14,101 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from plugcast.operators.sequence import (DEFAULT_MAX_ROWS_PER_PART, SeriesSpec, neighbours,
+                                         split_series)
+from plugcast.session import checkpoint_root
+
+BUFFERED_ROWS = 2_000_000
+QUARTILES = (0.25, 0.5, 0.75)
 STAT_COLUMNS = ["count", "mean", "std", "min", "q25", "q50", "q75", "max"]
 
 
+def _moments(v: Column, prefix: str = "") -> list[Column]:
+    """count, mean, sample std (null below 2 values), min and max."""
+    return [F.count(v).alias(f"{prefix}count"), F.avg(v).alias(f"{prefix}mean"),
+            F.stddev_samp(v).alias(f"{prefix}std"), F.min(v).alias(f"{prefix}min"),
+            F.max(v).alias(f"{prefix}max")]
+
+
 def stats_aggs(value: Column, prefix: str = "") -> list[Column]:
-    """count, mean, sample std (null below 2 values), min, exact quartiles, max."""
+    """The moments and the exact quartiles, from a buffer of distinct values."""
     v = value.cast("double")
-    q = F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    return [
-        F.count(v).alias(f"{prefix}count"),
-        F.avg(v).alias(f"{prefix}mean"),
-        F.stddev_samp(v).alias(f"{prefix}std"),
-        F.min(v).alias(f"{prefix}min"),
-        q.alias(f"{prefix}_q"),
-        F.max(v).alias(f"{prefix}max"),
-    ]
+    q = F.percentile(v, F.array(*map(F.lit, QUARTILES)))
+    return [*_moments(v, prefix), q.alias(f"{prefix}_q")]
 
 
 def _stats_select(prefix: str = "") -> list[Column]:
-    return [
-        F.col(f"{prefix}count").alias("count"),
-        F.col(f"{prefix}mean").alias("mean"),
-        F.col(f"{prefix}std").alias("std"),
-        F.col(f"{prefix}min").alias("min"),
-        F.col(f"{prefix}_q")[0].alias("q25"),
-        F.col(f"{prefix}_q")[1].alias("q50"),
-        F.col(f"{prefix}_q")[2].alias("q75"),
-        F.col(f"{prefix}max").alias("max"),
-    ]
-
-
-def grouped_stats(df: DataFrame, group_cols: list[str], value: str) -> DataFrame:
-    """Summary statistics of ``value`` per group."""
-    return (df.groupBy(*group_cols).agg(*stats_aggs(F.col(value)))
+    quartiles = {f"q{round(100 * q)}": F.col(f"{prefix}_q")[i] for i, q in enumerate(QUARTILES)}
+    return [quartiles.get(c, F.col(f"{prefix}{c}")).alias(c) for c in STAT_COLUMNS]
+
+
+def exact_quartiles(df: DataFrame, group_cols: list[str], value: str,
+                    max_rows_per_part: int = DEFAULT_MAX_ROWS_PER_PART) -> DataFrame:
+    """Exact quartiles per group without holding a group in one task.
+
+    Returns ``_group`` (the group columns as one value) and ``_q``. Equal values are
+    counted first. Running counts along the values, split by parts as any long series,
+    then show which values stand at the wanted ranks.
+    """
+    checkpoint_root(df.sparkSession)
+    counted = (df.select(F.struct(*group_cols).alias("_group"), F.col(value).cast("double").alias("_v"))
+               .where(F.col("_v").isNotNull()).groupBy("_group", "_v").agg(F.count(F.lit(1)).alias("_n"))
+               .checkpoint())
+    series = split_series(counted, SeriesSpec(key="_group", time="_v", seq="_v"), order=["_v"],
+                          max_rows_per_part=max_rows_per_part)
+    reached = neighbours(series, running={"_reached": F.col("_n")}).df
+    totals = counted.groupBy("_group").agg(F.sum("_n").alias("_total"))
+
+    def rank(q: float) -> Column:
+        return (F.col("_total") - 1) * F.lit(q)
+
+    # The value at rank r, from 0, is the smallest one with more than r values up to it.
+    found = reached.join(totals, "_group").groupBy("_group", "_total").agg(*[
+        F.min(F.when(F.col("_reached") > side(rank(q)), F.col("_v"))).alias(f"_{name}{i}")
+        for i, q in enumerate(QUARTILES) for name, side in (("low", F.floor), ("high", F.ceil))])
+
+    def between(i: int, q: float) -> Column:
+        low, high = F.col(f"_low{i}"), F.col(f"_high{i}")
+        mixed = (F.ceil(rank(q)) - rank(q)) * low + (rank(q) - F.floor(rank(q))) * high
+        return F.when(low == high, low).otherwise(mixed)
+
+    return found.select("_group", F.array(*[between(i, q) for i, q in enumerate(QUARTILES)]).alias("_q"))
+
+
+def grouped_stats(df: DataFrame, group_cols: list[str], value: str, rows: int | None = None,
+                  max_rows_per_part: int = DEFAULT_MAX_ROWS_PER_PART) -> DataFrame:
+    """Summary statistics of ``value`` per group.
+
+    ``rows`` is an upper bound on the size of ``df``; without it, the rows are counted.
+    """
+    if (df.count() if rows is None else rows) <= BUFFERED_ROWS:
+        return (df.groupBy(*group_cols).agg(*stats_aggs(F.col(value)))
+                .select(*group_cols, *_stats_select()))
+    moments = df.groupBy(*group_cols).agg(*_moments(F.col(value).cast("double")))
+    return (moments.withColumn("_group", F.struct(*group_cols))
+            .join(exact_quartiles(df, group_cols, value, max_rows_per_part), "_group", "left")
             .select(*group_cols, *_stats_select()))
 
 
-def column_stats(df: DataFrame, value: str) -> DataFrame:
+def column_stats(df: DataFrame, value: str, rows: int | None = None) -> DataFrame:
     """Summary statistics of one column over the whole frame (one row)."""
-    return df.agg(*stats_aggs(F.col(value))).select(*_stats_select())
+    return describe(df, [value], rows).drop("column")
 
 
-def describe(df: DataFrame, columns: list[str]) -> DataFrame:
+def describe(df: DataFrame, columns: list[str], rows: int | None = None) -> DataFrame:
     """One row per column: count, mean, std, min, quartiles, max.
 
-    All columns are summarised in a single aggregate pass; the one-row result
-    is then unpivoted into a row per column.
+    ``rows`` is an upper bound on the size of ``df``; without it, the rows are counted.
+    Small tables are summarised in a single aggregate pass, whose one row is then
+    unpivoted; in others, every column is a group of its own.
     """
-    aggs = []
-    for i, c in enumerate(columns):
-        aggs.extend(stats_aggs(F.col(c), prefix=f"c{i}_"))
-    wide = df.agg(*aggs)
-    rows = [F.struct(F.lit(c).alias("column"), *_stats_select(f"c{i}_"))
-            for i, c in enumerate(columns)]
-    return wide.select(F.explode(F.array(*rows)).alias("_s")).select("_s.*")
+    if (df.count() if rows is None else rows) > BUFFERED_ROWS:
+        cells = F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("value"))
+                                    for c in columns])).alias("_c")
+        return grouped_stats(df.select(cells).select("_c.*"), ["column"], "value", BUFFERED_ROWS + 1)
+    wide = df.agg(*[a for i, c in enumerate(columns) for a in stats_aggs(F.col(c), prefix=f"c{i}_")])
+    found = [F.struct(F.lit(c).alias("column"), *_stats_select(f"c{i}_")) for i, c in enumerate(columns)]
+    return wide.select(F.explode(F.array(*found)).alias("_s")).select("_s.*")
 
 
 def approx_quartiles(df: DataFrame, group_cols: list[str], value: str,

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from plugcast.operators import features as feat
 from plugcast.operators import profile as prof
 from plugcast.operators.holdout import holdout_flags, latest_flags
-from plugcast.plans.series import _clean, _readings, _spec
+from plugcast.plans.series import _clean, _most_rows, _readings, _spec
 from plugcast.session import run_folder
 
 DESCRIBED_COLUMNS = ["is_plugged_in", "soc", "time_diff_minutes", "soc_delta", "hour",
@@ -59,7 +59,8 @@ def time_cutoff_holdout(spark: SparkSession, folder: str) -> DataFrame:
 
 def training_set_describe(spark: SparkSession, folder: str) -> DataFrame:
     """Summary statistics of every numeric feature and target."""
-    return prof.describe(prepare_dataset(spark, folder), DESCRIBED_COLUMNS)
+    return prof.describe(prepare_dataset(spark, folder), DESCRIBED_COLUMNS,
+                         _most_rows(spark, folder))
 
 
 def target_balance(spark: SparkSession, folder: str) -> DataFrame:

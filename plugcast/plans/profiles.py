@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from plugcast.functions.values import minutes_between
 from plugcast.operators import gaps as gap_ops
 from plugcast.operators import profile as prof
+from plugcast.operators import quality
 from plugcast.operators.sequence import neighbours, split_series
-from plugcast.plans.series import _clean, _spec
+from plugcast.plans.series import _clean, _most_rows, _readings, _spec
+from plugcast.session import run_folder
 
 STAT_COLUMNS = prof.STAT_COLUMNS
 
@@ -31,7 +33,7 @@ def _deltas(spark: SparkSession, folder: str) -> DataFrame:
 
 def describe_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Summary statistics of soc and plug state (0/1) over the cleaned readings."""
-    return prof.describe(_clean(spark, folder), ["soc", "is_plugged_in"])
+    return prof.describe(_clean(spark, folder), ["soc", "is_plugged_in"], _most_rows(spark, folder))
 
 
 def asset_count(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,7 +55,8 @@ def time_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 def sampling_interval_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Distribution of minutes between consecutive readings, per asset."""
-    return prof.grouped_stats(_intervals(spark, folder), ["asset_id"], "interval")
+    return prof.grouped_stats(_intervals(spark, folder), ["asset_id"], "interval",
+                              _most_rows(spark, folder))
 
 
 def approx_sampling_interval_quartiles(spark: SparkSession, folder: str,
@@ -69,7 +72,8 @@ def plug_frequency(spark: SparkSession, folder: str) -> DataFrame:
 
 def plug_frequency_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Fleet-wide distribution of per-asset plug-in frequency."""
-    return prof.column_stats(plug_frequency(spark, folder), "plug_frequency")
+    return prof.column_stats(plug_frequency(spark, folder), "plug_frequency",
+                             _most_rows(spark, folder))
 
 
 def top_plug_frequency(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
@@ -96,7 +100,7 @@ def fleet_plug_frequency(spark: SparkSession, folder: str) -> DataFrame:
 def soc_by_plug_state(spark: SparkSession, folder: str) -> DataFrame:
     """SOC distribution while plugged in versus not."""
     rows = _clean(spark, folder).where(F.col("is_plugged_in").isNotNull())
-    return prof.grouped_stats(rows, ["is_plugged_in"], "soc")
+    return prof.grouped_stats(rows, ["is_plugged_in"], "soc", _most_rows(spark, folder))
 
 
 def hourly_plug_probability(spark: SparkSession, folder: str) -> DataFrame:
@@ -135,7 +139,10 @@ def busiest_asset_trace(spark: SparkSession, folder: str) -> DataFrame:
     The winner is a scalar subquery over per-asset counts (a distributed
     top-1); its rows are then a plain filter.
     """
-    clean = _clean(spark, folder)
+    return _busiest(_clean(spark, folder))
+
+
+def _busiest(clean: DataFrame) -> DataFrame:
     counts = clean.groupBy("asset_id").agg(F.count(F.lit(1)).alias("_n"))
     winner = counts.orderBy(F.desc("_n"), F.asc("asset_id")).limit(1).select("asset_id")
     return (clean.where(F.col("asset_id") == winner.scalar())
@@ -146,23 +153,30 @@ def exploration_report(spark: SparkSession, folder: str) -> DataFrame:
     """The exploration run as one job: every profile table in one long table.
 
     Each section (cleaning counts, quality checks, coverage, distributions,
-    rates, histograms, density, gaps) contributes rows of
-    ``(section, item, metric, value)``; the cleaned readings and their
-    per-reading intervals and deltas are computed once and persisted for
-    the sections that share them.
+    rates, histograms, density, gaps, the busiest asset's trace) contributes rows
+    of ``(section, item, metric, value)``. The readings, and the cleaned ones with
+    their intervals and deltas, are written once to the shared folder and read
+    from there by every section.
     """
-    from plugcast.operators import quality
-    from plugcast.plans.series import _readings
+    out_dir = run_folder(spark, "exploration_report")
+
+    def written(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{out_dir}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{out_dir}/{name}")
 
-    readings = _readings(spark, folder).persist()
+    readings = written(_readings(spark, folder), "readings")
     clean = quality.dedupe_keep_last(readings)
     spec = _spec(spark, folder)
     ss = split_series(clean, spec)
     ss = neighbours(ss, {"_prev_time": ("timestamp", -1), "_prev_soc": ("soc", -1)})
-    enriched = ss.df.withColumns({
+    enriched = written(ss.df.withColumns({
         "interval": minutes_between(F.col("_prev_time"), F.col("timestamp")),
         "soc_delta": F.col("soc") - F.col("_prev_soc"),
-    }).persist()
+    }), "enriched")
+    rows = enriched.count()
+    gaps = enriched.where(gap_ops.gap_flag(F.col("interval"), gap_ops.DEFAULT_GAP_MINUTES)).select(
+        "asset_id", (F.col("interval") / 60).alias("gap_hours"), F.col("soc_delta").alias("soc_drop"))
+    frequency = prof.plug_frequency(enriched)
 
     def long(df: DataFrame, section: str, item_col, metrics: list[str]) -> DataFrame:
         item = item_col if item_col is not None else F.lit("")
@@ -183,18 +197,19 @@ def exploration_report(spark: SparkSession, folder: str) -> DataFrame:
         long(quality.check_monotonicity(readings, spec).agg(
             F.count(F.lit(1)).alias("assets_out_of_order")),
              "quality", None, ["assets_out_of_order"]),
-        long(prof.describe(enriched, ["soc", "is_plugged_in"]), "describe",
+        long(prof.describe(enriched, ["soc", "is_plugged_in"], rows), "describe",
              F.col("column"), STAT_COLUMNS),
         long(enriched.groupBy("asset_id").agg(
             F.count(F.lit(1)).alias("readings"), F.min(F.unix_micros("timestamp")).alias("first"),
             F.max(F.unix_micros("timestamp")).alias("last")),
              "coverage", F.col("asset_id"), ["readings", "first", "last"]),
-        long(prof.grouped_stats(enriched, ["asset_id"], "interval"), "sampling_interval",
+        long(prof.grouped_stats(enriched, ["asset_id"], "interval", rows), "sampling_interval",
              F.col("asset_id"), STAT_COLUMNS),
-        long(prof.plug_frequency(enriched), "plug_frequency", F.col("asset_id"),
-             ["readings", "plug_frequency"]),
+        long(frequency, "plug_frequency", F.col("asset_id"), ["readings", "plug_frequency"]),
+        long(prof.column_stats(frequency, "plug_frequency", rows), "plug_frequency_summary", None,
+             STAT_COLUMNS),
         long(prof.grouped_stats(enriched.where(F.col("is_plugged_in").isNotNull()),
-                                ["is_plugged_in"], "soc"),
+                                ["is_plugged_in"], "soc", rows),
              "soc_by_plug_state", F.col("is_plugged_in"), STAT_COLUMNS),
         long(prof.mean_rate(enriched.withColumn("hour", F.hour("timestamp")), ["hour"],
                             F.col("is_plugged_in"), "plug_probability"),
@@ -209,8 +224,9 @@ def exploration_report(spark: SparkSession, folder: str) -> DataFrame:
              ["lower", "upper", "count"]),
         long(prof.gaussian_kde(enriched, "soc_delta", 200), "soc_delta_kde", F.col("point"),
              ["x", "density"]),
-        long(gap_ops.gap_summary(enriched, gap_ops.gap_events(clean, spec)), "gaps",
+        long(gap_ops.gap_summary(enriched, gaps), "gaps",
              F.col("asset_id"), ["gaps", "total_gap_hours", "max_gap_hours", "mean_soc_drop"]),
+        long(_busiest(enriched), "busiest_asset_trace", F.col("timestamp"), ["soc"]),
     ]
     out = sections[0]
     for s in sections[1:]:

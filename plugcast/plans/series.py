@@ -29,6 +29,11 @@ def _spec(spark: SparkSession, folder: str) -> SeriesSpec:
     return SeriesSpec(key_stats=src.landing_key_stats(src.read_raw_telemetry(spark, folder)))
 
 
+def _most_rows(spark: SparkSession, folder: str) -> int:
+    """An upper bound on the number of readings, from the landing files' own row counts."""
+    return src.read_raw_telemetry(spark, folder).count()
+
+
 def _clean(spark: SparkSession, folder: str) -> DataFrame:
     """One reading per asset and instant, the latest arrival."""
     return quality.dedupe_keep_last(_readings(spark, folder))
