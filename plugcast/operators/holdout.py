@@ -5,8 +5,9 @@ Every row gets a 64-bit hash of the seed and its identity. The holdout is the
 hash is uniform, so its top 16 bits cut the rows into 65,536 even buckets;
 counting rows per bucket (a combined aggregate) and a running sum over those
 counts (at most 65,536 rows) finds the one bucket the cut falls in. Only that
-bucket's rows, about n / 65,536 of them, are ranked with a window. No step
-sorts all rows or depends on how they are partitioned.
+bucket's rows, about n / 65,536 of them, are ranked with a window, which gives the
+last holdout row; every other row is compared with it. No step sorts all rows or
+depends on how they are partitioned.
 """
 
 from __future__ import annotations
@@ -41,12 +42,11 @@ def holdout_flags(df: DataFrame, identity: list[Column], seq: str = "_seq",
     cut_row = cut.select("_cut").scalar()
     cut_bucket = cut_row.getField("_b")
     need = k - cut_row.getField("_before")
-    below = hashed.where(F.col("_b") < cut_bucket).withColumn(name, F.lit(True))
-    above = hashed.where((F.col("_b") > cut_bucket) | cut_bucket.isNull()).withColumn(
-        name, F.lit(False))
     rank = F.row_number().over(Window.partitionBy("_b").orderBy("_h", seq))
-    edge = hashed.where(F.col("_b") == cut_bucket).withColumn(name, rank <= need)
-    return below.unionByName(above).unionByName(edge).drop("_h", "_b")
+    last = (hashed.where(F.col("_b") == cut_bucket).withColumn("_rank", rank)
+            .where(F.col("_rank") == need).select(F.struct("_h", F.col(seq).alias("_seq"))).scalar())
+    place = F.struct("_h", F.col(seq).alias("_seq"))
+    return hashed.withColumn(name, F.coalesce(place <= last, F.lit(False))).drop("_h", "_b")
 
 
 def latest_flags(df: DataFrame, time: str = "timestamp", fraction: float = 0.2,
