@@ -1,6 +1,8 @@
 """Approximate nearest neighbours: an NN-descent graph, searched greedily.
 
 The graph starts from exact neighbours inside small cells cut by random planes.
+Vectors that meet too few others there are also compared with each other and with
+random ones, so that scattered vectors are linked too.
 Each round then joins every vector with the neighbours of its neighbours and
 keeps the nearest found, until hardly anything improves. A query walks the graph:
 it opens the nearest vectors it knows, takes in their neighbours, and stops when
@@ -142,15 +144,34 @@ def _cells(nodes: DataFrame, trees: int) -> DataFrame:
     return nodes.select("node", "vector").mapInArrow(run, schema)
 
 
+def _worst(degree: int) -> Column:
+    """The distance that a new neighbour of a node has to beat."""
+    return F.when(F.coalesce(F.size("near"), F.lit(0)) < degree, float("inf")).otherwise(
+        F.element_at("near", -1)["distance"])
+
+
+def _start(nodes: DataFrame, degree: int, trees: int) -> DataFrame:
+    """A first list of neighbours for every node that is not the only one."""
+    cells = _cells(nodes, trees).withColumn("worst", F.lit(float("inf")))
+    graph = stored(_nearest(_within_groups(cells, ["tree", "cell"], degree), degree), "graph")
+    # Scattered vectors can be alone in all their cells. Among themselves they get
+    # wider ones, and in a random group each meets about CELL vectors of any kind.
+    scattered = nodes.join(graph.where(F.size("near") >= degree), "node", "left_anti")
+    wider = _cells(scattered, trees).withColumn("worst", F.lit(float("inf")))
+    group = F.pmod(F.xxhash64("node"), F.lit(max(1, nodes.count() // CELL)))
+    mixed = nodes.join(graph, "node", "left").select(
+        "node", "vector", F.lit(-1).alias("tree"), group.alias("cell"), _worst(degree).alias("worst"))
+    found = _within_groups(wider.unionByName(mixed), ["tree", "cell"], degree)
+    return stored(_nearest(found.union(graph), degree), "graph")
+
+
 def build_graph(nodes: DataFrame, degree: int = DEGREE, trees: int = TREES,
                 rounds: int = ROUNDS) -> DataFrame:
     """The neighbour graph: node and ``near``, its nearest found nodes in order."""
-    cells = _cells(nodes, trees).withColumn("worst", F.lit(float("inf")))
-    graph = stored(_nearest(_within_groups(cells, ["tree", "cell"], degree), degree), "graph")
+    graph = _start(nodes, degree, trees)
     total = graph.count()
     for _ in range(rounds):
-        known = graph.join(nodes.select("node", "vector"), "node").withColumn(
-            "worst", F.when(F.size("near") < degree, float("inf")).otherwise(F.element_at("near", -1)["distance"]))
+        known = graph.join(nodes.select("node", "vector"), "node").withColumn("worst", _worst(degree))
         known = stored(known, "graph")
         links = known.select(F.col("node").alias("from"), F.explode("near.id").alias("to"))
         # Around each node: those that name it, and those that it names.

@@ -6,6 +6,7 @@ import hashlib
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from plugcast.llm import exact_dedup, mixing, near_copies, neighbours, sharding
@@ -119,6 +120,18 @@ def test_neighbours_match_brute_force_on_odd_vectors(spark):
     assert {r.query_id for r in found} == {0, 20, 40}
 
 
+def test_scattered_vectors_find_neighbours(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "CELL", 16)
+    draw = np.random.default_rng(5)
+    # Made-up vectors: 6 scattered ones, then 12 tight clusters of 60.
+    table = np.concatenate([draw.normal(size=(6, 64)),
+                            np.repeat(draw.normal(size=(12, 64)), 60, 0) + draw.normal(size=(720, 64)) * 0.02])
+    rows = [(i, v.tolist()) for i, v in enumerate(table)]
+    graph = neighbours.build_graph(neighbours.vector_nodes(
+        spark.createDataFrame(rows, "vec_id long, embedding array<float>")))
+    assert [len(r.near) for r in graph.collect()] == [neighbours.DEGREE] * len(rows)
+
+
 def test_empty_tables_give_no_rows(spark, docs):
     none = docs.limit(0)
     assert exact_dedup.mark_copies(none).isEmpty()
