@@ -2,59 +2,74 @@
 
 A source of weight w owes its k-th block between the slots k / w and (k + 1) / w.
 Serving the released block with the earliest deadline keeps every source within
-one block of its share at every slot. With weights in whole parts of a period,
-the schedule repeats after that period, so one period is worked out once and
-every block finds its slot by division, wherever it lies.
+one block of its share at every slot. Release times and deadlines come from the
+exact weights, so this holds over the whole schedule and for any number of sources.
 """
 
 from __future__ import annotations
 
 import heapq
+from collections.abc import Iterable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plugcast.llm.tables import numbered, read_table
+from plugcast.llm.tables import numbered, read_table, stored
 
-PERIOD = 10_000
 BLOCK_ROWS = 16
-MAX_SOURCES = 2_000
-
-
-def whole_parts(weights: dict, period: int = PERIOD) -> dict:
-    """Weights as whole slots of a period: at least 1 each, largest remainders first."""
-    total = sum(weights.values())
-    exact = {s: max(1.0, w / total * period) for s, w in weights.items()}
-    scale = (period - len(exact)) / max(sum(exact.values()) - len(exact), 1e-12)
-    exact = {s: 1 + (x - 1) * scale for s, x in exact.items()} if len(exact) > 1 else {
-        s: float(period) for s in exact}
-    parts = {s: int(x) for s, x in exact.items()}
-    left = period - sum(parts.values())
-    for s in sorted(exact, key=lambda s: (parts[s] - exact[s], str(s)))[:left]:
-        parts[s] += 1
-    return parts
-
-
-def fair_period(parts: dict) -> list[tuple]:
-    """``(source, block of the period, slot)`` by earliest deadline among released blocks."""
-    period = sum(parts.values())
-    names = sorted(parts, key=str)
-    waiting = [(0, i, 0) for i in range(len(names))]
+
+
+def fair_schedule(sources: list[tuple[str | None, float, int]]) -> Iterator[tuple]:
+    """``(source, block, slot)`` by earliest deadline among released blocks.
+
+    ``sources`` lists name, weight and number of blocks.
+    """
+    sources = sorted(sources, key=lambda s: (s[0] is not None, s[0] or ""))
+    # Floats are whole multiples of a power of two, so these parts are exact.
+    ratios = [float(weight).as_integer_ratio() for _, weight, _ in sources]
+    scale = max((below for _, below in ratios), default=1)
+    parts = [above * (scale // below) for above, below in ratios]
+    total = sum(parts)
+    waiting = [(0, i, 0) for i in range(len(sources))]
     ready: list[tuple] = []
-    plan = []
-    for slot in range(period):
+    slot = 0
+    while waiting or ready:
+        if not ready:
+            slot = max(slot, waiting[0][0])
         while waiting and waiting[0][0] <= slot:
             _, i, k = heapq.heappop(waiting)
-            heapq.heappush(ready, (-(-(k + 1) * period // parts[names[i]]), i, k))
+            heapq.heappush(ready, (-(-(k + 1) * total // parts[i]), i, k))
         _, i, k = heapq.heappop(ready)
-        plan.append((names[i], k, slot))
-        if k + 1 < parts[names[i]]:
-            heapq.heappush(waiting, ((k + 1) * period // parts[names[i]], i, k + 1))
-    return plan
+        yield sources[i][0], k, slot
+        slot += 1
+        if k + 1 < sources[i][2]:
+            heapq.heappush(waiting, ((k + 1) * total // parts[i], i, k + 1))
+
+
+def _plan(sources: DataFrame, weights: dict[str, float], total: int, block_rows: int) -> DataFrame:
+    """The slot of every block: plan_source, turn and slot.
 
+    One task deals out all slots, as each depends on those before it. It holds the
+    sources only, and writes one short row for every ``block_rows`` documents.
+    """
+    def run(batches: Iterable) -> Iterator:
+        import itertools
+
+        import pyarrow as pa
+
+        rows = [(r["source"], weights.get(r["source"], r["n"] / total), -(-r["n"] // block_rows))
+                for batch in batches for r in batch.to_pylist()]
+        for part in itertools.batched(fair_schedule(rows), 50_000):
+            names, turns, slots = zip(*part)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(names, pa.string()), pa.array(turns, pa.int64()), pa.array(slots, pa.int64())],
+                names=["plan_source", "turn", "slot"])
 
-def mix(docs: DataFrame, weights: dict[str, float] | None = None, block_rows: int = BLOCK_ROWS,
-        period: int = PERIOD) -> DataFrame:
+    return stored(sources.coalesce(1).mapInArrow(run, "plan_source string, turn long, slot long"), "mixing")
+
+
+def mix(docs: DataFrame, weights: dict[str, float] | None = None,
+        block_rows: int = BLOCK_ROWS) -> DataFrame:
     """A place for every row, so that each source runs at its target weight.
 
     ``weights`` maps sources to relative weights; without it, and for sources it
@@ -64,34 +79,19 @@ def mix(docs: DataFrame, weights: dict[str, float] | None = None, block_rows: in
     empty and the rest goes on in the same proportions. A null source is a source
     of its own. Returns ``row`` (the document as one value), block, slot (the
     block's turn) and place (turn and row within it as one sortable number).
-
-    The sources with their counts come to the driver; more than ``MAX_SOURCES``
-    of them raise an error, as a period has too few slots to serve them fairly.
     """
-    counts = {r.source: r.n for r in docs.groupBy("source").agg(F.count("*").alias("n"))
-              .limit(MAX_SOURCES + 1).collect()}
-    if len(counts) > MAX_SOURCES:
-        raise ValueError(f"more than {MAX_SOURCES} sources; mix groups of sources instead")
-    total = sum(counts.values())
-    target = {s: (weights or {}).get(s, n / total) for s, n in counts.items()}
-    if any(w <= 0 for w in target.values()):
+    if any(w <= 0 for w in (weights or {}).values()):
         raise ValueError("weights must be positive; leave a source out by filtering it")
-    spark = docs.sparkSession
-    parts = whole_parts(target, period) if target else {}
-    # A period has a fixed number of slots, so both tables stay small at any size.
-    plan = F.broadcast(spark.createDataFrame(
-        fair_period(parts) if parts else [], "plan_source string, turn int, plan_slot int"))
-    sizes = F.broadcast(spark.createDataFrame(list(parts.items()), "name string, turns int"))
+    sources = stored(docs.groupBy("source").agg(F.count("*").alias("n")), "mixing")
+    total = sources.agg(F.sum("n")).first()[0] or 0
+    plan = _plan(sources, weights or {}, total, block_rows)
     spread = F.xxhash64("doc_id", F.lit("mix"))
     dealt = numbered(docs.select(F.struct(*docs.columns).alias("row"), "doc_id", "source"),
                      ["source"], [spread, F.col("doc_id")], spread, "nth", total)
-    slot = (F.floor(F.col("block") / F.col("turns")) * period + F.col("plan_slot")).cast("long")
     return (dealt.withColumn("block", F.floor(F.col("nth") / block_rows))
-            .join(sizes, F.col("source").eqNullSafe(F.col("name")))
-            .join(plan, F.col("source").eqNullSafe(F.col("plan_source"))
-                  & (F.pmod("block", "turns") == F.col("turn")))
-            .select("row", "block", slot.alias("slot"),
-                    (slot * block_rows + F.pmod("nth", F.lit(block_rows))).alias("place")))
+            .join(plan, F.col("source").eqNullSafe(F.col("plan_source")) & (F.col("block") == F.col("turn")))
+            .select("row", "block", "slot",
+                    (F.col("slot") * block_rows + F.pmod("nth", F.lit(block_rows))).alias("place")))
 
 
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:

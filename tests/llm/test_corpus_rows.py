@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections import Counter, defaultdict
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -68,17 +69,27 @@ def test_weight_changes_stay_in_their_subtree(spark):
     assert any(r.shard != r.grown_shard for r in rows)
 
 
-def test_mixture_stays_within_one_block(spark):
-    weights = {"a": 0.61, "b": 0.3, "c": 0.09}
-    parts = mixing.whole_parts(weights, 100)
-    seen = Counter()
-    for name, _, slot in mixing.fair_period(parts):
+@pytest.mark.parametrize("weights", [
+    {"a": 0.61, "b": 0.3, "c": 0.09}, {"a": 1.0, "b": 1.0, "c": 1.0}, {"a": 0.7, "b": 0.29999, "c": 0.00001}])
+def test_mixture_stays_within_one_block(weights):
+    blocks, seen = 60_000, Counter()
+    exact = {s: Fraction(w) for s, w in weights.items()}
+    total = sum(exact.values())
+    shares = {s: w / total for s, w in exact.items()}
+    for name, _, slot in mixing.fair_schedule([(s, w, blocks) for s, w in weights.items()]):
         seen[name] += 1
-        assert all(abs(seen[s] - (slot + 1) * parts[s] / 100) < 1 for s in parts)
+        assert all(abs(seen[s] - (slot + 1) * share) < 1 for s, share in shares.items())
+        if seen[name] == blocks:
+            break
+
+
+def test_mixture_takes_any_number_of_sources(spark):
+    many = spark.range(5000).selectExpr("id as doc_id", "cast(id % 2500 as string) as source")
+    assert mixing.mix(many).select("place").distinct().count() == 5000
 
 
 def test_mixture_holds_every_row_once(spark, docs):
-    rows = mixing.mix(docs, {"hot": 3.0}, block_rows=2, period=10).collect()
+    rows = mixing.mix(docs, {"hot": 3.0}, block_rows=2).collect()
     assert sorted(r.row.row for r in rows) == list(range(14))
     assert len({r.place for r in rows}) == 14
     ordered = mixing.in_mixed_order(spark, docs, "")
