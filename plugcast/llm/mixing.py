@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 from plugcast.llm.tables import numbered, read_table, stored
 
 BLOCK_ROWS = 16
+#: Target weights are the sources' shares of the rows raised to this power, so that
+#: small sources are seen more often, and large ones less, than their size says.
+FLATTENED = 0.7
 
 
 def fair_schedule(sources: list[tuple[str | None, float, int]]) -> Iterator[tuple]:
@@ -46,7 +49,8 @@ def fair_schedule(sources: list[tuple[str | None, float, int]]) -> Iterator[tupl
             heapq.heappush(waiting, ((k + 1) * total // parts[i], i, k + 1))
 
 
-def _plan(sources: DataFrame, weights: dict[str, float], total: int, block_rows: int) -> DataFrame:
+def _plan(sources: DataFrame, weights: dict[str, float], power: float, total: int,
+          block_rows: int) -> DataFrame:
     """The slot of every block: plan_source, turn and slot.
 
     One task deals out all slots, as each depends on those before it. It holds the
@@ -57,7 +61,7 @@ def _plan(sources: DataFrame, weights: dict[str, float], total: int, block_rows:
 
         import pyarrow as pa
 
-        rows = [(r["source"], weights.get(r["source"], r["n"] / total), -(-r["n"] // block_rows))
+        rows = [(r["source"], weights.get(r["source"], (r["n"] / total) ** power), -(-r["n"] // block_rows))
                 for batch in batches for r in batch.to_pylist()]
         for part in itertools.batched(fair_schedule(rows), 50_000):
             names, turns, slots = zip(*part)
@@ -69,22 +73,22 @@ def _plan(sources: DataFrame, weights: dict[str, float], total: int, block_rows:
 
 
 def mix(docs: DataFrame, weights: dict[str, float] | None = None,
-        block_rows: int = BLOCK_ROWS) -> DataFrame:
+        power: float = FLATTENED, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """A place for every row, so that each source runs at its target weight.
 
     ``weights`` maps sources to relative weights; without it, and for sources it
-    does not name, the weight is the source's own share of the rows, so all
-    sources last equally long. Rows are shuffled within their source and dealt in
-    blocks. No row is dropped or repeated: when a source runs out, its slots stay
-    empty and the rest goes on in the same proportions. A null source is a source
-    of its own. Returns ``row`` (the document as one value), block, slot (the
+    does not name, the weight is the source's own share of the rows raised to
+    ``power``; with a power of 1 all sources last equally long. Rows are shuffled
+    within their source and dealt in blocks. No row is dropped or repeated: when a
+    source runs out, its slots stay empty and the rest goes on in the same
+    proportions. A null source is a source of its own. Returns ``row`` (the document as one value), block, slot (the
     block's turn) and place (turn and row within it as one sortable number).
     """
     if any(w <= 0 for w in (weights or {}).values()):
         raise ValueError("weights must be positive; leave a source out by filtering it")
     sources = stored(docs.groupBy("source").agg(F.count("*").alias("n")), "mixing")
     total = sources.agg(F.sum("n")).first()[0] or 0
-    plan = _plan(sources, weights or {}, total, block_rows)
+    plan = _plan(sources, weights or {}, power, total, block_rows)
     spread = F.xxhash64("doc_id", F.lit("mix"))
     dealt = numbered(docs.select(F.struct(*docs.columns).alias("row"), "doc_id", "source"),
                      ["source"], [spread, F.col("doc_id")], spread, "nth", total)
@@ -95,7 +99,7 @@ def mix(docs: DataFrame, weights: dict[str, float] | None = None,
 
 
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
-    """The place of every document when the sources are mixed at their natural weights."""
+    """The place of every document when the sources are mixed at their target weights."""
     docs = read_table(spark, folder, "documents").select("doc_id", "source")
     return mix(docs).select("row.*", "block", "slot", "place")
 

@@ -83,6 +83,15 @@ def test_mixture_stays_within_one_block(weights):
             break
 
 
+def test_small_sources_run_above_their_share(spark, tmp_path):
+    spark.range(8000).selectExpr("id as doc_id", "if(id % 10 = 0, 'small', 'large') as source").write.parquet(
+        f"{tmp_path}/documents.parquet")
+    rows = mixing.mixed_sources(spark, str(tmp_path)).orderBy("place").collect()
+    weight = 0.1 ** mixing.FLATTENED / (0.1 ** mixing.FLATTENED + 0.9 ** mixing.FLATTENED)
+    seen = sum(r.source == "small" for r in rows[:3200])
+    assert len(rows) == 8000 and abs(seen - 3200 * weight) <= mixing.BLOCK_ROWS
+
+
 def test_mixture_takes_any_number_of_sources(spark):
     many = spark.range(5000).selectExpr("id as doc_id", "cast(id % 2500 as string) as source")
     assert mixing.mix(many).select("place").distinct().count() == 5000
