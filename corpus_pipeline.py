@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from plugcast.llm.exact_dedup import drop_copies
 from plugcast.llm.mixing import in_mixed_order
 from plugcast.llm.near_copies import drop_near_copies
-from plugcast.llm.pieces import encoded_pieces
+from plugcast.llm.pieces import encoded_mixture
 from plugcast.llm.tables import read_table, stored
 from plugcast.llm.toxicity import drop_toxic
 
@@ -20,7 +20,7 @@ STAGES = [
     ("drop_copies", drop_copies),
     ("drop_near_copies", drop_near_copies),
     ("mix_sources", in_mixed_order),
-    ("encode_pieces", encoded_pieces),
+    ("encode_pieces", encoded_mixture),
 ]
 
 

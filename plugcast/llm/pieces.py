@@ -17,6 +17,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plugcast.llm.mixing import mix
 from plugcast.llm.tables import read_table
 from plugcast.llm.words import MARKED, WordCodes
 
@@ -112,8 +113,16 @@ def pieces(model_file: str) -> Pieces:
     return Pieces(model_file)
 
 
-def encode(docs: DataFrame, model_file: str) -> DataFrame:
-    """Piece ids of every whole text: doc_id, piece_ids. A null text has no ids."""
+def _types(df: DataFrame, names: tuple[str, ...]) -> str:
+    """The named columns as the end of a schema."""
+    return "".join(f", {n} {df.schema[n].dataType.simpleString()}" for n in names)
+
+
+def encode(docs: DataFrame, model_file: str, also: tuple[str, ...] = ()) -> DataFrame:
+    """Piece ids of every whole text: doc_id, piece_ids and the columns ``also``.
+
+    A null text has no ids.
+    """
 
     def run(batches: Iterable) -> Iterator:
         import pyarrow as pa
@@ -126,14 +135,18 @@ def encode(docs: DataFrame, model_file: str) -> DataFrame:
                 ends = np.cumsum([0, *map(len, codes)]) // 4
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.ListArray.from_arrays(
-                        pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(codes), "<i4")))],
-                    names=["doc_id", "piece_ids"])
+                        pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(codes), "<i4"))),
+                     *part.columns[2:]], names=["doc_id", "piece_ids", *also])
+
+    return docs.select("doc_id", "text", *also).mapInArrow(
+        run, "doc_id long, piece_ids array<int>" + _types(docs, also))
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, piece_ids array<int>")
 
+def decode(encoded: DataFrame, model_file: str, also: tuple[str, ...] = ()) -> DataFrame:
+    """The texts of ``encode``'s ids: doc_id, piece_ids, text and the columns ``also``.
 
-def decode(encoded: DataFrame, model_file: str) -> DataFrame:
-    """The texts of ``encode``'s ids: doc_id, piece_ids, text. No ids give an empty text."""
+    No ids give an empty text.
+    """
 
     def run(batches: Iterable) -> Iterator:
         import pyarrow as pa
@@ -145,19 +158,30 @@ def decode(encoded: DataFrame, model_file: str) -> DataFrame:
                 texts = [model.decode(ids.values.to_numpy().tolist()) if ids.is_valid else ""
                          for ids in part.column(1)]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), part.column(1), pa.array(texts, pa.string())],
-                    names=["doc_id", "piece_ids", "text"])
+                    [part.column(0), part.column(1), pa.array(texts, pa.string()), *part.columns[2:]],
+                    names=["doc_id", "piece_ids", "text", *also])
 
-    return encoded.select("doc_id", "piece_ids").mapInArrow(
-        run, "doc_id long, piece_ids array<int>, text string")
+    return encoded.select("doc_id", "piece_ids", *also).mapInArrow(
+        run, "doc_id long, piece_ids array<int>, text string" + _types(encoded, also))
 
 
-def encoded_pieces(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+def encoded_pieces(spark: SparkSession, docs: DataFrame, folder: str,
+                   also: tuple[str, ...] = ()) -> DataFrame:
     """Piece ids of ``docs``, with the digest of the text that they decode to."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return decode(encode(docs, model), model).select(
+    return decode(encode(docs, model, also), model, also).select(
         "doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids",
-        F.sha2("text", 256).alias("text_sha256"))
+        F.sha2("text", 256).alias("text_sha256"), *also)
+
+
+def encoded_mixture(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Piece ids of ``docs`` with each one's place in the mixture of their sources.
+
+    Files are not read back in the order in which they were written, so the place
+    is a column: sorting by it gives the mixed order.
+    """
+    placed = mix(docs.select("doc_id", "text", "source")).select("row.doc_id", "row.text", "place")
+    return encoded_pieces(spark, placed, folder, ("place",))
 
 
 def corpus_pieces(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from plugcast.llm import personal_data, pieces, quality, token_files, toxicity
+from plugcast.llm import mixing, personal_data, pieces, quality, token_files, toxicity
 
 #: Made-up texts with marks, blanks and characters that tokenizers treat specially.
 TEXTS = [None, "", " ", "  two  spaces ", "a▁b", "line\r\n\n end", "<|endoftext|> don't", "naïve 😀 \x00",
@@ -36,6 +36,15 @@ def test_pieces_restore_every_text(docs, tokenizers_dir):
     assert found == {9 - i: t or "" for i, t in enumerate(TEXTS)}
 
 
+def test_encoded_mixture_sorts_into_the_schedule(spark, tokenizers_dir):
+    docs = spark.range(600).selectExpr("id as doc_id", "concat('text ', id) as text",
+                                       "if(id % 3 = 0, 'a', 'b') as source")
+    # The order in which rows arrive says nothing about the mixture.
+    found = pieces.encoded_mixture(spark, docs.orderBy(F.desc("doc_id")), "").orderBy("place").collect()
+    wanted = mixing.in_mixed_order(spark, docs, "").collect()
+    assert [r.doc_id for r in found] == [r.doc_id for r in wanted]
+
+
 def test_token_files_hold_the_library_ids(spark, docs, tokenizers_dir, tmp_path):
     from tokenizers import Tokenizer
 
