@@ -37,8 +37,11 @@ _CARD = re.compile(r"[0-9](?:[\x20-]?+[0-9])++")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _ANY = re.compile("[0-9@]")
 _DIGITS = re.compile("[^0-9]")
-#: Neighbouring words with digits or a spelled-out at sign, and the word before them.
-_ZONE = re.compile(r"(?:(?<=\s)|^)(?:\S{1,40}[ ])?(?:\S{0,60}?(?:[0-9]|[(\[]at[)\]])\S{0,60}(?:[ ]|(?=\s|$)))+")
+#: A digit or a spelled-out at sign with the rest of its word, and the words after it.
+_ANCHOR = re.compile(r"(?:[0-9]|[(\[]at[)\]])\S{0,60}")
+_AFTER = re.compile(r"(?:[ ]\S{1,60}){0,2}")
+#: Long stretches are read in pieces of this size that share this many characters.
+PIECE, SHARED = 600, 200
 _UNIT = re.compile(r"[0-9]+|[^\W\d_]+|\s|.", re.S)
 
 Span = tuple[int, int, str]
@@ -196,16 +199,51 @@ def lessons(text: str) -> list[tuple[str, list[Span]]]:
     return out
 
 
+def _word_start(text: str, at: int, low: int) -> int:
+    """Where the word before ``at`` begins, looking back 60 characters at most."""
+    low = max(low, at - 60)
+    while at > low and not text[at - 1].isspace():
+        at -= 1
+    return at
+
+
 def leftovers(text: str, found: list[Span]) -> list[tuple[str, int]]:
-    """Stretches around digits outside the found spans, with their place in the text."""
-    out, at = [], 0
-    for start, end in [*((s, e) for s, e, _ in found), (len(text), len(text))]:
-        if start > at:
-            out += [(m.group(), m.start()) for m in _ZONE.finditer(text, at, start)]
-        at = max(at, end)
+    """Stretches around digits outside the found spans, with their place in the text.
+
+    A stretch reaches from the second word before a digit or spelled-out at sign,
+    as the word before a span helps to tell its kind, to the second word after it.
+    Stretches that touch are one.
+    """
+    out, low = [], 0
+    for high, after in [*((s, e) for s, e, _ in found), (len(text), len(text))]:
+        zones: list[list[int]] = []
+        for m in _ANCHOR.finditer(text, low, high) if high > low else ():
+            start = _word_start(text, m.start(), low)
+            for _ in range(2):
+                if start > low and text[start - 1] == " ":
+                    start = _word_start(text, start - 1, low)
+            end = _AFTER.match(text, m.end(), high).end()
+            if zones and start <= zones[-1][1] + 1:
+                zones[-1][1] = max(end, zones[-1][1])
+            else:
+                zones.append([start, end])
+        out += [(text[start:end], start) for start, end in zones]
+        low = max(low, after)
     return out
 
 
+def _read(zone: str, weights: np.ndarray) -> list[Span]:
+    """The spans of a stretch of any length."""
+    found: list[Span] = []
+    for at in range(0, max(1, len(zone) - SHARED), PIECE - SHARED):
+        last = at + PIECE >= len(zone)
+        for start, end, kind in best_spans(zone[at:at + PIECE], weights):
+            # A span near the end of a piece may be cut off; the next piece has it whole.
+            if (last or start < PIECE - SHARED // 2) and (not found or at + start >= found[-1][1]):
+                found.append((at + start, at + end, kind))
+    return found
+
+
 def fit(docs: DataFrame, limit: int = SAMPLE, rounds: int = 4) -> np.ndarray:
     """Weights learned from at most ``limit`` documents with digits, in order of a hash.
 
@@ -236,7 +274,7 @@ def find_spans(text: str, weights: np.ndarray) -> tuple[list[Span], list[Span]]:
     if not _ANY.search(text) and "at" not in text:
         return plain, plain
     more = [(at + s, at + e, kind) for zone, at in leftovers(text, plain)
-            for s, e, kind in best_spans(zone, weights)]
+            for s, e, kind in _read(zone, weights)]
     return plain, sorted([*plain, *more], key=lambda s: (s[0], KINDS.index(s[2])))
 
 

@@ -91,6 +91,31 @@ def test_personal_data_patterns_equal_plain_regexes():
         assert set(personal_data.plain_spans(text)) == want
 
 
+def test_disguised_personal_data_is_found_in_whole_texts(spark):
+    # All names, addresses and numbers are made up for this test.
+    draw = random.Random(4)
+    names = ["anna", "joe.miller", "li", "maria", "tom", "eva.stone"]
+    hosts = ["example.com", "mail.example.org", "example.net"]
+
+    def text(i):
+        ip = ".".join(str(draw.randint(1, 255)) for _ in range(4))
+        return (f"In {draw.randint(1900, 2020)} we sold {draw.randint(100, 9999)} chairs. Please write to "
+                f"{draw.choice(names)}{draw.choice(names)}@{draw.choice(hosts)} today. The server is {ip} for all of us.")
+
+    docs = spark.createDataFrame([(i, text(i)) for i in range(300)], "doc_id long, text string")
+    weights = personal_data.fit(docs)
+    for disguised, kind in (("joe.miller (at) example.com", "email"), ("maria (at) mail.example.org", "email"),
+                            ("10[.]20[.]30[.]40", "ip")):
+        whole = f"We sold 12 chairs. Please write to {disguised} today, or come by."
+        _, spans = personal_data.find_spans(whole, weights)
+        assert [(whole[s:e], k) for s, e, k in spans] == [(disguised, kind)]
+
+
+def test_digits_inside_long_words_are_read():
+    word = "x" * 500 + "/10[.]20[.]30[.]40/" + "y" * 500
+    assert any("10[.]20[.]30[.]40" in zone for zone, _ in personal_data.leftovers(f"see {word} now", []))
+
+
 @pytest.mark.parametrize(("module", "query", "label"), [
     (toxicity, "corpus_toxicity", "toxic"), (quality, "corpus_quality", "quality")])
 def test_held_out_accuracy(spark, data_root, module, query, label):
