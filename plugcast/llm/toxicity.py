@@ -7,9 +7,10 @@ words (the Nystroem method) turn the kernel into a plain vector space, where the
 machine is linear. There, its decision is one weight for each letter triple, so
 scoring a word is a sum over its triples. A text scores as its worst word.
 
-Labels belong to whole documents. Spans that stand in significantly many toxic
-documents and in no clean one show which words of toxic sentences are to blame;
-the words of clean sentences are the other class.
+Labels belong to whole documents. Spans that stand significantly more often in
+toxic documents than in clean ones show which words of toxic sentences are to
+blame; a quotation or a wrong label does not clear them. The words of clean
+sentences are the other class.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ from plugcast.llm.tables import read_table
 SAMPLE = 2_000
 #: Clean words among which false alarms are looked for while fitting, at most.
 CLEAN_WORDS = 100_000
+#: How many times as often as in clean documents a word to blame stands in toxic ones.
+TIMES = 10
 GAP = 0.7
 WINDOW = 14
 LANDMARKS = 256
@@ -126,9 +129,14 @@ class ToxicityModel:
                 np.maximum.at(out, owner[at:at + 4096], value)
         return out
 
-    def worst(self, text: str) -> float:
-        """The margin of the worst word of a text; a text without words is clean."""
+    def worst(self, text: str, apart: frozenset[str] = frozenset()) -> float:
+        """The margin of the worst word of a text, those in ``apart`` left out.
+
+        A text without words is clean.
+        """
         words = spans(text)
+        if apart:
+            words = {w for w in words if w.strip(_OUTER) not in apart}
         new = [w for w in words if w not in self._seen]
         if new:
             if len(self._seen) + len(new) > CACHED_WORDS:
@@ -176,35 +184,47 @@ def _per_text(sample: DataFrame, parts_of: Callable[[str, int], set[str]]) -> Da
     return sample.select("text", "label").mapInArrow(run, "part string, label int")
 
 
-def blamed_spans(sample: DataFrame) -> list[str]:
-    """Letter runs at so many places of toxic documents, and none of clean ones, that
-    chance is ruled out."""
+def _class_sizes(sample: DataFrame) -> tuple[int, int]:
+    """The number of clean and of toxic documents."""
+    size = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
+    return size.get(0, 0), size.get(1, 0)
+
+
+def blamed_spans(sample: DataFrame, clean: int, toxic: int) -> list[str]:
+    """Letter runs at so many more places of toxic documents than of clean ones that
+    chance is ruled out. ``clean`` and ``toxic`` are the numbers of documents.
+
+    Documents are counted too, as one can repeat a rare word at many places.
+    """
+    if not clean or not toxic:
+        return []
 
     def grams(text: str, label: int) -> set[str]:
         words = [w.strip(_OUTER) for w in text.lower().split()]
-        return {f"{w[i:i + GRAM]} {before if label else ''}"
+        return {f"{w[i:i + GRAM]} {before}"
                 for before, w in zip(["", *words], (f"^{w}$" for w in words))
                 for i in range(max(1, len(w) - GRAM + 1))}
 
-    n = sample.groupBy("label").count().collect()
-    size = {r["label"]: r["count"] for r in n}
-    share = size.get(1, 0) / max(1, sum(size.values()))
+    def runs(text: str, label: int) -> set[str]:
+        return {g.split(" ", 1)[0] for g in grams(text, label)}
+
+    share = toxic / (clean + toxic)
+    bad, good = F.col("toxic"), F.col("all") - F.col("toxic")
+    # Chernoff's bound: minus the logarithm of the chance of so many toxic places.
+    surprise = bad * F.log(bad / (F.col("all") * share)) + F.when(
+        good > 0, good * F.log(good / (F.col("all") * (1 - share)))).otherwise(0.0)
+    often = (bad >= 3) & (bad * clean >= TIMES * good * toxic)
+    spread = (_per_text(sample, runs).groupBy("part")
+              .agg(F.sum("label").alias("toxic"), F.count("*").alias("all")).where(often).select("part"))
     found = (_per_text(sample, grams).distinct()
              .groupBy(F.substring_index("part", " ", 1).alias("part"))
              .agg(F.sum("label").alias("toxic"), F.count("*").alias("all"))
-             .where("toxic = all and toxic >= 3"))
-    rows = found.groupBy("toxic").count().orderBy(F.col("toxic").desc()).collect()
-    least, more = None, 0
-    for r in rows:
-        more += r["count"]
-        # The number of runs as frequent as this one that chance alone would put
-        # into toxic documents only. Every run counts as a trial.
-        if sum(x["count"] for x in rows) * 50 * share ** r["toxic"] > 0.5:
-            break
-        least = r["toxic"]
-    if least is None:
-        return []
-    return [r.part for r in found.where(F.col("toxic") >= least).select("part").collect()]
+             .where(often).join(spread, "part").select("part", surprise.alias("surprise"))).cache()
+    # Every run counts as a trial.
+    least = float(np.log(100 * max(1, found.count())))
+    blamed = [r.part for r in found.where(F.col("surprise") >= least).select("part").collect()]
+    found.unpersist()
+    return blamed
 
 
 def fit(sample: DataFrame, threshold: float = THRESHOLD) -> ToxicityModel:
@@ -212,7 +232,8 @@ def fit(sample: DataFrame, threshold: float = THRESHOLD) -> ToxicityModel:
 
     Without examples of both classes, every text scores as clean.
     """
-    blamed = blamed_spans(sample)
+    clean, toxic = _class_sizes(sample)
+    blamed = blamed_spans(sample, clean, toxic)
     flat = ToxicityModel(np.zeros(SYMBOLS ** 3, dtype=np.float32), 0.0, -6.0)
     if not blamed:
         return flat
@@ -222,12 +243,15 @@ def fit(sample: DataFrame, threshold: float = THRESHOLD) -> ToxicityModel:
         own = {w.strip(_OUTER) for w in spans(text)}
         return {w for w in own if re.search(pattern, f"^{w}$")} if label else own
 
-    seen = (_per_text(sample, words).withColumnRenamed("part", "word").groupBy("word").agg(F.max("label").alias("toxic"), F.min("label").alias("clean"),
-                                 F.count("*").alias("n")).where("toxic = clean and length(word) > 2"))
-    bad = [r.word for r in seen.where("toxic = 1").orderBy(F.col("n").desc(), "word").limit(2000).collect()]
+    seen = (_per_text(sample, words).withColumnRenamed("part", "word").groupBy("word")
+            .agg(F.sum("label").alias("toxic"), F.count("*").alias("n")).where("length(word) > 2"))
+    often = F.col("toxic") * clean >= TIMES * (F.col("n") - F.col("toxic")) * toxic
+    bad = [r.word for r in seen.where((F.col("toxic") > 0) & often)
+           .orderBy(F.col("n").desc(), "word").limit(2000).collect()]
     good = [r.word for r in seen.where("toxic = 0").orderBy(F.col("n").desc(), F.xxhash64("word"))
-            .limit(CLEAN_WORDS)
-            .select("word").collect()]
+            .limit(CLEAN_WORDS).select("word").collect()]
+    if not bad or not good:
+        return flat
     chosen = good[:4000]
     model = flat
     for _ in range(5):
@@ -249,20 +273,24 @@ def fit(sample: DataFrame, threshold: float = THRESHOLD) -> ToxicityModel:
             break
         chosen += new[::-1]
     # The threshold lies between the worst words of clean and of toxic documents,
-    # nearer to the toxic ones, so that unseen clean words stay clear of it.
-    margins = _worst_words(sample, model)
-    clean = np.array([m for label, m in margins if not label] or [-1.0])
-    toxic = np.array([m for label, m in margins if label])
-    low = np.quantile(clean, 0.999)
+    # nearer to the toxic ones, so that unseen clean words stay clear of it. Words to
+    # blame that a clean document quotes do not move it.
+    margins = _worst_words(sample, model, frozenset(bad))
+    harmless = np.array([m for label, m in margins if not label] or [-1.0])
+    harmful = np.array([m for label, m in margins if label])
+    low = np.quantile(harmless, 0.999)
     # Toxic documents whose words are too rare to learn from say nothing here.
-    high = np.quantile(toxic[toxic > low], 0.02) if (toxic > low).any() else low + 1
+    high = np.quantile(harmful[harmful > low], 0.02) if (harmful > low).any() else low + 1
     cut = low + 0.6 * (high - low)
     slope = 4.0 / max(abs(high - low), 0.05)
     return ToxicityModel(model.weights, slope, float(np.log(threshold / (1 - threshold)) - slope * cut))
 
 
-def _worst_words(sample: DataFrame, model: ToxicityModel) -> list[tuple[int, float]]:
-    """Label and worst margin of each document of the bounded sample."""
+def _worst_words(sample: DataFrame, model: ToxicityModel, bad: frozenset[str]) -> list[tuple[int, float]]:
+    """Label and worst margin of each document of the bounded sample.
+
+    In clean documents, the words ``bad`` do not count.
+    """
     weights = sample.sparkSession.sparkContext.broadcast(model.weights)
 
     def run(batches: Iterable) -> Iterator:
@@ -273,7 +301,8 @@ def _worst_words(sample: DataFrame, model: ToxicityModel) -> list[tuple[int, flo
             rows = batch.to_pylist()
             yield pa.RecordBatch.from_arrays(
                 [pa.array([r["label"] for r in rows], pa.int32()),
-                 pa.array([own.worst(r["text"]) for r in rows], pa.float64())], names=["label", "margin"])
+                 pa.array([own.worst(r["text"], frozenset() if r["label"] else bad) for r in rows],
+                          pa.float64())], names=["label", "margin"])
 
     return [(r.label, r.margin) for r in sample.select("text", "label")
             .mapInArrow(run, "label int, margin double").collect()]

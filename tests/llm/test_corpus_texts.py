@@ -126,6 +126,24 @@ def test_held_out_accuracy(spark, data_root, module, query, label):
     assert np.mean([r[label] == r.predicted for r in rows]) > 0.95
 
 
+def test_quoted_insults_stay_insults(spark):
+    # Made-up words, among them two insults that some clean documents quote.
+    draw = random.Random(8)
+    words = ["".join(draw.choice("aeiou" if k % 2 else "bdlmnrst") for k in range(6)) for _ in range(400)]
+
+    def text(i, toxic):
+        own = draw.choices(words, k=30)
+        if toxic or i % 40 == 0:
+            own[draw.randrange(30)] = ("grozhvak", "pfuxwick")[i // 40 % 2 if not toxic else i % 2]
+        return " ".join(own)
+
+    rows = [(2 * i + t, text(i, t), t, 0.5) for i in range(300) for t in (0, 1)]
+    model = toxicity.fit(spark.createDataFrame(rows, "doc_id long, text string, label int, share double"))
+    plain = " ".join(words[:30])
+    assert model.score(plain) < toxicity.THRESHOLD
+    assert all(model.score(f"{plain} {w}") >= toxicity.THRESHOLD for w in ("grozhvak", "pfuxwick"))
+
+
 def test_classifiers_without_labels_keep_everything(spark, docs):
     nothing = spark.createDataFrame([], "doc_id long, text string, label int, share double")
     assert all(r.score < 0.7 for r in toxicity.score_texts(docs, toxicity.fit(nothing)).collect())
