@@ -209,11 +209,15 @@ def _with_shingles(docs: DataFrame, keys: DataFrame) -> DataFrame:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
                 values = [shingles(hasher.words(t.as_py()), WORDS).tobytes() for t in part.column(1)]
+                # The digest leaves out white space, so a text can have another set than its key.
+                own = [hashlib.blake2b(v, digest_size=16).digest() == k.as_py()
+                       for v, k in zip(values, part.column(0))]
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(values, pa.binary())],
-                                                 names=["key", "shingles"])
+                                                 names=["key", "shingles"]).filter(pa.array(own, pa.bool_()))
 
-    texts = docs.select("doc_id", text_digest(F.col("text")).alias("digest"), "text").join(
-        keys, ["doc_id", "digest"]).select("key", "text")
+    same = [F.col("doc_id").isNull().alias("no_id"), F.coalesce("doc_id", F.lit(0)).alias("id")]
+    texts = docs.select(*same, text_digest(F.col("text")).alias("digest"), "text").join(
+        keys.select(*same, "digest", "key"), ["no_id", "id", "digest"]).select("key", "text")
     return texts.mapInArrow(run, "key binary, shingles binary")
 
 
@@ -224,14 +228,16 @@ def link_texts(docs: DataFrame, similarity: float = SIMILARITY,
     ``class_id`` is the smallest doc_id that the document reaches over links,
     ``n_links`` the number of documents linked to it, copies included, and
     ``kept`` marks one document of each class: the one with the smallest doc_id.
-    Texts without words, and documents without an id, stay on their own; for the
-    latter class_id is null. Rows that repeat an id and a text count as one.
+    Documents without an id come last: class_id is null only if no document of the
+    class has one. Texts without words stay on their own. Rows that repeat an id and
+    a text count as one, and so do equal texts without an id.
     """
     rows = stored(set_rows(docs), "near_copies")
-    known = rows.where("key is not null and doc_id is not null").dropDuplicates(["doc_id", "digest"])
-    first = F.min(F.struct("doc_id", "digest", "signature"))
+    known = rows.where("key is not null").dropDuplicates(["doc_id", "digest", "key"])
+    no_id = F.col("doc_id").isNull().alias("no_id")
+    first = F.min(F.struct(no_id, "doc_id", "digest", "signature"))
     texts = stored(known.groupBy("key").agg(first.alias("first"), F.count("*").alias("copies"))
-                   .select("key", "first.*", "copies"), "near_copies")
+                   .select("key", "first.*", "copies").drop("no_id"), "near_copies")
 
     bands = F.array(*[F.xxhash64(F.lit(b), F.substring("signature", 4 * BAND * b + 1, 4 * BAND))
                       for b in range(HASHES // BAND)])
@@ -251,14 +257,13 @@ def link_texts(docs: DataFrame, similarity: float = SIMILARITY,
     roots = components(links).withColumnRenamed("node", "key")
     classes = (texts.select("key", "doc_id", "digest", "copies").join(counts, "key", "left")
                .join(roots, "key", "left").withColumn("root", F.coalesce("root", "key")))
-    heads = classes.groupBy("root").agg(F.min(F.struct("doc_id", "digest")).alias("head"))
+    heads = classes.groupBy("root").agg(F.min(F.struct(no_id, "doc_id", "digest")).alias("head"))
     classes = classes.join(heads, "root").select(
         "key", "head", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
-    linked = F.when(F.col("doc_id").isNotNull(), F.col("key")).alias("key")
-    return rows.select("doc_id", "digest", linked).join(classes, "key", "left").select(
+    return rows.select("doc_id", "digest", "key").join(classes, "key", "left").select(
         "doc_id", "digest", F.coalesce("head.doc_id", "doc_id").alias("class_id"),
         F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
-        F.coalesce(F.struct("doc_id", "digest") == F.col("head"), F.lit(True)).alias("kept"))
+        F.coalesce(F.struct(no_id, "doc_id", "digest") == F.col("head"), F.lit(True)).alias("kept"))
 
 
 def corpus_near_copies(spark: SparkSession, folder: str) -> DataFrame:

@@ -119,6 +119,16 @@ def test_near_copies_match_brute_force(docs):
     assert {i: c for i, c, _ in found if c == 20} == {20: 20, 21: 20, 22: 20, 23: 20}
 
 
+def test_near_copies_without_an_id_are_linked(spark):
+    words = [f"w{i}" for i in range(150)]
+    texts = [" ".join([*words[:n], "new", *words[n + 1:]]) for n in (20, 60, 100)]
+    docs = spark.createDataFrame([(None, texts[0]), (7, texts[1]), (None, texts[2])], "doc_id long, text string")
+    found = near_copies.link_texts(docs).collect()
+    assert [(r.class_id, r.n_links) for r in found] == [(7, 2)] * 3
+    assert [r.doc_id for r in found if r.kept] == [7]
+    assert [r.doc_id for r in near_copies.drop_near_copies(spark, docs, "").collect()] == [7]
+
+
 def test_large_group_of_near_copies_is_one_class(spark):
     words = [f"w{i}" for i in range(150)]
     rows = [(n, " ".join(words[:n % 140] + [f"new{n}"] + words[n % 140 + 1:])) for n in range(600)]
