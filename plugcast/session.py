@@ -18,9 +18,13 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "plugcast") -> SparkSession:
-    """A session configured the way the jobs expect (UTC, AQE, Arrow)."""
-    spark = (
+                  app_name: str = "plugcast", shared_folder: str | None = None) -> SparkSession:
+    """A session configured the way the jobs expect (UTC, AQE, Arrow).
+
+    ``shared_folder`` is where jobs keep checkpoints and outputs. Spark reads it
+    only when the session starts.
+    """
+    builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
         .config("spark.sql.session.timeZone", "UTC")
@@ -31,9 +35,10 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .getOrCreate()
     )
-    return spark
+    if shared_folder:
+        builder = builder.config(CHECKPOINT_CONF, shared_folder)
+    return builder.getOrCreate()
 
 
 def ensure_utc(spark: SparkSession) -> None:
@@ -61,9 +66,12 @@ def checkpoint_root(spark: SparkSession) -> str:
         # A local session runs every task on this machine, so a fresh folder
         # of its own is shared by all of them.
         root = tempfile.mkdtemp(prefix="plugcast-")
-        spark.conf.set(CHECKPOINT_CONF, root)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
+        # Spark makes a folder of its own below the given one; without the setting,
+        # later calls can only read that one back.
+        if not spark.conf.get(CHECKPOINT_CONF, None):
+            root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 

@@ -29,7 +29,7 @@ def learnable_readings(spark, assets=6, days=4):
 
 
 def test_models_beat_constant_predictors(spark, tmp_path):
-    data = prepare_dataset(learnable_readings(spark)).cache()
+    data = prepare_dataset(learnable_readings(spark))
     split = holdout_flags(data, [F.col("_seq")]).cache()
     plug, energy = forecast.fit_models(split.where(~F.col("is_test")), rounds=15, step=0.3)
     test = split.where(F.col("is_test"))
@@ -51,3 +51,4 @@ def test_models_beat_constant_predictors(spark, tmp_path):
     assert first.select(*cols).exceptAll(again.select(*cols)).count() == 0
     probs = first.agg(F.min("plug_probability"), F.max("plug_probability")).first()
     assert 0.0 <= probs[0] <= probs[1] <= 1.0
+    split.unpersist(blocking=True)

@@ -30,6 +30,8 @@ def test_quartiles_by_running_counts_equal_buffered_ones(spark, monkeypatch, lim
 
 def test_report_has_the_trace_and_the_frequency_summary(spark):
     folder = f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    kept = spark.sparkContext._jsc.getPersistentRDDs
+    before = set(kept())
     report = profiles.exploration_report(spark, folder).collect()
     trace = profiles.busiest_asset_trace(spark, folder).collect()
     assert len([r for r in report if r.section == "busiest_asset_trace"]) == len(trace) > 0
@@ -38,4 +40,4 @@ def test_report_has_the_trace_and_the_frequency_summary(spark):
                                     and r.metric == "plug_frequency" and r.value is not None])
     gaps = profiles.gap_ops.gap_events(profiles._clean(spark, folder)).count()
     assert sum(r.value for r in report if r.section == "gaps" and r.metric == "gaps") == gaps
-    assert not spark.sparkContext._jsc.getPersistentRDDs()
+    assert set(kept()) <= before
