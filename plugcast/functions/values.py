@@ -52,3 +52,8 @@ def floor_to_minute(ts: Column) -> Column:
 def shift_minutes(ts: Column, minutes: float) -> Column:
     """Timestamp moved by a (possibly negative) number of minutes."""
     return F.timestamp_micros(F.unix_micros(ts) + F.lit(int(round(minutes * 60_000_000))))
+
+
+def physical_soc(soc: Column, lower: float = 5.0, upper: float = 100.0) -> Column:
+    """SOC within the range that a battery can have; other values become null."""
+    return F.when(soc.between(lower, upper), soc)
