@@ -7,20 +7,27 @@ ordered pass per asset. The audits here check what preparation kept.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from plugcast.operators import features as feat
 from plugcast.operators import profile as prof
 from plugcast.operators.holdout import holdout_flags, latest_flags
 from plugcast.plans.series import _clean, _most_rows, _readings, _spec
-from plugcast.session import run_folder
+from plugcast.session import checkpoint_root, exists, run_folder
+from plugcast.sources.telemetry import read_raw_telemetry
 
 DESCRIBED_COLUMNS = ["is_plugged_in", "soc", "time_diff_minutes", "soc_delta", "hour",
                      "day_of_week", "soc_lag_1", "soc_lag_2", "soc_lag_3", "plug_future",
                      "soc_future", "energy_to_full_future"]
 
+FEATURE_TABLE = ("asset_id string, timestamp timestamp, is_plugged_in int, soc double, _seq bigint, "
+                 "time_diff_minutes double, gap_flag boolean, soc_delta double, hour int, day_of_week int, "
+                 "soc_lag_1 double, soc_lag_2 double, soc_lag_3 double, plug_future int, soc_future double, "
+                 "energy_to_full_future double, date date")
+
 
 def prepared(spark: SparkSession, folder: str, horizon: int = 4,
              require_targets: bool = True) -> DataFrame:
@@ -90,24 +97,61 @@ def rows_kept_per_asset(spark: SparkSession, folder: str) -> DataFrame:
             .withColumn("dropped", F.col("readings") - F.col("kept")))
 
 
+def landing_tag(spark: SparkSession, folder: str) -> str:
+    """A name for the landing rows of a tables folder, which changes whenever they do."""
+    rows = read_raw_telemetry(spark, folder)
+    content = rows.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))).first()
+    return hashlib.sha1(str(tuple(content)).encode()).hexdigest()[:16]
+
+
 def write_feature_table(df: DataFrame, path: str) -> DataFrame:
     """Write prepared rows partitioned by UTC date, replacing only those dates.
 
     Features are computed over each asset's whole history before the write,
-    so rewriting some dates never changes the rows of another.
+    so rewriting some dates never changes the rows of another. Each date is
+    written by at most eight tasks, which bounds the number of files.
     """
-    spark = df.sparkSession
-    df.withColumn("date", F.to_date("timestamp")).write.mode("overwrite") \
-        .option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(path)
-    return spark.read.schema(
-        T.StructType([*df.schema.fields, T.StructField("date", T.DateType())])).parquet(path)
+    (df.withColumn("date", F.to_date("timestamp")).repartition("date", F.pmod("_seq", F.lit(8)))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(path))
+    return read_feature_table(df.sparkSession, path)
+
+
+def read_feature_table(spark: SparkSession, path: str) -> DataFrame:
+    """The stored prepared rows with their date."""
+    return spark.read.schema(FEATURE_TABLE).parquet(path)
+
+
+def feature_table_path(spark: SparkSession, folder: str) -> str:
+    """The one feature table of a tables folder."""
+    place = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:16]
+    return f"{checkpoint_root(spark)}/plugcast/features/{place}"
+
+
+def _note(spark: SparkSession, path: str, tag: str) -> None:
+    spark.createDataFrame([(tag,)], "tag string").coalesce(1).write.mode("overwrite").parquet(f"{path}/_landing")
 
 
 def feature_dataset_write(spark: SparkSession, folder: str) -> DataFrame:
-    """The prepared dataset stored as a date-partitioned feature table."""
-    path = f"{run_folder(spark, 'feature_dataset')}/features"
+    """The prepared dataset stored as the folder's feature table, which training and scoring read.
+
+    Dates that the landing does not have any more stay in the table.
+    """
+    path, tag = feature_table_path(spark, folder), landing_tag(spark, folder)
+    # The note names the landing rows that the table holds; while it is written, none.
+    _note(spark, path, "")
     table = write_feature_table(prepare_dataset(spark, folder), path)
-    return table.select(*feat.prepared_columns(), F.col("date").cast("date"))
+    _note(spark, path, tag)
+    return table
+
+
+def stored_features(spark: SparkSession, folder: str) -> DataFrame:
+    """The prepared dataset from the feature table, which is brought up to date first if it is not."""
+    path = feature_table_path(spark, folder)
+    if exists(spark, f"{path}/_landing/_SUCCESS"):
+        held = spark.read.schema("tag string").parquet(f"{path}/_landing").first()
+        if held and held.tag == landing_tag(spark, folder):
+            return read_feature_table(spark, path).drop("date")
+    return feature_dataset_write(spark, folder).drop("date")
 
 
 def clock_time_targets(spark: SparkSession, folder: str, horizon_minutes: float = 15.0,

@@ -30,10 +30,10 @@ from pyspark.sql import functions as F
 
 from plugcast.operators import metrics
 from plugcast.operators.features import FEATURE_COLUMNS
-from plugcast.plans.dataset import prepared, with_holdout
+from plugcast.operators.horizon import STEPS, Trees, roll_forward
+from plugcast.plans.dataset import landing_tag, prepared, stored_features, with_holdout
 from plugcast.session import checkpoint_root, exists, run_folder
 from plugcast.sources.files import read_csv, write_csv, write_json_record
-from plugcast.sources.telemetry import read_raw_telemetry
 
 PLUG_MODEL = "plug_model"
 ENERGY_MODEL = "energy_model"
@@ -47,7 +47,7 @@ def _trees(rounds: int, step: float) -> dict:
                 minInstancesPerNode=20, maxBins=255, checkpointInterval=10)
 
 
-def _assembler() -> VectorAssembler:
+def assembler() -> VectorAssembler:
     return VectorAssembler(inputCols=FEATURE_COLUMNS, outputCol="features")
 
 
@@ -85,16 +85,16 @@ def fit_models(train: DataFrame, rounds: int = DEFAULT_ROUNDS, step: float = DEF
     cached frame that every boosting round rereads; the two ensembles are
     fitted concurrently, as two independent streams of Spark jobs.
     """
-    assembler = _assembler()
-    compact = assembler.transform(train).select(
+    vectors = assembler()
+    compact = vectors.transform(train).select(
         "features", F.col("plug_future").cast("double").alias("plug_label"),
         "energy_to_full_future").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         with ThreadPoolExecutor(max_workers=2) as pool:
             plug = pool.submit(plug_classifier(rounds, step).fit, compact)
             energy = pool.submit(energy_regressor(rounds, step).fit, compact)
-            return (PipelineModel([assembler, plug.result()]),
-                    PipelineModel([assembler, energy.result()]))
+            return (PipelineModel([vectors, plug.result()]),
+                    PipelineModel([vectors, energy.result()]))
     finally:
         compact.unpersist()
 
@@ -147,9 +147,7 @@ def model_store(spark: SparkSession, folder: str, horizon: int, rounds: int) ->
 
     The place depends on the rows themselves, so new telemetry leads to a new fit.
     """
-    rows = read_raw_telemetry(spark, folder)
-    content = rows.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))).first()
-    tag = hashlib.sha1(f"{tuple(content)}|{horizon}|{rounds}|{DEFAULT_STEP}|{SEED}".encode()).hexdigest()
+    tag = hashlib.sha1(f"{landing_tag(spark, folder)}|{horizon}|{rounds}|{DEFAULT_STEP}|{SEED}".encode()).hexdigest()
     return f"{checkpoint_root(spark)}/plugcast/models/{tag[:16]}"
 
 
@@ -159,7 +157,8 @@ def ensure_models(spark: SparkSession, folder: str, horizon: int = 4,
     store = model_store(spark, folder, horizon, rounds)
     # The metrics are written last, so they show that the models are complete.
     if not exists(spark, f"{store}/metrics/_SUCCESS"):
-        train_and_save(prepared(spark, folder, horizon), store, rounds)
+        rows = stored_features(spark, folder) if horizon == 4 else prepared(spark, folder, horizon)
+        train_and_save(rows, store, rounds)
     return store
 
 
@@ -179,7 +178,8 @@ def predict_to(spark: SparkSession, folder: str, model_dir: str, out_path: str,
                require_targets: bool = True) -> DataFrame:
     """Score prepared rows with saved models; write forecasts as CSV with a header."""
     plug, energy = load_models(model_dir)
-    rows = prepared(spark, folder, 4, require_targets=require_targets)
+    rows = (stored_features(spark, folder) if require_targets
+            else prepared(spark, folder, 4, require_targets=False))
     forecasts = score(plug, energy, rows).select(
         "asset_id", "timestamp", "plug_probability", "predicted_energy_to_full")
     write_csv(forecasts, out_path)
@@ -202,6 +202,31 @@ def batch_predict_all_readings(spark: SparkSession, folder: str,
                       require_targets=False)
 
 
+def latest_readings(rows: DataFrame, *by: str) -> DataFrame:
+    """The latest of ``rows`` per asset and value of ``by``; the greater ``_seq`` among equal times."""
+    row = F.max_by(F.struct(*rows.columns), F.struct("timestamp", "_seq"))
+    return rows.groupBy("asset_id", *by).agg(row.alias("row")).select("row.*")
+
+
+def roll_models_forward(plug: PipelineModel, energy: PipelineModel, origins: DataFrame, steps: int = 192,
+                        key: list[str] | None = None) -> DataFrame:
+    """Both models' forecasts for ``steps`` quarter hours after each origin reading."""
+    return roll_forward(score(plug, energy, origins), Trees.of(plug.stages[-1]), Trees.of(energy.stages[-1]),
+                        steps, key=key)
+
+
+def horizon_forecast_48h(spark: SparkSession, folder: str, rounds: int = DEFAULT_ROUNDS) -> DataFrame:
+    """Forecasts for every quarter hour of the next 48 hours, from each vehicle's latest reading.
+
+    They are written as Parquet for the charging optimiser and read back.
+    """
+    plug, energy = load_models(ensure_models(spark, folder, 4, rounds))
+    origins = latest_readings(prepared(spark, folder, 4, require_targets=False))
+    out = f"{run_folder(spark, 'horizon_forecast')}/forecasts"
+    roll_models_forward(plug, energy, origins).write.parquet(out)
+    return spark.read.schema(STEPS).parquet(out)
+
+
 def evaluate_models(spark: SparkSession, folder: str, rounds: int = DEFAULT_ROUNDS
                     ) -> DataFrame:
     """Fit on the horizon-1 dataset; holdout AUC, confusion counts, MAE, RMSE."""
