@@ -13,6 +13,19 @@ from pyspark.sql import functions as F
 AUC_BUCKETS = 1024
 
 
+def bucket_starts(value: str, buckets: int) -> Column:
+    """Aggregate: values that cut a group's rows into buckets of about equal row count."""
+    shares = F.array(*[F.lit(i / buckets) for i in range(1, buckets)])
+    return F.percentile_approx(value, shares, 10 * buckets)
+
+
+def bucket_of(value: str, starts: str, buckets: int) -> Column:
+    """How many of the ascending ``starts`` are at or below a value, by binary search."""
+    steps = F.array(*[F.lit(1 << k) for k in reversed(range(buckets.bit_length()))])
+    return F.aggregate(steps, F.lit(0), lambda at, step: F.when(
+        F.get(starts, at + step - 1) <= F.col(value), at + step).otherwise(at))
+
+
 def roc_auc(df: DataFrame, label: str, score: str, group_cols: list[str] | None = None,
             buckets: int = AUC_BUCKETS) -> DataFrame:
     """Exact area under the ROC curve per group, ties counting one half.
@@ -22,8 +35,8 @@ def roc_auc(df: DataFrame, label: str, score: str, group_cols: list[str] | None
     per distinct value (a combined aggregate). The running count of negatives
     below each score is a prefix sum done in score buckets: within-bucket
     running sums plus per-bucket offsets from a small bucket table, so no
-    single task has to sort every score of a group. Buckets are equal-width
-    over the group's score range.
+    single task has to sort every score of a group. Buckets hold about as many
+    distinct scores each, however the scores cluster.
 
     Output: group columns, ``auc``, ``positives``, ``negatives``.
     """
@@ -42,14 +55,10 @@ def roc_auc(df: DataFrame, label: str, score: str, group_cols: list[str] | None
         F.sum(F.when(F.col("_y") == 1, 1).otherwise(0)).cast("long").alias("_p"),
         F.sum(F.when(F.col("_y") == 1, 0).otherwise(1)).cast("long").alias("_q"))
     ranges = by_score.groupBy(*groups).agg(
-        F.min("_s").alias("_lo"), F.max("_s").alias("_hi"),
+        bucket_starts("_s", buckets).alias("_cuts"),
         F.sum("_p").alias("positives"), F.sum("_q").alias("negatives"))
-    span = F.col("_hi") - F.col("_lo")
-    bucket = F.when(span > 0, F.least(
-        F.floor((F.col("_s") - F.col("_lo")) / span * buckets).cast("int"),
-        F.lit(buckets - 1))).otherwise(F.lit(0))
-    keyed = (by_score.join(small(ranges.select(*groups, "_lo", "_hi")), on=groups)
-             .withColumn("_b", bucket))
+    keyed = (by_score.join(small(ranges.select(*groups, "_cuts")), on=groups)
+             .withColumn("_b", bucket_of("_s", "_cuts", buckets)).drop("_cuts"))
     wb = Window.partitionBy(*groups, "_b").orderBy("_s")
     local = keyed.withColumn(
         "_neg_below_local",

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 from plugcast.sources.files import (canonical_from_csv, read_csv, read_exchange_csv, write_csv,
-                                    write_exchange_csv)
+                                    write_exchange_csv, write_json_record)
 
 
 def test_raw_csv_to_canonical(spark, tmp_path):
@@ -51,3 +52,10 @@ def test_exchange_files_keep_every_text(spark, tmp_path):
     write_exchange_csv(df.select(*names), str(tmp_path / "out"))
     back = read_exchange_csv(spark, str(tmp_path / "out"), df.schema)
     assert sorted(back.collect(), key=lambda r: r.n) == df.collect()
+
+
+def test_metrics_are_one_json_object(spark, tmp_path):
+    row = spark.createDataFrame([(0.75, None)], "plug_model_auc double, energy_model_mae double")
+    write_json_record(row.repartition(4), str(tmp_path / "metrics"))
+    files = list((tmp_path / "metrics").glob("part-*.json"))
+    assert len(files) == 1 and json.loads(files[0].read_text()) == {"plug_model_auc": 0.75}

@@ -72,6 +72,20 @@ def test_auc_confusion_and_report(spark):
     assert rep["weighted avg"].support == 5
 
 
+def test_auc_of_clustered_scores(spark):
+    """Nearly all scores lie close together; buckets still share them out evenly."""
+    rows = spark.range(20_000).select((F.xxhash64("id") % 2 == 0).cast("int").alias("y"), F.when(
+        F.col("id") == 0, 1.0).otherwise(F.col("id") * 1e-12).alias("p"))
+    found = metrics.roc_auc(rows, "y", "p", buckets=16).first()
+    ranked = rows.orderBy("p").toPandas()
+    below = (ranked.y == 0).cumsum()
+    assert found.auc == pytest.approx(below[ranked.y == 1].sum() / found.positives / found.negatives)
+    cuts = rows.agg(metrics.bucket_starts("p", 16).alias("cuts"))
+    sizes = (rows.join(F.broadcast(cuts)).groupBy(metrics.bucket_of("p", "cuts", 16).alias("b")).count()
+             .toPandas().set_index("b")["count"])
+    assert len(sizes) == 16 and sizes.max() < 2 * 20_000 / 16
+
+
 def test_auc_single_class_is_null(spark):
     df = spark.createDataFrame([(1, 0.2), (1, 0.9)], "y int, p double")
     r = metrics.roc_auc(df, "y", "p").collect()[0]

@@ -11,6 +11,7 @@ from plugcast.operators import features as feat
 from plugcast.operators import gaps
 from plugcast.operators import quality
 from plugcast.operators.sequence import SeriesSpec, neighbours, split_series
+from plugcast.plans import profiles, series
 
 SCHEMA = "asset_id string, timestamp timestamp, is_plugged_in int, soc double, _seq bigint"
 
@@ -210,3 +211,12 @@ def test_bursts_and_repeated_instants_are_cut_by_row_count(spark):
         F.max(F.struct("timestamp", "_seq")).alias("high")).orderBy("_part").collect()
     assert sum(p.n for p in parts) == 20_000 and max(p.n for p in parts) <= 1_000
     assert all(a.high < b.low for a, b in zip(parts, parts[1:]))
+
+
+def test_sorted_jobs_return_rows_in_order(spark, data_root):
+    folder = f"{data_root}/odd"
+    found = [(r.asset_id, r.timestamp, r._seq) for r in series.parse_and_sort(spark, folder).collect()]
+    assert len(found) > 100 and found == sorted(found)
+    assert [(r.asset_id, r.timestamp, r._seq) for r in series.head_readings(spark, folder).collect()] == found[:10]
+    counts = [(-r.readings, r.asset_id) for r in profiles.rows_per_asset(spark, folder).collect()]
+    assert len(counts) > 10 and counts == sorted(counts)
