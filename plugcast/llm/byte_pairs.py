@@ -176,7 +176,7 @@ def vocabulary(file: str) -> BytePairs:
     return BytePairs(file)
 
 
-def _groups(column: Iterable) -> Iterator[list[str]]:
+def text_groups(column: Iterable) -> Iterator[list[str]]:
     """Runs of texts (null: empty) with about ``BATCH_CHARACTERS`` characters together."""
     group, characters = [], 0
     for value in column:
@@ -203,7 +203,7 @@ def encode_texts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
         codec = vocabulary(tokenizer_file)
         for batch in batches:
             at = 0
-            for group in _groups(batch.column(1)):
+            for group in text_groups(batch.column(1)):
                 ids = [np.frombuffer(c, dtype=f"<u{codec.width}").astype("<u4").tobytes()
                        for c in codec.encode(group)]
                 yield pa.RecordBatch.from_arrays(

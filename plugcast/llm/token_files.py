@@ -14,6 +14,7 @@ import os
 import struct
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -24,56 +25,37 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from plugcast.llm.byte_pairs import BytePairs, byte_characters, text_groups
 from plugcast.llm.tables import read_table, stored
-from plugcast.llm.words import MARKED, WordCodes
 from plugcast.session import run_folder
 
 SKIPPABLE = 0x184D2A5E
 SEEKABLE = 0x8F92EAB1
 CHECKSUMS = 0x80
 NO_ID = np.iinfo(np.int64).min
-#: Words whose ids a worker keeps; about 200 bytes each.
-CACHED_WORDS = 1_500_000
-#: The character that stands for a space in byte-level vocabularies.
-SPACE = "Ġ"
-#: New words that are encoded in one call.
-JOINED = 64
+
+
+class LibraryPairs(BytePairs):
+    """Word codes made by the tokenizers library, which gets each part of a text once."""
+
+    def __init__(self, file: str) -> None:
+        super().__init__(file)
+        from tokenizers import Tokenizer
+
+        self._tokenize = Tokenizer.from_file(file).model.tokenize
+        self._characters_of = dict(enumerate(byte_characters()))
+
+    def merge(self, words: list[bytes]) -> list[bytes]:
+        kind = "H" if self.width == 2 else "I"
+        # The library's model takes texts in which a character stands for each byte.
+        return [array(kind, [token.id for token in self._tokenize(
+            word.decode("latin-1").translate(self._characters_of))]).tobytes() for word in words]
 
 
 @functools.cache
-def _codes(tokenizer_file: str) -> tuple[WordCodes, int]:
-    """The worker's word codes and the bytes of one id: 2 where the vocabulary allows it."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_file(tokenizer_file)
-    tokenizer.encode_special_tokens = True
-    width = 2 if tokenizer.get_vocab_size() <= 1 << 16 else 4
-
-    begins = np.zeros(tokenizer.get_vocab_size(), dtype=bool)
-    begins[[i for token, i in tokenizer.get_vocab().items() if token.startswith(SPACE)]] = True
-
-    def one_by_one(words: list[str]) -> list[bytes]:
-        return [np.array(e.ids, dtype=f"<u{width}").tobytes()
-                for e in tokenizer.encode_batch(words, add_special_tokens=False)]
-
-    def encode(words: list[str]) -> list[bytes]:
-        # A call costs more than a word, so words that hold one space, in front, are
-        # encoded as one text and cut where a token begins with that space.
-        spaced = {w for w in words if w.startswith(" ") and " " not in w[1:]}
-        single = [w for w in words if w not in spaced]
-        codes = dict(zip(single, one_by_one(single)))
-        joint = list(spaced)
-        for at in range(0, len(joint), JOINED):
-            part = joint[at:at + JOINED]
-            ids = np.array(tokenizer.encode("".join(part), add_special_tokens=False).ids)
-            cuts = [*(np.flatnonzero(begins[ids]) * width).tolist(), len(ids) * width]
-            data = ids.astype(f"<u{width}").tobytes()
-            codes.update(zip(part, [data[i:j] for i, j in zip(cuts, cuts[1:])]
-                             if len(cuts) == len(part) + 1 else one_by_one(part)))
-        return [codes[w] for w in words]
-
-    return WordCodes(encode, MARKED, CACHED_WORDS), width
+def _codes(tokenizer_file: str) -> LibraryPairs:
+    """The worker's word codes of a tokenizer file."""
+    return LibraryPairs(tokenizer_file)
 
 
 class TokenFileWriter:
@@ -154,18 +136,20 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
     def write(batches: Iterable) -> Iterator:
         import pyarrow as pa
 
-        codes, width = _codes(tokenizer_file)
+        codes = _codes(tokenizer_file)
+        width = codes.width
         end = end_id.to_bytes(width, "little")
         part = TaskContext.get().partitionId()
         path = f"{folder}/part-{part:05d}-{uuid.uuid4().hex}.zst"
         writer, documents, tokens = None, 0, 0
         for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            coded = (ids for group in text_groups(batch.column(1)) for ids in codes.encode(group))
+            for doc_id, ids in zip(batch.column(0).to_pylist(), coded):
                 if writer is None:
                     files, inner = pyarrow.fs.FileSystem.from_uri(path)
                     files.create_dir(os.path.dirname(inner), recursive=True)
                     writer = TokenFileWriter(files.open_output_stream(inner, compression=None), width)
-                ids = codes.text(text.as_py() or "") + end
+                ids += end
                 writer.add(doc_id, ids)
                 documents, tokens = documents + 1, tokens + len(ids) // width
         if writer:

@@ -50,7 +50,6 @@ def test_token_files_hold_the_library_ids(spark, docs, tokenizers_dir, tmp_path)
 
     path = os.path.join(tokenizers_dir, "byte_bpe_50k.json")
     plain = Tokenizer.from_file(path)
-    plain.encode_special_tokens = True
     files = token_files.write_token_files(docs, path, str(tmp_path / "ids"), parts=3)
     want = {9 - i: [*plain.encode(t or "", add_special_tokens=False).ids, 0] for i, t in enumerate(TEXTS)}
     for row in files.collect():
