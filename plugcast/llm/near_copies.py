@@ -114,14 +114,13 @@ def _compared(dealt: DataFrame, group: str, verify: bool, similarity: float,
     def blocks(batches: Iterable) -> Iterator[list[dict]]:
         """Runs of rows with the same pair of blocks; rows arrive sorted by it."""
         held, last = [], None
-        for batch in batches:
-            for row in batch.to_pylist():
-                name = (row[group], row["pair"]["a"], row["pair"]["b"])
-                if name != last and held:
-                    yield held
-                    held = []
-                held.append(row)
-                last = name
+        for row in (r for b in batches for at in range(0, b.num_rows, 64) for r in b.slice(at, 64).to_pylist()):
+            name = (row[group], row["pair"]["a"], row["pair"]["b"])
+            if name != last and held:
+                yield held
+                held = []
+            held.append(row)
+            last = name
         if held:
             yield held
 

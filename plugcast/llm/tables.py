@@ -11,10 +11,18 @@ from plugcast.session import run_folder
 
 #: What counts as white space between and inside words.
 WHITE = r"[\x20\x09-\x0D]"
+BATCH_SETTING, BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch", 1_000
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Hand texts to Python workers at most ``BATCH_ROWS`` rows at a time, as texts can be long."""
+    if int(spark.conf.get(BATCH_SETTING, "10000")) > BATCH_ROWS:
+        spark.conf.set(BATCH_SETTING, str(BATCH_ROWS))
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One Parquet table of a tables folder."""
+    bound_batches(spark)
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
@@ -24,6 +32,7 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     Later steps read the written table, so a lost executor costs a re-read and
     never a recomputation, and row ids made before the write stay as they are.
     """
+    bound_batches(df.sparkSession)
     path = run_folder(df.sparkSession, job)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -33,12 +33,15 @@ SAMPLE = 2_000
 CLEAN_WORDS = 100_000
 #: How many times as often as in clean documents a word to blame stands in toxic ones.
 TIMES = 10
+#: Words to blame that the machine learns from, at most: those in most documents.
+BLAMED_WORDS = 2_000
 GAP = 0.7
 WINDOW = 14
 LANDMARKS = 256
 SYMBOLS = 64
-GRAM = 4
+GRAM, STEM = 4, 9
 THRESHOLD = 0.7
+ALARM_COST = 5.0
 CACHED_WORDS = 200_000
 
 _OUTER = "".join(map(chr, [*range(33, 48), *range(58, 65), *range(91, 97), *range(123, 127)])) + "«»“”„¿¡…"
@@ -190,20 +193,28 @@ def _class_sizes(sample: DataFrame) -> tuple[int, int]:
     return size.get(0, 0), size.get(1, 0)
 
 
-def blamed_spans(sample: DataFrame, clean: int, toxic: int) -> list[str]:
-    """Letter runs at so many more places of toxic documents than of clean ones that
+def letter_runs(word: str) -> set[str]:
+    """Short runs anywhere in a word between edge marks, and its beginnings.
+
+    Insults with many endings share no word, but a stem.
+    """
+    edged = f"^{word}$"
+    return {edged[i:i + GRAM] for i in range(max(1, len(edged) - GRAM + 1))}.union(
+        edged[:n] for n in range(GRAM + 1, min(len(edged), STEM) + 1))
+
+
+def blamed_spans(sample: DataFrame, clean: int, toxic: int) -> dict[str, float]:
+    """Letter runs, with their surprise, at so many more places of toxic documents than of clean ones that
     chance is ruled out. ``clean`` and ``toxic`` are the numbers of documents.
 
     Documents are counted too, as one can repeat a rare word at many places.
     """
     if not clean or not toxic:
-        return []
+        return {}
 
     def grams(text: str, label: int) -> set[str]:
         words = [w.strip(_OUTER) for w in text.lower().split()]
-        return {f"{w[i:i + GRAM]} {before}"
-                for before, w in zip(["", *words], (f"^{w}$" for w in words))
-                for i in range(max(1, len(w) - GRAM + 1))}
+        return {f"{run} {before}" for before, w in zip(["", *words], words) for run in letter_runs(w)}
 
     def runs(text: str, label: int) -> set[str]:
         return {g.split(" ", 1)[0] for g in grams(text, label)}
@@ -222,7 +233,7 @@ def blamed_spans(sample: DataFrame, clean: int, toxic: int) -> list[str]:
              .where(often).join(spread, "part").select("part", surprise.alias("surprise"))).cache()
     # Every run counts as a trial.
     least = float(np.log(100 * max(1, found.count())))
-    blamed = [r.part for r in found.where(F.col("surprise") >= least).select("part").collect()]
+    blamed = {r.part: r.surprise for r in found.where(F.col("surprise") >= least).collect()}
     found.unpersist()
     return blamed
 
@@ -237,17 +248,23 @@ def fit(sample: DataFrame, threshold: float = THRESHOLD) -> ToxicityModel:
     flat = ToxicityModel(np.zeros(SYMBOLS ** 3, dtype=np.float32), 0.0, -6.0)
     if not blamed:
         return flat
-    pattern = "|".join(map(re.escape, blamed))
 
     def words(text: str, label: int) -> set[str]:
         own = {w.strip(_OUTER) for w in spans(text)}
-        return {w for w in own if re.search(pattern, f"^{w}$")} if label else own
+        if not label:
+            return own
+        # Words that merely keep an insult company surprise much less than it does.
+        blame = {w: max(blamed.get(r, 0.0) for r in letter_runs(w)) for w in own}
+        return {w for w, b in blame.items() if b and 2 * b >= max(blame.values())}
 
     seen = (_per_text(sample, words).withColumnRenamed("part", "word").groupBy("word")
             .agg(F.sum("label").alias("toxic"), F.count("*").alias("n")).where("length(word) > 2"))
     often = F.col("toxic") * clean >= TIMES * (F.col("n") - F.col("toxic")) * toxic
-    bad = [r.word for r in seen.where((F.col("toxic") > 0) & often)
-           .orderBy(F.col("n").desc(), "word").limit(2000).collect()]
+    blamed_words = (seen.where((F.col("toxic") > 0) & often).orderBy(F.col("n").desc(), "word")
+                    .limit(BLAMED_WORDS).collect())
+    bad = [r.word for r in blamed_words]
+    # A word counts as often as there are documents that it explains.
+    weight = np.array([float(r.toxic) for r in blamed_words])
     good = [r.word for r in seen.where("toxic = 0").orderBy(F.col("n").desc(), F.xxhash64("word"))
             .limit(CLEAN_WORDS).select("word").collect()]
     if not bad or not good:
@@ -260,7 +277,7 @@ def fit(sample: DataFrame, threshold: float = THRESHOLD) -> ToxicityModel:
         whiten = axes[:, values > 1e-6] / np.sqrt(values[values > 1e-6])
         x = kernel([*bad, *chosen], triples, marks) @ whiten
         y = np.concatenate([np.ones(len(bad)), -np.ones(len(chosen))])
-        cost = np.where(y > 0, len(chosen) / len(bad), 1.0)
+        cost = np.concatenate([weight * len(chosen) / weight.sum(), np.ones(len(chosen))])
         w = _linear_machine(x, y, cost)
         weights = np.zeros(SYMBOLS ** 3, dtype=np.float32)
         weights[triples] = marks.T @ (whiten @ w[:-1])
@@ -272,20 +289,30 @@ def fit(sample: DataFrame, threshold: float = THRESHOLD) -> ToxicityModel:
         if not new:
             break
         chosen += new[::-1]
-    # The threshold lies between the worst words of clean and of toxic documents,
-    # nearer to the toxic ones, so that unseen clean words stay clear of it. Words to
-    # blame that a clean document quotes do not move it.
+    # Words to blame that a clean document quotes do not move the threshold.
     margins = _worst_words(sample, model, frozenset(bad))
-    harmless = np.array([m for label, m in margins if not label] or [-1.0])
-    harmful = np.array([m for label, m in margins if label])
-    low = np.quantile(harmless, 0.999)
-    # Toxic documents whose words are too rare to learn from say nothing here.
-    high = np.quantile(harmful[harmful > low], 0.02) if (harmful > low).any() else low + 1
+    low, high = best_gap(np.array([m for label, m in margins if not label]),
+                         np.array([m for label, m in margins if label]))
     cut = low + 0.6 * (high - low)
-    slope = 4.0 / max(abs(high - low), 0.05)
+    slope = 4.0 / max(high - low, 0.05)
     return ToxicityModel(model.weights, slope, float(np.log(threshold / (1 - threshold)) - slope * cut))
 
 
+def best_gap(harmless: np.ndarray, harmful: np.ndarray) -> tuple[float, float]:
+    """Two neighbouring margins between which a threshold parts the classes best.
+
+    A share of clean documents above it costs ``ALARM_COST`` times as much as the same
+    share of toxic ones below it. Of gaps that do about equally well, the widest counts.
+    """
+    values = np.unique(np.concatenate([[-9.0], harmless, harmful, [9.0]]))
+    alarms = 1 - np.searchsorted(np.sort(harmless), values[:-1], side="right") / max(1, len(harmless))
+    missed = np.searchsorted(np.sort(harmful), values[:-1], side="right") / max(1, len(harmful))
+    cost = ALARM_COST * alarms + missed
+    width = np.where(cost <= cost.min() + 0.01, np.diff(values), -1.0)
+    at = int(width.argmax())
+    return float(values[at]), float(values[at + 1])
+
+
 def _worst_words(sample: DataFrame, model: ToxicityModel, bad: frozenset[str]) -> list[tuple[int, float]]:
     """Label and worst margin of each document of the bounded sample.
 
