@@ -11,11 +11,12 @@ from __future__ import annotations
 
 import functools
 import os
+import re
 import struct
 import uuid
 import zlib
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow.fs
@@ -25,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from plugcast.llm.byte_pairs import BytePairs, byte_characters, text_groups
+from plugcast.llm.byte_pairs import PARTS, WORD_START, byte_characters
 from plugcast.llm.tables import read_table, stored
 from plugcast.session import run_folder
 
@@ -33,29 +34,73 @@ SKIPPABLE = 0x184D2A5E
 SEEKABLE = 0x8F92EAB1
 CHECKSUMS = 0x80
 NO_ID = np.iinfo(np.int64).min
+#: Codes that a worker keeps, and their mean length in characters, before it starts afresh.
+CACHED_WORDS, CACHED_LENGTH = 1_500_000, 15
+#: White space before a space, which then need not begin a word.
+BLANKS = re.compile(r"\s ")
 
 
-class LibraryPairs(BytePairs):
-    """Word codes made by the tokenizers library, which gets each part of a text once."""
+class _Codes(dict):
+    """Ids of words that stand after ``lead``, made on first sight."""
+
+    def __init__(self, encode: Callable[[str], bytes], lead: str) -> None:
+        self._encode, self._lead = encode, lead
+
+    def __missing__(self, word: str) -> bytes:
+        code = self[word] = self._encode(self._lead + word)
+        return code
+
+
+class LibraryWords:
+    """Encodes texts with the tokenizers library, which gets each part of a word once.
+
+    Byte-level vocabularies never join a part across the space before a word, so the ids
+    of a text are those of its words in a row.
+    """
 
     def __init__(self, file: str) -> None:
-        super().__init__(file)
         from tokenizers import Tokenizer
 
-        self._tokenize = Tokenizer.from_file(file).model.tokenize
+        tokenizer = Tokenizer.from_file(file)
+        self.width = 2 if tokenizer.get_vocab_size() <= 1 << 16 else 4
+        self._tokenize = tokenizer.model.tokenize
         self._characters_of = dict(enumerate(byte_characters()))
-
-    def merge(self, words: list[bytes]) -> list[bytes]:
-        kind = "H" if self.width == 2 else "I"
+        self._first, self._next = _Codes(self._encode, ""), _Codes(self._encode, " ")
+        self._special = {t.content: i.to_bytes(self.width, "little")
+                         for i, t in tokenizer.get_added_tokens_decoder().items()}
+        self._parting = re.compile("|".join(map(re.escape, sorted(self._special, key=len, reverse=True))) or "(?!)")
+        self._characters = 0
+
+    def _encode(self, word: str) -> bytes:
+        parts = PARTS.findall(word)
+        if len(parts) != 1:
+            return b"".join(self._next[p[1:]] if len(p) > 1 and p[0] == " " else self._first[p] for p in parts)
+        self._characters += len(word)
         # The library's model takes texts in which a character stands for each byte.
-        return [array(kind, [token.id for token in self._tokenize(
-            word.decode("latin-1").translate(self._characters_of))]).tobytes() for word in words]
+        tokens = self._tokenize(word.encode().decode("latin-1").translate(self._characters_of))
+        return array("H" if self.width == 2 else "I", [t.id for t in tokens]).tobytes()
+
+    def _piece(self, text: str) -> bytes:
+        first, *rest = WORD_START.split(text) if BLANKS.search(text) else text.split(" ")
+        return self._first[first] + b"".join(map(self._next.__getitem__, rest))
+
+    def text(self, text: str) -> bytes:
+        """The ids of a whole text, packed in ``width`` bytes each."""
+        if len(self._first) + len(self._next) > CACHED_WORDS or self._characters > CACHED_WORDS * CACHED_LENGTH:
+            self._first.clear()
+            self._next.clear()
+            self._characters = 0
+        coded, at = b"", 0
+        for found in self._parting.finditer(text):
+            coded += (self._piece(text[at:found.start()]) if found.start() > at else b"") + self._special[found[0]]
+            at = found.end()
+        return coded + self._piece(text[at:]) if at < len(text) else coded
 
 
 @functools.cache
-def _codes(tokenizer_file: str) -> LibraryPairs:
+def _codes(tokenizer_file: str) -> LibraryWords:
     """The worker's word codes of a tokenizer file."""
-    return LibraryPairs(tokenizer_file)
+    return LibraryWords(tokenizer_file)
 
 
 class TokenFileWriter:
@@ -143,13 +188,12 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
         path = f"{folder}/part-{part:05d}-{uuid.uuid4().hex}.zst"
         writer, documents, tokens = None, 0, 0
         for batch in batches:
-            coded = (ids for group in text_groups(batch.column(1)) for ids in codes.encode(group))
-            for doc_id, ids in zip(batch.column(0).to_pylist(), coded):
+            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 if writer is None:
                     files, inner = pyarrow.fs.FileSystem.from_uri(path)
                     files.create_dir(os.path.dirname(inner), recursive=True)
                     writer = TokenFileWriter(files.open_output_stream(inner, compression=None), width)
-                ids += end
+                ids = codes.text(text.as_py() or "") + end
                 writer.add(doc_id, ids)
                 documents, tokens = documents + 1, tokens + len(ids) // width
         if writer:

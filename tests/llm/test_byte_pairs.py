@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from plugcast.llm import byte_pairs
+from plugcast.llm import byte_pairs, token_files
 
 #: Made-up texts with marks, runs, white space of all kinds, special tokens and other scripts.
 ODD = ["", " ", "\n\n  a", "a  b   c ", "don't we'll I'M 's", "aaaaaaaaaaaaa aaaa", "<|endoftext|>",
@@ -35,6 +35,7 @@ def test_ids_of_odd_texts(files, text):
     _, library, codec = files
     ids = numbers(codec, text)
     assert ids == library.encode(text, add_special_tokens=False).ids
+    assert ids == np.frombuffer(token_files.LibraryWords(files[0]).text(text), "<u2").tolist()
     assert codec.decode(np.array(ids, dtype=int)) == library.decode(ids, skip_special_tokens=False) == text
 
 
@@ -42,7 +43,10 @@ def test_ids_of_odd_texts(files, text):
 @given(st.lists(st.text(alphabet=st.one_of(
     st.characters(codec="utf-8", max_codepoint=0x2FFF), st.sampled_from(" \n'aeinst")), max_size=60), max_size=5))
 def test_ids_of_random_texts(files, texts):
-    _, library, codec = files
+    path, library, codec = files
+    words = token_files._codes(path)
+    assert [np.frombuffer(words.text(t), "<u2").tolist() for t in texts] == [
+        library.encode(t, add_special_tokens=False).ids for t in texts]
     found = [np.frombuffer(c, dtype=f"<u{codec.width}").tolist() for c in codec.encode(texts)]
     assert found == [library.encode(t, add_special_tokens=False).ids for t in texts]
 
