@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plugcast.functions.values import clip, floor_to_minute, round_half_even, shift_minutes
+from plugcast.functions.values import clip, floor_to_minute, physical_soc, round_half_even, shift_minutes
 from plugcast.operators import gaps as gap_ops
 from plugcast.operators import quality
+from plugcast.operators.grid import regular_series
 from plugcast.operators.sequence import SeriesSpec
 from plugcast.session import ensure_utc
 from plugcast.sources import telemetry as src
@@ -148,6 +149,12 @@ def gap_summary_per_asset(spark: SparkSession, folder: str) -> DataFrame:
     return gap_ops.gap_summary(clean, gap_ops.gap_events(clean, _spec(spark, folder)))
 
 
+def quarter_hour_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vehicle's plug state and SOC at each quarter hour, long gaps left empty."""
+    rows = _clean(spark, folder).withColumn("soc", physical_soc(F.col("soc")))
+    return regular_series(rows, spec=_spec(spark, folder))
+
+
 def events_gap_report(spark: SparkSession, folder: str, threshold: float = 240.0
                       ) -> DataFrame:
     """Gap report on the shared ``events`` table read as a keyed series."""
