@@ -36,6 +36,7 @@ CHECKSUMS = 0x80
 NO_ID = np.iinfo(np.int64).min
 #: Codes that a worker keeps, and their mean length in characters, before it starts afresh.
 CACHED_WORDS, CACHED_LENGTH = 1_500_000, 15
+MARKS = ".,;:!?"
 #: White space before a space, which then need not begin a word.
 BLANKS = re.compile(r"\s ")
 
@@ -72,7 +73,14 @@ class LibraryWords:
         self._characters = 0
 
     def _encode(self, word: str) -> bytes:
-        parts = PARTS.findall(word)
+        # Most words are letters only, or letters and one mark; the pattern parts the others.
+        letters = word[1:] if word[:1] == " " else word
+        if letters.isalpha():
+            parts = [word]
+        elif letters[:-1].isalpha() and letters[-1] in MARKS:
+            parts = [word[:-1], word[-1]]
+        else:
+            parts = PARTS.findall(word)
         if len(parts) != 1:
             return b"".join(self._next[p[1:]] if len(p) > 1 and p[0] == " " else self._first[p] for p in parts)
         self._characters += len(word)

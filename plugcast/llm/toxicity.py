@@ -153,7 +153,7 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-np.clip(self.slope * self.worst(text or "") + self.offset, -30, 30))))
 
 
-def _linear_machine(x: np.ndarray, y: np.ndarray, cost: np.ndarray, ridge: float = 1e-3) -> np.ndarray:
+def _linear_machine(x: np.ndarray, y: np.ndarray, cost: np.ndarray, ridge: float = 1.0) -> np.ndarray:
     """A linear SVM with squared hinge loss, by Newton steps on the rows inside the margin."""
     x = np.hstack([x, np.ones((len(x), 1), dtype=x.dtype)]).astype(np.float64)
     w = np.zeros(x.shape[1])

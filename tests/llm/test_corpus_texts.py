@@ -123,6 +123,9 @@ def test_held_out_accuracy(spark, data_root, module, query, label):
     rows = (scored.where("held_out").join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id")
             .where(F.col(label).isNotNull()).select(label, "predicted").collect())
     assert np.mean([r[label] == r.predicted for r in rows]) > 0.95
+    # Each class for itself, as one of them is rare.
+    found = [np.mean([r.predicted == kind for r in rows if r[label] == kind]) for kind in (0, 1)]
+    assert min(found) > 0.8
 
 
 def test_quoted_insults_stay_insults(spark):
