@@ -74,15 +74,14 @@ class LibraryWords:
 
     def _encode(self, word: str) -> bytes:
         # Most words are letters only, or letters and one mark; the pattern parts the others.
-        letters = word[1:] if word[:1] == " " else word
-        if letters.isalpha():
-            parts = [word]
-        elif letters[:-1].isalpha() and letters[-1] in MARKS:
-            parts = [word[:-1], word[-1]]
-        else:
+        spaced = word[:1] == " "
+        letters = word[1:] if spaced else word
+        if not letters.isalpha():
+            if letters[-1:] in MARKS and letters[:-1].isalpha():
+                return (self._next if spaced else self._first)[letters[:-1]] + self._first[letters[-1]]
             parts = PARTS.findall(word)
-        if len(parts) != 1:
-            return b"".join(self._next[p[1:]] if len(p) > 1 and p[0] == " " else self._first[p] for p in parts)
+            if len(parts) != 1:
+                return b"".join(self._next[p[1:]] if len(p) > 1 and p[0] == " " else self._first[p] for p in parts)
         self._characters += len(word)
         # The library's model takes texts in which a character stands for each byte.
         tokens = self._tokenize(word.encode().decode("latin-1").translate(self._characters_of))
@@ -116,7 +115,7 @@ class TokenFileWriter:
 
     def __init__(self, stream, width: int) -> None:
         self._stream, self._width = stream, width
-        self._pack = zstandard.ZstdCompressor(level=3, write_content_size=True).compress
+        self._pack = zstandard.ZstdCompressor(level=1, write_content_size=True).compress
         self._table: list[bytes] = []
         self._ids: list[int] = []
 
