@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from plugcast.functions.values import physical_soc
 from plugcast.operators import coverage, matching
-from plugcast.operators.gaps import gap_events
+from plugcast.operators import gaps as gap_ops
 from plugcast.operators.rolling import rolling_range, time_span
 from plugcast.operators.sequence import SeriesSpec
 from plugcast.plans.series import _clean, _spec
@@ -53,7 +53,7 @@ def _registered_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """
     vehicles = src.read_vehicles(spark, folder).select(
         F.col("vehicle_id").alias("asset_id"), "fleet", "registered_at")
-    return (gap_events(_clean(spark, folder), _spec(spark, folder)).join(vehicles, "asset_id")
+    return (gap_ops.gap_events(_clean(spark, folder), _spec(spark, folder)).join(vehicles, "asset_id")
             .where("timestamp_before >= registered_at"))
 
 
