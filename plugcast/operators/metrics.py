@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-AUC_BUCKETS = 1024
+#: Every score travels with the starts of all buckets until it is placed, so they are few.
+AUC_BUCKETS = 128
 
 
 def bucket_starts(value: str, buckets: int) -> Column:
