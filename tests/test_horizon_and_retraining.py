@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from plugcast.operators.features import FEATURE_COLUMNS, prepare_dataset
 from plugcast.operators.horizon import Trees
-from plugcast.plans import dataset, forecast, retraining
+from plugcast.plans import backtest, dataset, forecast, retraining
 from test_models import learnable_readings
 
 ROUNDS = 4
@@ -144,3 +144,25 @@ def test_comparison_and_retraining_run_on_a_tables_folder(spark, landing):
     assert row.promoted == (row.candidate_auc >= row.current_auc and row.candidate_mae <= row.current_mae)
     early = retraining.retrain_and_promote(spark, str(landing), "2020-01-01", days[2], ROUNDS).first()
     assert early.current_auc is None and early.current_mae is None and early.promoted is False
+
+
+def test_errors_by_lead_time_by_hand(spark):
+    rows = [(1, 0.5, 30.0, 1, 40.0, 1, 80.0), (1, 1.0, 10.0, 0, 0.0, 0, 90.0), (1, 0.3, 1.0, 1, 1.0, None, 50.0),
+            (3, 0.2, 5.0, 0, 5.0, 0, None)]
+    found = backtest.errors_by_step(spark.createDataFrame(
+        rows, "step int, plug_probability double, predicted_energy_to_full double, plug_before int, "
+              "missing_before double, is_plugged_in int, soc double"), steps=3).sort("step").collect()
+    assert tuple(found[0]) == (1, 3, 2, 0.625, 5.0, 0.0, 15.0)
+    assert tuple(found[1]) == (2, 0, 0, None, None, None, None)
+    assert tuple(found[2]) == (3, 1, 0, None, None, None, None)
+
+
+def test_backtest_starts_from_each_day_since_the_cutoff(spark, landing):
+    days = [str(r[0]) for r in learnable_readings(spark).select(F.to_date("timestamp").alias("d")).distinct().sort("d").collect()]
+    found = backtest.horizon_backtest(spark, str(landing), days[-2], ROUNDS).sort("step").collect()
+    assert [r.step for r in found] == list(range(1, 193))
+    assert all(r.forecasts == 12 for r in found)
+    assert 0 < found[0].outcomes <= 12 and found[-1].outcomes == 0 and found[-1].brier is None
+    assert 0 <= found[0].brier <= 1 and found[0].mae >= 0 and 0 <= found[0].no_change_brier <= 1
+    nothing = backtest.horizon_backtest(spark, str(landing), "2001-01-01", ROUNDS).agg(F.sum("forecasts")).first()
+    assert nothing[0] == 0
