@@ -109,8 +109,11 @@ def upsert(spark: SparkSession, arrivals: DataFrame, table: str) -> None:
     """
     ensure_utc(spark)
     files = _version_files(spark, table)
-    new = arrivals.select(*src.INGEST_COLUMNS).join(
-        _load(spark, table, files, "applied", "msg_seq bigint"), "msg_seq", "left_anti")
+    # Copies of a message agree in their arrival, so only those days can hold one that was merged before.
+    arrived = F.to_date("received_at")
+    days = {str(r[0]) for r in arrivals.select(arrived).distinct().collect()}
+    applied = _load(spark, table, [f for f in files if f.date in days], "applied", "msg_seq bigint")
+    new = arrivals.select(*src.INGEST_COLUMNS).join(applied, "msg_seq", "left_anti")
     run = uuid.uuid4().hex
     out = f"{table}/runs/{run}"
     classified = src.classify_messages(src.distinct_messages(new.select(*src.INGEST_COLUMNS))).persist()
@@ -125,12 +128,14 @@ def upsert(spark: SparkSession, arrivals: DataFrame, table: str) -> None:
         (merged.withColumn("date", F.to_date("timestamp")).repartition("date", F.pmod("_seq", F.lit(8)))
          .write.partitionBy("date").parquet(f"{out}/readings"))
         src.rejected_messages(classified).write.parquet(f"{out}/rejects")
-        classified.select("msg_seq").write.parquet(f"{out}/applied")
+        numbers = classified.select("msg_seq", arrived.alias("date"))
+        new_days = {str(r.date) for r in numbers.select("date").distinct().collect()}
+        numbers.repartition("date", F.pmod("msg_seq", F.lit(8))).write.partitionBy("date").parquet(f"{out}/applied")
     finally:
         classified.unpersist()
     listed = [tuple(f) for f in files if f.kind != "readings" or f.date not in touched]
     listed += [("readings", day, run) for day in sorted(touched)]
-    listed += [("rejects", None, run), ("applied", None, run)]
+    listed += [("applied", day, run) for day in sorted(new_days)] + [("rejects", None, run)]
     version = _current_version(spark, table) + 1
     # A stopped commit leaves an incomplete list, which this one replaces.
     spark.createDataFrame(listed, "kind string, date string, run string").coalesce(1).write.mode(
