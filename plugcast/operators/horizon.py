@@ -1,21 +1,19 @@
 """Forecasts that feed on themselves, many steps ahead, in one pass.
 
 Each step needs the forecast of the step before it. As nested DataFrame plans, 192
-steps would be 192 model transforms deep. Here the fitted trees are laid out as arrays
-once and go to the tasks, where all assets of a batch take a step together.
+steps would be 192 model transforms deep. Here the fitted trees go to the tasks as arrays, where all assets of a batch take a step together.
 """
 
 from __future__ import annotations
 
-import math
-import re
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plugcast.operators.boosting import Trees, probability
+
 #: Assets that take their steps together.
 BATCH = 500
 MICROS_PER_DAY = 86_400_000_000
@@ -23,65 +21,6 @@ STEPS = "asset_id string, step int, target_time timestamp, plug_probability doub
         "predicted_energy_to_full double"
 
 
-@dataclass
-class Trees:
-    """Boosted trees as complete binary trees: the children of node i are 2i + 1 and 2i + 2."""
-
-    feature: np.ndarray
-    threshold: np.ndarray
-    value: np.ndarray
-    weights: np.ndarray
-
-    @classmethod
-    def of(cls, model) -> Trees:
-        """The trees of a fitted MLlib model, read from its description."""
-        line = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)|Tree \d+ \(weight \S+\):")
-        nodes = [m.groups() for m in line.finditer(model.toDebugString)]
-        roots, at = [], 0
-
-        def subtree() -> tuple:
-            # A split is followed by all of its left side, then by all of its right side.
-            nonlocal at
-            feature, threshold, value = nodes[at]
-            at += 1
-            return (float(value),) if value else (int(feature), float(threshold), subtree(), subtree())
-
-        while at < len(nodes):
-            at += 1
-            roots.append(subtree())
-        depth = max(_depth(r) for r in roots)
-        inner = (1 << depth) - 1
-        trees = cls(np.zeros((len(roots), inner), np.int64), np.zeros((len(roots), inner)),
-                    np.zeros((len(roots), inner + 1)), np.array(model.treeWeights))
-        for tree, root in enumerate(roots):
-            trees._place(tree, 0, root)
-        return trees
-
-    def _place(self, tree: int, at: int, node: tuple) -> None:
-        """Lay out a subtree; a leaf above the last level is repeated below itself."""
-        inner = self.feature.shape[1]
-        if at >= inner:
-            self.value[tree, at - inner] = node[0]
-            return
-        if len(node) > 1:
-            self.feature[tree, at], self.threshold[tree, at] = node[:2]
-        for side in (1, 2):
-            self._place(tree, 2 * at + side, node[side + 1] if len(node) > 1 else node)
-
-    def sum(self, rows: np.ndarray) -> np.ndarray:
-        """The weighted sum of all trees for each row of features."""
-        tree = np.arange(len(self.weights))[:, None]
-        row = np.arange(len(rows))[None, :]
-        node = np.zeros((len(self.weights), len(rows)), dtype=np.int64)
-        for _ in range(int(math.log2(self.feature.shape[1] + 1))):
-            node = 2 * node + 1 + (rows[row, self.feature[tree, node]] > self.threshold[tree, node])
-        return self.weights @ self.value[tree, node - self.feature.shape[1]]
-
-
-def _depth(node: tuple) -> int:
-    return 1 + max(map(_depth, node[2:])) if len(node) > 1 else 0
-
-
 def roll_forward(origins: DataFrame, plug: Trees, energy: Trees, steps: int = 192,
                  minutes: int = 15, key: list[str] | None = None) -> DataFrame:
     """Both forecasts for ``steps`` times that lie ``minutes`` apart.
@@ -109,7 +48,7 @@ def roll_forward(origins: DataFrame, plug: Trees, energy: Trees, steps: int = 19
                         rows = np.column_stack([
                             socs[0], socs[0] - socs[1], time % MICROS_PER_DAY // 3_600_000_000,
                             (time // MICROS_PER_DAY + 3) % 7, socs[1], socs[2], socs[3]])
-                        chance = 1.0 - 1.0 / (1.0 + np.exp(2.0 * plug.sum(rows)))
+                        chance = probability(plug.sum(rows))
                         missing = energy.sum(rows)
                         socs = socs[:3]
                     target = pa.array(at.astype(np.int64) + step * minutes * 60_000_000)

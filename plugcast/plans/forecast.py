@@ -1,4 +1,4 @@
-"""Fleet-wide forecasting with MLlib: train, persist, batch-score, evaluate.
+"""Fleet-wide forecasting with boosted trees: train, persist, batch-score, evaluate.
 
 Two global models, not one per vehicle:
 
@@ -17,20 +17,18 @@ same rows for both models; there is no refit on all rows.
 from __future__ import annotations
 
 import hashlib
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plugcast.operators import metrics
+from plugcast.operators.boosting import LOG, SQUARED, BoostedTreesModel, Trees, boost
 from plugcast.operators.features import FEATURE_COLUMNS
-from plugcast.operators.horizon import STEPS, Trees, roll_forward
+from plugcast.operators.horizon import STEPS, roll_forward
 from plugcast.plans.dataset import landing_tag, prepared, stored_features, with_holdout
 from plugcast.session import checkpoint_root, exists, run_folder
 from plugcast.sources.files import read_csv, write_csv, write_json_record
@@ -39,64 +37,34 @@ PLUG_MODEL = "plug_model"
 ENERGY_MODEL = "energy_model"
 DEFAULT_ROUNDS = 200
 DEFAULT_STEP = 0.05
-SEED = 42
-
-
-def _trees(rounds: int, step: float) -> dict:
-    return dict(maxIter=rounds, stepSize=step, seed=SEED, maxDepth=5,
-                minInstancesPerNode=20, maxBins=255, checkpointInterval=10)
 
 
 def assembler() -> VectorAssembler:
     return VectorAssembler(inputCols=FEATURE_COLUMNS, outputCol="features")
 
 
-def plug_classifier(rounds: int = DEFAULT_ROUNDS, step: float = DEFAULT_STEP) -> GBTClassifier:
-    return (GBTClassifier(featuresCol="features", labelCol="plug_label",
-                          predictionCol="plug_prediction", **_trees(rounds, step))
-            .setProbabilityCol("plug_prob_vec").setRawPredictionCol("plug_raw"))
-
-
-def energy_regressor(rounds: int = DEFAULT_ROUNDS, step: float = DEFAULT_STEP) -> GBTRegressor:
-    return GBTRegressor(featuresCol="features", labelCol="energy_to_full_future",
-                        predictionCol="predicted_energy_to_full", lossType="squared",
-                        **_trees(rounds, step))
-
-
 def score(plug: PipelineModel, energy: PipelineModel, df: DataFrame) -> DataFrame:
     """Add ``plug_probability``, ``plug_class`` and ``predicted_energy_to_full``.
 
-    Both models are JVM-side transforms on the same rows, so scoring is two
-    narrow projections per partition; nothing leaves the executors.
+    Both models are narrow transforms on the same rows; nothing leaves the executors.
     """
     scored = plug.transform(df)
-    scored = scored.withColumns({
-        "plug_probability": vector_to_array(F.col("plug_prob_vec"))[1],
-        "plug_class": F.col("plug_prediction").cast("int"),
-    }).drop("features", "plug_prob_vec", "plug_raw", "plug_prediction")
+    if "plug_prob_vec" in scored.columns:
+        # MLlib's classifiers give the probabilities of all classes.
+        scored = scored.withColumn("plug_probability", vector_to_array(F.col("plug_prob_vec"))[1]).drop(
+            "features", "plug_prob_vec", "plug_raw", "plug_prediction")
+    scored = scored.withColumn("plug_class", (F.col("plug_probability") > 0.5).cast("int"))
     return energy.transform(scored).drop("features")
 
 
 def fit_models(train: DataFrame, rounds: int = DEFAULT_ROUNDS, step: float = DEFAULT_STEP
                ) -> tuple[PipelineModel, PipelineModel]:
-    """Fit both pipelines (assembler + boosted trees) on the same training rows.
-
-    The feature vectors and both labels are assembled once into a compact
-    cached frame that every boosting round rereads; the two ensembles are
-    fitted concurrently, as two independent streams of Spark jobs.
-    """
-    vectors = assembler()
-    compact = vectors.transform(train).select(
-        "features", F.col("plug_future").cast("double").alias("plug_label"),
-        "energy_to_full_future").persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        with ThreadPoolExecutor(max_workers=2) as pool:
-            plug = pool.submit(plug_classifier(rounds, step).fit, compact)
-            energy = pool.submit(energy_regressor(rounds, step).fit, compact)
-            return (PipelineModel([vectors, plug.result()]),
-                    PipelineModel([vectors, energy.result()]))
-    finally:
-        compact.unpersist()
+    """Fit both boosted-tree models on the same training rows, in the same passes over them."""
+    losses = {"plug_future": LOG, "energy_to_full_future": SQUARED}
+    outputs = ("plug_probability", "predicted_energy_to_full")
+    return tuple(
+        PipelineModel([BoostedTreesModel(inputCols=FEATURE_COLUMNS, outputCol=output, trees=trees.to_json(), loss=loss)])
+        for trees, loss, output in zip(boost(train, FEATURE_COLUMNS, losses, rounds, step), losses.values(), outputs))
 
 
 def holdout_metrics(plug: PipelineModel, energy: PipelineModel, test: DataFrame) -> DataFrame:
@@ -147,7 +115,7 @@ def model_store(spark: SparkSession, folder: str, horizon: int, rounds: int) ->
 
     The place depends on the rows themselves, so new telemetry leads to a new fit.
     """
-    tag = hashlib.sha1(f"{landing_tag(spark, folder)}|{horizon}|{rounds}|{DEFAULT_STEP}|{SEED}".encode()).hexdigest()
+    tag = hashlib.sha1(f"{landing_tag(spark, folder)}|{horizon}|{rounds}|{DEFAULT_STEP}|binned".encode()).hexdigest()
     return f"{checkpoint_root(spark)}/plugcast/models/{tag[:16]}"
 
 
