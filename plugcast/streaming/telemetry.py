@@ -185,33 +185,43 @@ class FinalizingSink:
         final = stored.where(window).drop("batch", "date")
         if self.dedupe:
             final = dedupe_keep_last(final)
-        published = self.emit(final, tail)
-        _write_batch(published, self.output, batch_id)
         if self.tail > 0:
-            # A reading is among its asset's last k when nothing lies k rows
-            # after it; the split-aware lookup keeps a hot asset spread out.
-            combined = split_series(tail.unionByName(final.select(*tail.columns)))
-            marked = neighbours(combined, {"_after": ("_seq", self.tail)}).df
-            new_tail = marked.where(F.col("_after").isNull()).select(*tail.columns)
-        else:
-            new_tail = tail
-        _write_batch(new_tail.withColumn("batch", F.lit(batch_id)), self.tails, batch_id)
+            # Read for the output and again for the tails.
+            final = final.persist()
+        try:
+            _write_batch(self.emit(final, tail), self.output, batch_id)
+            _write_batch(self._last_readings(final, tail).withColumn("batch", F.lit(batch_id)), self.tails, batch_id)
+        finally:
+            final.unpersist()
         spark.createDataFrame(
             [(watermark, batch_id)],
             "watermark bigint, batch int",
         ).write.mode("overwrite").parquet(f"{self.progress}/batch={batch_id:09d}")
 
+    def _last_readings(self, final: DataFrame, tail: DataFrame) -> DataFrame:
+        """Each asset's last ``tail`` readings up to now."""
+        both = tail.unionByName(final.select(*tail.columns))
+        if self.tail == 1:
+            last = F.max_by(F.struct(*tail.columns), F.struct("timestamp", "_seq"))
+            return both.groupBy("asset_id").agg(last.alias("_last")).select("_last.*")
+        if self.tail > 1:
+            # A reading is among its asset's last k when nothing lies k rows
+            # after it; the split-aware lookup keeps a hot asset spread out.
+            marked = neighbours(split_series(both), {"_after": ("_seq", self.tail)}).df
+            return marked.where(F.col("_after").isNull()).select(*tail.columns)
+        return tail
+
     def results(self) -> DataFrame:
         return _read_batches(self.spark, self.output, self.output_schema).drop("batch")
 
 
 def gap_alert_rows(final: DataFrame, tail: DataFrame) -> DataFrame:
-    """Gaps closed by newly final readings, against each asset's last final one."""
+    """Gaps closed by newly final readings, against each asset's last final one.
+
+    That one lies before all the new ones, so it closes no gap itself.
+    """
     series = tail.unionByName(final.select(*tail.columns))
-    events = gap_ops.gap_events(series.select(*src.READING_COLUMNS))
-    new = final.select("asset_id", F.col("_seq").alias("_new_seq"))
-    return events.join(new, (events["asset_id"] == new["asset_id"])
-                       & (events["_seq"] == new["_new_seq"]), "left_semi")
+    return gap_ops.gap_events(series.select(*src.READING_COLUMNS))
 
 
 GAP_ALERT_SCHEMA = ("asset_id string, _seq bigint, timestamp_before timestamp, "
@@ -274,7 +284,9 @@ def feature_rows(plug_model, energy_model):
     from plugcast.plans.forecast import score
 
     def emit(final: DataFrame, tail: DataFrame) -> DataFrame:
-        series = tail.unionByName(final.select(*tail.columns)).select(*src.READING_COLUMNS)
+        columns = src.READING_COLUMNS
+        series = (tail.select(*columns, F.lit(False).alias("_new"))
+                  .unionByName(final.select(*columns, F.lit(True).alias("_new"))))
         ss = neighbours(split_series(series), {
             "_prev_time": ("timestamp", -1), "soc_lag_1": ("soc", -1),
             "soc_lag_2": ("soc", -2), "soc_lag_3": ("soc", -3)})
@@ -287,11 +299,8 @@ def feature_rows(plug_model, energy_model):
             "hour": hour_of_day(F.col("timestamp")),
             "day_of_week": day_of_week(F.col("timestamp")),
         }).drop("_prev_time", PART)
-        new = final.select("asset_id", F.col("_seq").alias("_new_seq"))
-        feats = feats.join(new, (feats["asset_id"] == new["asset_id"])
-                           & (feats["_seq"] == new["_new_seq"]), "left_semi")
-        complete = feats.na.drop("any", subset=["soc", "soc_delta", "soc_lag_1", "soc_lag_2",
-                                                "soc_lag_3"])
+        complete = feats.where("_new").na.drop("any", subset=["soc", "soc_delta", "soc_lag_1", "soc_lag_2",
+                                                              "soc_lag_3"])
         return score(plug_model, energy_model, complete).select(
             "asset_id", "timestamp", "_seq", "soc", "soc_delta", "hour", "day_of_week",
             "soc_lag_1", "soc_lag_2", "soc_lag_3", "plug_probability",
