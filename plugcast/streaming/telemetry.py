@@ -242,7 +242,7 @@ def gap_alert_stream(spark: SparkSession, landing_dir: str, out_dir: str,
 
 def hourly_partials(final: DataFrame, tail: DataFrame) -> DataFrame:
     """Partial hourly aggregates of newly final readings (one per message)."""
-    rows = final.dropDuplicates(["_seq"])
+    rows = src.distinct_messages(final)
     return (rows.groupBy("asset_id", F.date_trunc("hour", "timestamp").alias("window_start"))
             .agg(F.count(F.lit(1)).alias("readings"),
                  F.count("is_plugged_in").alias("plug_known"),
