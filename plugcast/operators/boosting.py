@@ -3,8 +3,9 @@
 Features are cut into at most 255 bins once, so a row takes a byte per feature. The rows stay
 in the executors as blocks of columns. A job sends the current trees out and brings back, per
 node, feature and bin, how many rows there are and the sum of what is left to explain; the best
-splits follow from these sums, whose size does not depend on the number of rows. The
-forecasts so far are stored with the blocks.
+splits follow from these sums, whose size does not depend on the number of rows. Below the
+root only the smaller child of each node is summed: the other one is what is left of the node.
+The forecasts so far are stored with the blocks.
 
 The first tree learns the labels themselves, every later one the loss gradient, at ``step``
 of its size. Labels of the log loss are 0 and 1; the sum of its trees is half the log odds.
@@ -159,6 +160,28 @@ def node_sums(bins: np.ndarray, rest: np.ndarray, place: np.ndarray, nodes: int)
     return np.stack([rows, both - rows * unit]).reshape(2, len(bins), nodes, 256)
 
 
+def right_is_smaller(sums: np.ndarray, feature: np.ndarray, cut: np.ndarray) -> np.ndarray:
+    """Whether fewer rows of each node go right than left."""
+    rows = sums[0, feature, np.arange(len(feature))]
+    return 2 * (rows * (np.arange(256) <= cut[:, None])).sum(axis=1) >= rows.sum(axis=1)
+
+
+def smaller_child_sums(bins: np.ndarray, rest: np.ndarray, place: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The sums of one child of each node above: the right one where ``right`` is true."""
+    counted = np.flatnonzero(np.stack([~right, right], axis=1).reshape(-1).take(place))
+    if not len(counted):
+        return np.zeros((2, len(bins), len(right), 256))
+    return node_sums(bins.take(counted, axis=1), rest[counted], place[counted] >> 1, len(right))
+
+
+def both_children(whole: np.ndarray, smaller: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The sums of all children, from those of the nodes above and of one child of each."""
+    other = whole - smaller
+    side = right[:, None]
+    pairs = np.stack([np.where(side, other, smaller), np.where(side, smaller, other)], axis=3)
+    return pairs.reshape(*whole.shape[:2], 2 * len(right), 256)
+
+
 def best_splits(sums: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Feature and cut of each node's best split, and the mean rest left and right of it."""
     nodes = np.arange(sums.shape[2])
@@ -239,14 +262,18 @@ def boost(rows: DataFrame, features: list[str], targets: dict[str, str], rounds:
                 if at % ANCHOR == 0:
                     done.append(anchor)
                     anchor = state
+            known, smaller = [], []
             for level in range(depth):
                 nodes = 1 << level
                 growing = [(t.feature[at, :nodes - 1], t.cut[at, :nodes - 1]) for t in trees]
-                found = sum(state.mapPartitions(_level_sums(growing, losses, level, at == 0)).collect())
+                found = sum(state.mapPartitions(_level_sums(growing, smaller, losses, level, at == 0)).collect())
                 while done:
                     done.pop().unpersist()
-                for tree, sums in zip(trees, found):
+                known = [both_children(*three) for three in zip(known, found, smaller)] if level else found
+                smaller = []
+                for tree, sums in zip(trees, known):
                     feature, cut, sides = best_splits(sums, least)
+                    smaller.append(right_is_smaller(sums, feature, cut))
                     tree.feature[at, nodes - 1:2 * nodes - 1], tree.cut[at, nodes - 1:2 * nodes - 1] = feature, cut
                     if level == depth - 1:
                         tree.value[at] = sides.reshape(-1) * (step if at else 1.0)
@@ -256,14 +283,27 @@ def boost(rows: DataFrame, features: list[str], targets: dict[str, str], rounds:
     return trees
 
 
-def _level_sums(growing: list[tuple], losses: list[str], level: int, first: bool):
-    """The sums of one level over all blocks of a partition, for each target's growing tree."""
+def _level_sums(growing: list[tuple], smaller: list[np.ndarray], losses: list[str], level: int, first: bool):
+    """The sums of one level over all blocks of a partition, for each target's growing tree.
+
+    Below the root these are the sums of each node's smaller child.
+    """
+    def sums_of(block: Block, target: int) -> np.ndarray:
+        rest = block.unexplained(target, losses[target], first)
+        place = places(block.bins, *growing[target], level)
+        return (smaller_child_sums(block.bins, rest, place, smaller[target]) if level
+                else node_sums(block.bins, rest, place, 1))
+
     def run(blocks: Iterable[Block]) -> Iterator[np.ndarray]:
+        import gc
+
+        # Python looks for garbage after every task. Searching all loaded modules again each
+        # time takes longer than a short task, so they are left out from the first one on.
+        if not gc.get_freeze_count():
+            gc.freeze()
         total = None
         for block in blocks:
-            sums = np.stack([node_sums(block.bins, block.unexplained(i, loss, first),
-                                       places(block.bins, *growing[i], level), 1 << level)
-                             for i, loss in enumerate(losses)])
+            sums = np.stack([sums_of(block, i) for i in range(len(losses))])
             total = sums if total is None else total + sums
         if total is not None:
             yield total

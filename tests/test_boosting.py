@@ -50,3 +50,19 @@ def test_both_models_share_one_short_job_per_level(spark):
     forecast.fit_models(rows, rounds=8)
     assert len(set(tracker.getJobIdsForGroup(None)) - before) <= 8 * 5 + 8
     rows.unpersist()
+
+
+def test_counting_the_smaller_children_gives_the_sums_of_all():
+    random = np.random.default_rng(2)
+    bins, rest = random.integers(0, 255, (3, 900)).astype(np.uint8), random.normal(size=900)
+    feature, cut = np.array([0, 1, 2]), np.array([60, 200, boosting.NO_SPLIT], np.uint8)
+    above = boosting.node_sums(bins, rest, boosting.places(bins, feature, cut, 1), 2)
+    place = boosting.places(bins, feature, cut, 2)
+    right = boosting.right_is_smaller(above, feature[1:], cut[1:])
+    assert right.tolist() == [True, True]
+    smaller = boosting.smaller_child_sums(bins, rest, place, right)
+    assert 0 < smaller[0, 0].sum() < np.count_nonzero(place < 2) / 2
+    both = boosting.both_children(above, smaller, right)
+    np.testing.assert_allclose(both, boosting.node_sums(bins, rest, place, 4), atol=1e-6)
+    left = boosting.smaller_child_sums(bins, rest, place, ~right)
+    np.testing.assert_allclose(boosting.both_children(above, left, ~right), both, atol=1e-6)
