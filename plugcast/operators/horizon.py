@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from plugcast.operators.boosting import Trees, probability
 
-#: Assets that take their steps together.
-BATCH = 500
+#: Assets that take their steps together: with few, starting each tree costs more than the rows.
+BATCH = 8_000
 MICROS_PER_DAY = 86_400_000_000
 STEPS = "asset_id string, step int, target_time timestamp, plug_probability double, " \
         "predicted_energy_to_full double"
@@ -59,6 +59,7 @@ def roll_forward(origins: DataFrame, plug: Trees, energy: Trees, steps: int = 19
 
     types = dict(origins.dtypes)
     schema = ", ".join([*(f"{k} {types[k]}" for k in key), STEPS.split(", ", 1)[1]])
-    # A few bytes lead to much work here, so the rows are spread whatever their size.
-    parts = int(origins.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # A few bytes lead to much work here, so the rows are spread over all cores whatever their
+    # size, but no further, as a task takes its rows through each tree together.
+    parts = origins.sparkSession.sparkContext.defaultParallelism
     return origins.select(*key, *used).repartition(parts, *key).mapInArrow(run, schema)

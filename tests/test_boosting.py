@@ -6,6 +6,7 @@ import numpy as np
 
 from plugcast.operators import boosting
 from plugcast.operators.features import prepare_dataset
+from plugcast.operators.horizon import roll_forward
 from plugcast.plans import forecast
 from test_models import learnable_readings
 
@@ -66,3 +67,19 @@ def test_counting_the_smaller_children_gives_the_sums_of_all():
     np.testing.assert_allclose(both, boosting.node_sums(bins, rest, place, 4), atol=1e-6)
     left = boosting.smaller_child_sums(bins, rest, place, ~right)
     np.testing.assert_allclose(boosting.both_children(above, left, ~right), both, atol=1e-6)
+
+
+def test_series_of_a_task_go_through_each_tree_together(spark):
+    tree = boosting.Trees([np.array([50.0])] * 7, np.zeros((1, 1), int), np.zeros((1, 1), np.uint8), np.array([[1.0, 2.0]]))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    origins = spark.range(100).selectExpr(
+        "string(id) AS asset_id", "timestamp_seconds(0) AS timestamp", "0.5D AS plug_probability",
+        "10.0D AS predicted_energy_to_full", "20.0D AS soc", "20.0D AS soc_lag_1", "20.0D AS soc_lag_2")
+    cores = spark.sparkContext.defaultParallelism
+    spark.conf.set("spark.sql.shuffle.partitions", 4 * cores)
+    try:
+        rolled = roll_forward(origins, tree, tree, steps=3)
+        assert rolled.rdd.getNumPartitions() == cores
+        assert rolled.count() == 300
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
