@@ -57,27 +57,43 @@ def _run(query_builder, checkpoint: str, available_now: bool):
     return query
 
 
+SEEN_SCHEMA = "msg_seq bigint, received_at timestamp, batch int, arrived string"
+
+
+def seen_messages(stored: DataFrame, spans: list[tuple]) -> DataFrame:
+    """Numbers of stored messages that arrived within ``spans``: a date, its first and its last arrival in microseconds.
+
+    Messages stored without their arrival time count for the whole date.
+    """
+    within = F.lit(False)
+    for date, first, last in spans:
+        inside = F.unix_micros("received_at").between(F.lit(first), F.lit(last))
+        within = within | ((F.col("arrived") == F.lit(date)) & F.coalesce(inside, F.lit(True)))
+    return stored.where(F.col("arrived").isin([date for date, _, _ in spans]) & within).select("msg_seq")
+
+
 def ingest_stream(spark: SparkSession, landing_dir: str, out_dir: str,
                   files_per_trigger: int = 1, available_now: bool = True):
     """Validate landing messages continuously into readings and a quarantine.
 
     Redelivered messages are identical, so they share ``received_at``. Each
-    batch is compared with the stored message numbers of its own arrival dates,
+    batch is compared with the stored message numbers of its own span of arrivals,
     so a copy is dropped however late it comes, and a late file loses nothing.
+    In arrival order that span hardly overlaps with earlier ones, so few are read.
     Outputs: ``out_dir/readings`` and ``out_dir/rejects`` (one folder per batch).
     """
     stream = landing_stream(spark, landing_dir, files_per_trigger)
     messages = f"{out_dir}/messages"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        arrived = F.date_format("received_at", "yyyy-MM-dd")
-        dates = [r[0] for r in batch.select(arrived).distinct().collect()]
-        seen = (_read_batches(spark, messages, "msg_seq bigint, batch int, arrived string")
-                .where((F.col("batch") < batch_id) & F.col("arrived").isin(dates)).select("msg_seq"))
-        new = src.distinct_messages(batch.join(seen, "msg_seq", "left_anti").select(*batch.columns))
+        arrived, received = F.date_format("received_at", "yyyy-MM-dd"), F.unix_micros("received_at")
+        spans = batch.groupBy(arrived).agg(F.min(received), F.max(received)).collect()
+        seen = seen_messages(_read_batches(spark, messages, SEEN_SCHEMA).where(F.col("batch") < batch_id), spans)
+        columns = src.INGEST_COLUMNS
+        new = src.distinct_messages(batch.select(*columns).join(seen, "msg_seq", "left_anti").select(*columns))
         classified = src.classify_messages(new).persist()
         try:
-            (classified.select("msg_seq", arrived.alias("arrived")).write.mode("overwrite")
+            (classified.select("msg_seq", "received_at", arrived.alias("arrived")).write.mode("overwrite")
              .option("partitionOverwriteMode", "static").partitionBy("arrived")
              .parquet(f"{messages}/batch={batch_id:09d}"))
             _write_batch(src.canonical_readings(classified), f"{out_dir}/readings", batch_id)
