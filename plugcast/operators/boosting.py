@@ -13,9 +13,11 @@ of its size. Labels of the log loss are 0 and 1; the sum of its trees is half th
 
 from __future__ import annotations
 
+import gc
 import json
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
+from functools import cache
 
 import numpy as np
 from pyspark import StorageLevel, keyword_only
@@ -283,6 +285,16 @@ def boost(rows: DataFrame, features: list[str], targets: dict[str, str], rounds:
     return trees
 
 
+@cache
+def leave_modules_out_of_garbage_search() -> None:
+    """Keep what a worker has loaded so far out of Python's search for garbage, once per process.
+
+    That search follows every task, and over all modules it takes longer than a short one.
+    Counting what is left out takes about as long, so it is only remembered that it was done.
+    """
+    gc.freeze()
+
+
 def _level_sums(growing: list[tuple], smaller: list[np.ndarray], losses: list[str], level: int, first: bool):
     """The sums of one level over all blocks of a partition, for each target's growing tree.
 
@@ -295,12 +307,7 @@ def _level_sums(growing: list[tuple], smaller: list[np.ndarray], losses: list[st
                 else node_sums(block.bins, rest, place, 1))
 
     def run(blocks: Iterable[Block]) -> Iterator[np.ndarray]:
-        import gc
-
-        # Python looks for garbage after every task. Searching all loaded modules again each
-        # time takes longer than a short task, so they are left out from the first one on.
-        if not gc.get_freeze_count():
-            gc.freeze()
+        leave_modules_out_of_garbage_search()
         total = None
         for block in blocks:
             sums = np.stack([sums_of(block, i) for i in range(len(losses))])

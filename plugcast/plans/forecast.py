@@ -33,6 +33,7 @@ from plugcast.plans.dataset import landing_tag, prepared, stored_features, with_
 from plugcast.session import checkpoint_root, exists, run_folder
 from plugcast.sources.files import read_csv, write_csv, write_json_record
 
+LABELS = ["plug_future", "energy_to_full_future"]
 PLUG_MODEL = "plug_model"
 ENERGY_MODEL = "energy_model"
 DEFAULT_ROUNDS = 200
@@ -60,7 +61,7 @@ def score(plug: PipelineModel, energy: PipelineModel, df: DataFrame) -> DataFram
 def fit_models(train: DataFrame, rounds: int = DEFAULT_ROUNDS, step: float = DEFAULT_STEP
                ) -> tuple[PipelineModel, PipelineModel]:
     """Fit both boosted-tree models on the same training rows, in the same passes over them."""
-    losses = {"plug_future": LOG, "energy_to_full_future": SQUARED}
+    losses = dict(zip(LABELS, (LOG, SQUARED)))
     outputs = ("plug_probability", "predicted_energy_to_full")
     return tuple(
         PipelineModel([BoostedTreesModel(inputCols=FEATURE_COLUMNS, outputCol=output, trees=trees.to_json(), loss=loss)])
@@ -68,8 +69,20 @@ def fit_models(train: DataFrame, rounds: int = DEFAULT_ROUNDS, step: float = DEF
 
 
 def holdout_metrics(plug: PipelineModel, energy: PipelineModel, test: DataFrame) -> DataFrame:
-    """AUC, confusion counts, MAE and RMSE of both models on the holdout (one row)."""
-    scored = score(plug, energy, test)
+    """AUC, confusion counts, MAE and RMSE of both models on the holdout (one row).
+
+    The metrics read the forecasts several times, so these are made once and held until all are known.
+    """
+    scored = score(plug, energy, test).select(
+        *LABELS, "plug_probability", "plug_class", "predicted_energy_to_full").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        found = _metrics(scored)
+        return test.sparkSession.createDataFrame(found.collect(), found.schema)
+    finally:
+        scored.unpersist()
+
+
+def _metrics(scored: DataFrame) -> DataFrame:
     auc = metrics.roc_auc(scored, "plug_future", "plug_probability").select("auc").scalar()
     residual = F.col("energy_to_full_future") - F.col("predicted_energy_to_full")
     a, p = F.col("plug_future"), F.col("plug_class")
@@ -83,6 +96,11 @@ def holdout_metrics(plug: PipelineModel, energy: PipelineModel, test: DataFrame)
     ).select(auc.alias("auc"), "tn", "fp", "fn", "tp", "mae", "rmse")
 
 
+def _learning_rows(dataset: DataFrame) -> DataFrame:
+    """What fitting and the holdout metrics read of the split dataset."""
+    return with_holdout(dataset).select(*FEATURE_COLUMNS, *LABELS, "is_test")
+
+
 def train_and_save(dataset: DataFrame, out_dir: str, rounds: int = DEFAULT_ROUNDS,
                    step: float = DEFAULT_STEP) -> DataFrame:
     """Fit on the non-holdout rows, save both models and the metrics JSON.
@@ -90,7 +108,7 @@ def train_and_save(dataset: DataFrame, out_dir: str, rounds: int = DEFAULT_ROUND
     The split dataset is persisted once; boosting iterates over it many times.
     Returns the metrics as written: ``plug_model_auc``, ``energy_model_mae``.
     """
-    split = with_holdout(dataset).persist(StorageLevel.MEMORY_AND_DISK)
+    split = _learning_rows(dataset).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         plug, energy = fit_models(split.where(~F.col("is_test")), rounds, step)
         plug.write().overwrite().save(f"{out_dir}/{PLUG_MODEL}")
@@ -198,7 +216,7 @@ def horizon_forecast_48h(spark: SparkSession, folder: str, rounds: int = DEFAULT
 def evaluate_models(spark: SparkSession, folder: str, rounds: int = DEFAULT_ROUNDS
                     ) -> DataFrame:
     """Fit on the horizon-1 dataset; holdout AUC, confusion counts, MAE, RMSE."""
-    split = with_holdout(prepared(spark, folder, 1)).persist(StorageLevel.MEMORY_AND_DISK)
+    split = _learning_rows(prepared(spark, folder, 1)).persist(StorageLevel.MEMORY_AND_DISK)
     plug, energy = fit_models(split.where(~F.col("is_test")), rounds)
     # The one-row summary is written out so the split can be released.
     out = f"{run_folder(spark, 'evaluate_models')}/metrics"

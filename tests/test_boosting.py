@@ -83,3 +83,13 @@ def test_series_of_a_task_go_through_each_tree_together(spark):
         assert rolled.count() == 300
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_modules_are_taken_out_of_the_garbage_search_once_per_process(monkeypatch):
+    done = []
+    monkeypatch.setattr("gc.freeze", lambda: done.append(True))
+    monkeypatch.setattr("gc.get_freeze_count", lambda: done.append("counted"))
+    boosting.leave_modules_out_of_garbage_search.cache_clear()
+    for _ in range(3):
+        assert list(boosting._level_sums([], [], [], 0, True)([])) == []
+    assert done == [True]

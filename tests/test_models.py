@@ -52,3 +52,34 @@ def test_models_beat_constant_predictors(spark, tmp_path):
     probs = first.agg(F.min("plug_probability"), F.max("plug_probability")).first()
     assert 0.0 <= probs[0] <= probs[1] <= 1.0
     split.unpersist(blocking=True)
+
+
+class CountingModel:
+    """Forecasts 0.25 for each row and counts the rows it was asked for."""
+
+    def __init__(self, spark, output):
+        self.asked, self.output = spark.sparkContext.accumulator(0), output
+
+    def transform(self, df):
+        asked = self.asked
+
+        @F.udf("double")
+        def forecast_of(soc):
+            asked.add(1)
+            return 0.25
+
+        return df.withColumn(self.output, forecast_of("soc"))
+
+
+def test_holdout_metrics_make_each_forecast_once(spark):
+    rows = spark.createDataFrame([(float(i), i % 2, 10.0) for i in range(40)],
+                                 "soc double, plug_future int, energy_to_full_future double")
+    plug, energy = CountingModel(spark, "plug_probability"), CountingModel(spark, "predicted_energy_to_full")
+    found = forecast.holdout_metrics(plug, energy, rows).first()
+    assert (found.auc, found.tn, found.fp, found.fn, found.tp, found.mae, found.rmse) == (0.5, 20, 0, 20, 0, 9.75, 9.75)
+    assert (plug.asked.value, energy.asked.value) == (40, 40)
+
+
+def test_training_holds_only_what_it_reads(spark):
+    split = forecast._learning_rows(prepare_dataset(learnable_readings(spark)))
+    assert split.columns == [*forecast.FEATURE_COLUMNS, "plug_future", "energy_to_full_future", "is_test"]
