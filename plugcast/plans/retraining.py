@@ -168,7 +168,12 @@ def baseline_comparison(spark: SparkSession, folder: str, rounds: int = forecast
         for name, models in (("trees", forecast.fit_models(train, rounds)), ("linear", _linear_models(train))):
             scored = scored.unionByName(forecast.score(*models, test).select(
                 F.lit(name).alias("model"), *forecasts, *outcomes))
-        compare_forecasts(scored).write.parquet(out)
+        # The comparison reads the forecasts several times.
+        scored = scored.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            compare_forecasts(scored).write.parquet(out)
+        finally:
+            scored.unpersist()
     finally:
         rows.unpersist()
     return spark.read.parquet(out)

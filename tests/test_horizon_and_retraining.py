@@ -9,9 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from plugcast.operators.features import FEATURE_COLUMNS, prepare_dataset
+from plugcast.operators.holdout import latest_flags
 from plugcast.operators.horizon import Trees
 from plugcast.plans import backtest, dataset, forecast, retraining
-from test_models import learnable_readings
+from test_models import CountingModel, learnable_readings
 
 ROUNDS = 4
 
@@ -146,6 +147,15 @@ def test_comparison_and_retraining_run_on_a_tables_folder(spark, landing):
     assert early.current_auc is None and early.current_mae is None and early.promoted is False
 
 
+def test_compared_forecasts_are_made_once(spark, landing, monkeypatch):
+    pairs = [(CountingModel(spark, "plug_probability"), CountingModel(spark, "predicted_energy_to_full")) for _ in range(2)]
+    monkeypatch.setattr(forecast, "fit_models", lambda *_: pairs[0])
+    monkeypatch.setattr(retraining, "_linear_models", lambda *_: pairs[1])
+    assert retraining.baseline_comparison(spark, str(landing), ROUNDS).count() == 3
+    held_out = latest_flags(dataset.stored_features(spark, str(landing))).where("is_test").count()
+    assert held_out and {model.asked.value for pair in pairs for model in pair} == {held_out}
+
+
 def test_errors_by_lead_time_by_hand(spark):
     rows = [(1, 0.5, 30.0, 1, 40.0, 1, 80.0), (1, 1.0, 10.0, 0, 0.0, 0, 90.0), (1, 0.3, 1.0, 1, 1.0, None, 50.0),
             (3, 0.2, 5.0, 0, 5.0, 0, None)]
