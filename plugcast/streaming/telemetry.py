@@ -28,6 +28,8 @@ from plugcast.session import exists
 from plugcast.sources import telemetry as src
 
 LATE_HOURS = 48
+#: Files that a batch stores for one date at most; later batches read them all again.
+FILES_PER_DATE = 4
 
 
 def landing_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int = 1
@@ -164,8 +166,9 @@ class FinalizingSink:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         readings = _on_time(src.ingest_telemetry(batch)[0], self.late_hours)
-        readings.withColumn("date", F.to_date("timestamp")).write.mode("overwrite") \
-            .partitionBy("date").parquet(f"{self.pending}/batch={batch_id:09d}")
+        # Otherwise every task would write a file of its own for each date.
+        (readings.withColumn("date", F.to_date("timestamp")).repartition("date", F.pmod("_seq", F.lit(FILES_PER_DATE)))
+         .write.mode("overwrite").partitionBy("date").parquet(f"{self.pending}/batch={batch_id:09d}"))
         # Every arrival, valid or not, shows how far the landing has got.
         arrival = batch.agg(F.max(F.unix_micros("received_at"))).first()[0]
         previous, tail = self._previous(batch_id)

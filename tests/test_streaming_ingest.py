@@ -6,7 +6,8 @@ import os
 from datetime import datetime, timedelta, timezone
 
 from plugcast.sources.telemetry import RAW_TELEMETRY_SCHEMA
-from plugcast.streaming.telemetry import ingest_stream, ingested_readings, seen_messages
+from plugcast.streaming.telemetry import (FILES_PER_DATE, gap_alert_stream, ingest_stream, ingested_readings,
+                                          seen_messages)
 
 NOON = datetime(2025, 9, 1, 12, tzinfo=timezone.utc)
 
@@ -39,3 +40,17 @@ def test_only_messages_of_the_same_span_are_compared(spark):
         "msg_seq long, received_at timestamp, arrived string")
     found = seen_messages(stored, [("2025-09-01", at + 180_000_000, at + 600_000_000)])
     assert sorted(r[0] for r in found.collect()) == [3, 4, 9]
+
+
+def test_a_batch_stores_few_files_for_a_date(spark, tmp_path):
+    landing, out = str(tmp_path / "landing"), tmp_path / "out"
+    _deliver(spark, landing, 0, range(500))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 16)
+    try:
+        gap_alert_stream(spark, landing, str(out))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    stored = [str(f) for f in out.glob("pending/batch=*/date=*/*.parquet")]
+    assert 1 <= len(stored) <= FILES_PER_DATE
+    assert spark.read.parquet(*stored).count() == 500
