@@ -20,6 +20,7 @@ from dataclasses import dataclass, replace
 from functools import cache
 
 import numpy as np
+import pandas as pd
 from pyspark import StorageLevel, keyword_only
 from pyspark.ml import Model
 from pyspark.ml.param import Param, Params, TypeConverters
@@ -92,9 +93,9 @@ class Trees:
 
     def sum(self, rows: np.ndarray) -> np.ndarray:
         """The sum of all trees for each row of features."""
-        parts = [tree_sum(binned(list(rows[at:at + BLOCK].T), self.edges), self.feature, self.cut, self.value)
-                 for at in range(0, len(rows), BLOCK)]
-        return np.concatenate(parts) if parts else np.zeros(0)
+        parts = [tree_sum(binned(list(part.T), self.edges), self.feature, self.cut, self.value)
+                 for part in np.array_split(rows, max(1, len(rows) // BLOCK))]
+        return np.concatenate(parts)
 
 
 class BoostedTreesModel(Model, HasInputCols, HasOutputCol, DefaultParamsReadable, DefaultParamsWritable):
@@ -113,15 +114,28 @@ class BoostedTreesModel(Model, HasInputCols, HasOutputCol, DefaultParamsReadable
         trees, log = Trees.of(self), self.getOrDefault(self.loss) == LOG
 
         @F.pandas_udf("double")
-        def forecast(*columns):
-            import pandas as pd
-
-            total = trees.sum(np.column_stack([c.to_numpy(dtype=float) for c in columns]))
-            return pd.Series(probability(total) if log else total)
+        def forecast(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.Series]:
+            # Starting each tree costs as much as thousands of rows, so batches are scored together.
+            for rows in joined(np.column_stack([c.to_numpy(dtype=float) for c in columns]) for columns in batches):
+                total = trees.sum(rows)
+                yield pd.Series(probability(total) if log else total)
 
         return dataset.withColumn(self.getOutputCol(), forecast(*self.getInputCols()))
 
 
+def joined(batches: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+    """The same rows in the same order, in batches of at least ``BLOCK`` rows but for the last."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += len(batch)
+        if size >= BLOCK:
+            yield np.concatenate(held)
+            held, size = [], 0
+    if held:
+        yield np.concatenate(held)
+
+
 def probability(total: np.ndarray) -> np.ndarray:
     return 1.0 / (1.0 + np.exp(-2.0 * total))
 

@@ -131,12 +131,13 @@ def _note(spark: SparkSession, path: str, tag: str) -> None:
     spark.createDataFrame([(tag,)], "tag string").coalesce(1).write.mode("overwrite").parquet(f"{path}/_landing")
 
 
-def feature_dataset_write(spark: SparkSession, folder: str) -> DataFrame:
+def feature_dataset_write(spark: SparkSession, folder: str, tag: str | None = None) -> DataFrame:
     """The prepared dataset stored as the folder's feature table, which training and scoring read.
 
-    Dates that the landing does not have any more stay in the table.
+    Dates that the landing does not have any more stay in the table. ``tag`` is the
+    landing's, where the caller has just found it.
     """
-    path, tag = feature_table_path(spark, folder), landing_tag(spark, folder)
+    path, tag = feature_table_path(spark, folder), tag or landing_tag(spark, folder)
     # The note names the landing rows that the table holds; while it is written, none.
     _note(spark, path, "")
     table = write_feature_table(prepare_dataset(spark, folder), path)
@@ -144,14 +145,17 @@ def feature_dataset_write(spark: SparkSession, folder: str) -> DataFrame:
     return table
 
 
-def stored_features(spark: SparkSession, folder: str) -> DataFrame:
-    """The prepared dataset from the feature table, which is brought up to date first if it is not."""
-    path = feature_table_path(spark, folder)
+def stored_features(spark: SparkSession, folder: str, tag: str | None = None) -> DataFrame:
+    """The prepared dataset from the feature table, which is brought up to date first if it is not.
+
+    Finding the landing's ``tag`` reads all of it, so a caller that has just done so passes it on.
+    """
+    path, tag = feature_table_path(spark, folder), tag or landing_tag(spark, folder)
     if exists(spark, f"{path}/_landing/_SUCCESS"):
         held = spark.read.schema("tag string").parquet(f"{path}/_landing").first()
-        if held and held.tag == landing_tag(spark, folder):
+        if held and held.tag == tag:
             return read_feature_table(spark, path).drop("date")
-    return feature_dataset_write(spark, folder).drop("date")
+    return feature_dataset_write(spark, folder, tag).drop("date")
 
 
 def clock_time_targets(spark: SparkSession, folder: str, horizon_minutes: float = 15.0,

@@ -128,22 +128,23 @@ def load_models(model_dir: str) -> tuple[PipelineModel, PipelineModel]:
             PipelineModel.load(f"{model_dir}/{ENERGY_MODEL}"))
 
 
-def model_store(spark: SparkSession, folder: str, horizon: int, rounds: int) -> str:
-    """Where the models for these landing rows and settings live.
+def model_store(spark: SparkSession, landing: str, horizon: int, rounds: int) -> str:
+    """Where the models for the landing rows with this tag and these settings live.
 
     The place depends on the rows themselves, so new telemetry leads to a new fit.
     """
-    tag = hashlib.sha1(f"{landing_tag(spark, folder)}|{horizon}|{rounds}|{DEFAULT_STEP}|binned".encode()).hexdigest()
+    tag = hashlib.sha1(f"{landing}|{horizon}|{rounds}|{DEFAULT_STEP}|binned".encode()).hexdigest()
     return f"{checkpoint_root(spark)}/plugcast/models/{tag[:16]}"
 
 
 def ensure_models(spark: SparkSession, folder: str, horizon: int = 4,
-                  rounds: int = DEFAULT_ROUNDS) -> str:
-    """Train and save the models for these tables unless already stored."""
-    store = model_store(spark, folder, horizon, rounds)
+                  rounds: int = DEFAULT_ROUNDS, tag: str | None = None) -> str:
+    """Train and save the models for these tables, whose landing has this ``tag``, unless already stored."""
+    tag = tag or landing_tag(spark, folder)
+    store = model_store(spark, tag, horizon, rounds)
     # The metrics are written last, so they show that the models are complete.
     if not exists(spark, f"{store}/metrics/_SUCCESS"):
-        rows = stored_features(spark, folder) if horizon == 4 else prepared(spark, folder, horizon)
+        rows = stored_features(spark, folder, tag) if horizon == 4 else prepared(spark, folder, horizon)
         train_and_save(rows, store, rounds)
     return store
 
@@ -161,10 +162,10 @@ def train_models(spark: SparkSession, folder: str, rounds: int = DEFAULT_ROUNDS)
 
 
 def predict_to(spark: SparkSession, folder: str, model_dir: str, out_path: str,
-               require_targets: bool = True) -> DataFrame:
+               require_targets: bool = True, tag: str | None = None) -> DataFrame:
     """Score prepared rows with saved models; write forecasts as CSV with a header."""
     plug, energy = load_models(model_dir)
-    rows = (stored_features(spark, folder) if require_targets
+    rows = (stored_features(spark, folder, tag) if require_targets
             else prepared(spark, folder, 4, require_targets=False))
     forecasts = score(plug, energy, rows).select(
         "asset_id", "timestamp", "plug_probability", "predicted_energy_to_full")
@@ -175,8 +176,9 @@ def predict_to(spark: SparkSession, folder: str, model_dir: str, out_path: str,
 
 def batch_predict(spark: SparkSession, folder: str, rounds: int = DEFAULT_ROUNDS) -> DataFrame:
     """Forecasts for every prepared row (each asset's last 4 readings excluded)."""
-    store = ensure_models(spark, folder, 4, rounds)
-    return predict_to(spark, folder, store, f"{run_folder(spark, 'batch_predict')}/forecasts")
+    tag = landing_tag(spark, folder)
+    store = ensure_models(spark, folder, 4, rounds, tag)
+    return predict_to(spark, folder, store, f"{run_folder(spark, 'batch_predict')}/forecasts", tag=tag)
 
 
 def batch_predict_all_readings(spark: SparkSession, folder: str,

@@ -93,3 +93,11 @@ def test_modules_are_taken_out_of_the_garbage_search_once_per_process(monkeypatc
     for _ in range(3):
         assert list(boosting._level_sums([], [], [], 0, True)([])) == []
     assert done == [True]
+
+
+def test_small_batches_are_scored_together():
+    batches = [np.full((10_000, 2), i) for i in range(9)]
+    together = list(boosting.joined(iter(batches)))
+    assert [len(rows) for rows in together] == [40_000, 40_000, 10_000]
+    np.testing.assert_array_equal(np.concatenate(together), np.concatenate(batches))
+    assert list(boosting.joined([])) == []

@@ -76,6 +76,14 @@ def test_batch_forecasts_are_those_of_all_readings(spark, landing):
     assert some.exceptAll(forecast.batch_predict_all_readings(spark, str(landing), ROUNDS)).isEmpty()
 
 
+def test_batch_forecasts_look_for_new_landing_rows_once(spark, landing, monkeypatch):
+    found, tag = [], dataset.landing_tag
+    for module in (dataset, forecast):
+        monkeypatch.setattr(module, "landing_tag", lambda *table: found.append(tag(*table)) or found[-1])
+    forecast.batch_predict(spark, str(landing), ROUNDS)
+    assert len(found) == 1
+
+
 def test_new_rows_lead_to_new_features_and_a_new_fit(spark, tmp_path):
     write(learnable_readings(spark, assets=2, days=2), tmp_path)
     store = forecast.ensure_models(spark, str(tmp_path), rounds=1)
